@@ -31,7 +31,7 @@ def _norm(v):
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         return (3, pd.Timestamp(v).isoformat())
     if isinstance(v, dt.date):
-        return (3, v.isoformat())
+        return (3, pd.Timestamp(v).isoformat())
     if isinstance(v, bool):
         return (4, int(v))
     if isinstance(v, int):
@@ -49,7 +49,7 @@ def _norm(v):
 def rows(pdf: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in pdf.itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (isinstance(v, float) and False) else v) for v in rec))
+        out.append(tuple(_norm(v) for v in rec))
     return sorted(out)
 
 
