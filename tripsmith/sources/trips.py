@@ -64,10 +64,11 @@ def source_file_column(df: DataFrame) -> Column:
     return F.col("_metadata.file_name").alias(SOURCE_FILE)
 
 
-def conform(df: DataFrame, with_source: bool = True) -> DataFrame:
+def conform(df: DataFrame, with_source: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """The 11 canonical trip columns with canonical types, plus ``source_file``.
 
-    Other source columns are dropped.  A missing canonical column is an error.
+    Other source columns are dropped, except those named in ``keep``.  A missing
+    canonical column is an error.
     """
     missing = [c for c in CANONICAL_COLUMNS if c not in df.columns]
     if missing:
@@ -75,6 +76,7 @@ def conform(df: DataFrame, with_source: bool = True) -> DataFrame:
     cols = [to_type(df, f) for f in CANONICAL.fields]
     if with_source:
         cols.append(source_file_column(df))
+    cols += [F.col(c) for c in keep]
     return df.select(*cols)
 
 
