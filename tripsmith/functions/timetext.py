@@ -1,9 +1,9 @@
 """Reading trip times stored as text.
 
 The older monthly layout stores times as text in several shapes.  Accepted text,
-after surrounding white space is removed, is a date ``YYYY-MM-DD`` and a time
+after surrounding spaces are removed, is a date ``YYYY-MM-DD`` and a time
 ``HH:MM:SS`` joined by a space or ``T``; the seconds may carry a fraction (kept to
-the microsecond, extra digits cut) and the whole may end in a zone offset such as
+the microsecond) and the whole may end in a zone offset such as
 ``+02:00`` or ``-05:00`` (or ``Z``).  Text without an offset is taken as written;
 text with an offset is moved to offset zero, so ``10:00:00+02:00`` reads as
 ``08:00:00``.  Anything else, and impossible dates such as 30 February, reads as
@@ -30,20 +30,21 @@ def strip_space(c: Column) -> Column:
 
 
 def parse_time_text(text: Column | str) -> Column:
-    """Parse time text into ``timestamp_ntz`` at offset zero; unreadable text gives NULL."""
+    """Parse time text into ``timestamp_ntz`` at offset zero; unreadable text gives NULL.
+
+    One regular expression validates the whole text.  Spark's own cast then reads
+    the date, time and fraction (it accepts the ``T`` and ignores a trailing
+    offset), and the offset, always the last six characters when present, is
+    subtracted.  Each part is referenced once, so the expression stays small
+    enough for whole-stage code generation.
+    """
     c = F.col(text) if isinstance(text, str) else text
-    s = strip_space(c)
-    date = F.regexp_extract(s, TIME_TEXT_PATTERN, 1)
-    clock = F.regexp_extract(s, TIME_TEXT_PATTERN, 2)
-    fraction = F.substring(F.regexp_extract(s, TIME_TEXT_PATTERN, 3), 1, 7)
-    offset = F.regexp_extract(s, TIME_TEXT_PATTERN, 4)
-    local = F.concat(date, F.lit(" "), clock, fraction).try_cast("timestamp_ntz")
-    offset_minutes = F.when(offset.isin("", "Z"), F.lit(0)).otherwise(
-        F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-        * (
-            F.substring(offset, 2, 2).cast("int") * 60
-            + F.substring(offset, 5, 2).cast("int")
-        )
-    )
-    at_zero = local - F.make_dt_interval(F.lit(0), F.lit(0), offset_minutes, F.lit(0))
+    s = F.trim(c)
+    local = s.try_cast("timestamp_ntz")
+    sign_char = F.substring(s, -6, 1)
+    sign = F.when(sign_char == "-", F.lit(-1)).when(sign_char == "+", F.lit(1)).otherwise(F.lit(0))
+    hours = F.substring(s, -5, 2).try_cast("int")
+    mins = F.substring(s, -2, 2).try_cast("int")
+    minutes = F.when(sign == 0, F.lit(0)).otherwise(sign * (hours * 60 + mins))
+    at_zero = local - F.make_dt_interval(F.lit(0), F.lit(0), minutes, F.lit(0))
     return F.when(s.rlike(TIME_TEXT_PATTERN), at_zero)

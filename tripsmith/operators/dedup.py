@@ -34,7 +34,7 @@ def dedup_by_key(
     the survivor is fixed whatever the partitioning or file order.  Output columns
     keep the input order.
     """
-    key = list(key)
+    key = _selective_first(df, key)
     rest = [c for c in df.columns if c not in key and c not in order]
     ranked = list(order) + rest
     survivor = F.max(F.struct(*[F.col(c) for c in ranked])).alias(_SURVIVOR)
@@ -42,6 +42,18 @@ def dedup_by_key(
     return out.select(*[F.col(c) if c in key else F.col(f"{_SURVIVOR}.{c}").alias(c) for c in df.columns])
 
 
+def _selective_first(df: DataFrame, key: Sequence[str]) -> list[str]:
+    """Grouping keys with time columns first.
+
+    The aggregation sorts by its keys, and a leading time column (nearly unique)
+    lets the sort decide most comparisons on its prefix alone, where a leading
+    vendor code (two or three values) would not.
+    """
+    types = dict(df.dtypes)
+    timed = [k for k in key if types.get(k, "").startswith("timestamp")]
+    return timed + [k for k in key if k not in timed]
+
+
 def dedup_rows(df: DataFrame) -> DataFrame:
     """Each distinct row once (NULL equals NULL, NaN equals NaN)."""
     return df.distinct()

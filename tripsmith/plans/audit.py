@@ -63,6 +63,64 @@ def profile_gap(keyed: DataFrame, rowwise: DataFrame) -> DataFrame:
     return counts.where(F.col("keyed_rows") != F.col("rowwise_rows"))
 
 
+def lookup_fanout_counts(clean: DataFrame, zones: DataFrame, broadcast: bool = True) -> DataFrame:
+    """One row: ``clean`` rows and the rows their zone lookup yields (``final``).
+
+    A trip matching k lookup rows in a role becomes k rows (one when none match),
+    so the enriched row count is the sum over trips of the product of both roles'
+    multiplicities.  Only the per-id lookup counts meet the trips, never the names.
+    """
+    per_id = zones.where(F.col("LocationID").isNotNull()).groupBy("LocationID").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    pu = per_id.select(F.col("LocationID").alias("_pu"), F.col("n").alias("_pu_n"))
+    do = per_id.select(F.col("LocationID").alias("_do"), F.col("n").alias("_do_n"))
+    if broadcast:
+        pu, do = F.broadcast(pu), F.broadcast(do)
+    ids = clean.select("PULocationID", "DOLocationID")
+    joined = ids.join(pu, ids["PULocationID"] == pu["_pu"], "left").join(do, ids["DOLocationID"] == do["_do"], "left")
+    multiplicity = F.coalesce(F.col("_pu_n"), F.lit(1)) * F.coalesce(F.col("_do_n"), F.lit(1))
+    return joined.agg(
+        F.count(F.lit(1)).alias("clean"), F.coalesce(F.sum(multiplicity), F.lit(0)).cast("long").alias("final")
+    )
+
+
+def profile_stage_counts(raw: DataFrame, keyed_clean: DataFrame, rowwise_clean_rows: DataFrame,
+                         zones: DataFrame, broadcast: bool = True) -> DataFrame:
+    """Six ``(profile, stage, n_rows)`` rows from three aggregations.
+
+    Both profiles start from the same raw rows, so they are counted once; each
+    profile's clean and final counts come from one pass over its cleansed rows.
+    """
+    raw_n = raw.agg(F.count(F.lit(1)).alias("n"))
+    parts = [
+        raw_n.select(F.lit(p).alias("profile"), F.lit("raw").alias("stage"), F.col("n").alias("n_rows"))
+        for p in ("keyed", "rowwise")
+    ]
+    for profile, clean in (("keyed", keyed_clean), ("rowwise", rowwise_clean_rows)):
+        counts = lookup_fanout_counts(clean, zones, broadcast)
+        parts.append(
+            counts.select(
+                F.lit(profile).alias("profile"),
+                F.explode(
+                    F.array(
+                        F.struct(F.lit("clean").alias("stage"), F.col("clean").alias("n_rows")),
+                        F.struct(F.lit("final").alias("stage"), F.col("final").alias("n_rows")),
+                    )
+                ).alias("c"),
+            ).select("profile", "c.stage", "c.n_rows")
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _counts(spark: SparkSession, folder: str) -> DataFrame:
+    wh = TripWarehouse(spark, folder)
+    conformed = wh.conformed()
+    return profile_stage_counts(
+        conformed, cleanse(conformed), rowwise_clean(wh.all_columns()), wh.zones(), wh.broadcast_zones
+    )
+
+
 def _profiles(spark: SparkSession, folder: str) -> dict[tuple[str, str], DataFrame]:
     wh = TripWarehouse(spark, folder)
     zones, broadcast = wh.zones(), wh.broadcast_zones
@@ -82,12 +140,12 @@ def _profiles(spark: SparkSession, folder: str) -> dict[tuple[str, str], DataFra
 
 def trips_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows after ingest, cleanse and enrich for both profiles."""
-    return stage_counts(_profiles(spark, folder))
+    return _counts(spark, folder)
 
 
 def trips_parity_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed and rowwise counts side by side, per stage."""
-    return parity(stage_counts(_profiles(spark, folder)))
+    return parity(_counts(spark, folder))
 
 
 def trips_profile_gap(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ _TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-](?:0
 
 def time_text_sql(column: str) -> str:
     """DuckDB expression reading a time text column as the library does."""
-    s = f"regexp_replace({column}, '^\\s+|\\s+$', '', 'g')"
+    s = f"trim({column})"
     p = f"'{_TIME_PATTERN}'"
     off = f"regexp_extract({s}, {p}, 4)"
     local = (

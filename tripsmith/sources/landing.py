@@ -12,22 +12,27 @@ from __future__ import annotations
 
 import json
 import warnings
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 PARQUET_GLOB = "*.parquet"
 
 
 @dataclass(frozen=True)
 class FileLayout:
-    """Files sharing one physical schema, given as ``(column, type)`` pairs."""
+    """Files sharing one physical schema, given as ``(column, type)`` pairs.
+
+    ``schema`` is Spark's read schema of the files when it is already known, so
+    reading them needs no second round of schema inference.
+    """
 
     columns: tuple[tuple[str, str], ...]
     paths: tuple[str, ...]
+    schema: StructType | None = None
 
     @property
     def names(self) -> tuple[str, ...]:
@@ -58,34 +63,56 @@ def list_parquet_files(spark: SparkSession, folder: str) -> list[str]:
     return paths
 
 
-def _arrow_uri(path: str) -> str:
-    if path.startswith("file:") and not path.startswith("file://"):
-        return "file://" + path[len("file:") :]
-    return path
+# Up to this many files, footers are read one by one through Spark's own reader;
+# beyond it, a Spark job reads them in parallel.
+PARALLEL_FOOTER_THRESHOLD = 32
+
+
+def _footer_reader():
+    """A task function reading the footer schema of every path in its batches.
+
+    It is built as a closure with only local imports, so it is shipped to Python
+    workers by value and needs nothing from this package there.
+    """
 
+    def read(batches):
+        import json
 
-def _footer_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Read the footer schema of every path in each batch (runs inside Spark tasks)."""
-    import pyarrow.fs as pafs
-    import pyarrow.parquet as pq
+        import pandas as pd
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
 
-    for batch in batches:
-        columns = []
-        for path in batch["path"]:
-            try:
-                fs, inner = pafs.FileSystem.from_uri(_arrow_uri(path))
-            except (pafs.ArrowInvalid, ValueError):
-                fs, inner = pafs.LocalFileSystem(), path
-            schema = pq.read_schema(inner, filesystem=fs)
-            columns.append(json.dumps([[f.name, str(f.type)] for f in schema]))
-        yield pd.DataFrame({"path": batch["path"], "columns": columns})
+        for batch in batches:
+            columns = []
+            for path in batch["path"]:
+                uri = "file://" + path[len("file:") :] if path.startswith("file:") and not path.startswith("file://") else path
+                try:
+                    fs, inner = pafs.FileSystem.from_uri(uri)
+                except (pafs.ArrowInvalid, ValueError):
+                    fs, inner = pafs.LocalFileSystem(), path
+                schema = pq.read_schema(inner, filesystem=fs)
+                columns.append(json.dumps([[f.name, str(f.type)] for f in schema]))
+            yield pd.DataFrame({"path": batch["path"], "columns": columns})
+
+    return read
 
 
 def read_footer_schemas(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """One row ``(path, columns)`` per file, the footers read in parallel by Spark tasks."""
     files = spark.createDataFrame([(p,) for p in paths], "path string")
     n = max(1, min(len(paths), spark.sparkContext.defaultParallelism))
-    return files.repartition(n).mapInPandas(_footer_batches, "path string, columns string")
+    return files.repartition(n).mapInPandas(_footer_reader(), "path string, columns string")
+
+
+def _signatures(spark: SparkSession, paths: list[str]) -> list[tuple[str, str, StructType | None]]:
+    if len(paths) <= PARALLEL_FOOTER_THRESHOLD:
+        out = []
+        for path in paths:
+            schema = spark.read.parquet(path).schema
+            sig = json.dumps([[f.name, f.dataType.simpleString()] for f in schema.fields])
+            out.append((path, sig, schema))
+        return out
+    return [(r.path, r.columns, None) for r in read_footer_schemas(spark, paths).collect()]
 
 
 def group_by_layout(spark: SparkSession, paths: Iterable[str]) -> list[FileLayout]:
@@ -98,14 +125,22 @@ def group_by_layout(spark: SparkSession, paths: Iterable[str]) -> list[FileLayou
     if not paths:
         raise FileNotFoundError("No Parquet files given")
     groups: dict[str, list[str]] = {}
-    for row in read_footer_schemas(spark, paths).collect():
-        groups.setdefault(row.columns, []).append(row.path)
+    schemas: dict[str, StructType | None] = {}
+    for path, signature, schema in _signatures(spark, paths):
+        groups.setdefault(signature, []).append(path)
+        schemas[signature] = schema
     return [
-        FileLayout(tuple((n, t) for n, t in json.loads(sig)), tuple(sorted(ps)))
+        FileLayout(tuple((n, t) for n, t in json.loads(sig)), tuple(sorted(ps)), schemas[sig])
         for sig, ps in sorted(groups.items(), key=lambda kv: min(kv[1]))
     ]
 
 
+def read_layout(spark: SparkSession, layout: FileLayout) -> DataFrame:
+    """One scan over all files of a layout."""
+    reader = spark.read if layout.schema is None else spark.read.schema(layout.schema)
+    return reader.parquet(*layout.paths)
+
+
 def monthly_file_name(year: int, month: int) -> str:
     """Name of a monthly trip file, ``yellow_tripdata_YYYY-MM.parquet``."""
     return f"yellow_tripdata_{year:04d}-{month:02d}.parquet"

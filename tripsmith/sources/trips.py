@@ -26,7 +26,7 @@ from pyspark.sql.types import (
 
 from tripsmith.functions.timetext import parse_time_text
 from tripsmith.schema import CANONICAL, CANONICAL_COLUMNS, SOURCE_FILE, SOURCE_SCHEMA
-from tripsmith.sources.landing import group_by_layout
+from tripsmith.sources.landing import group_by_layout, read_layout
 
 def _epoch() -> Column:
     return F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
@@ -106,13 +106,13 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def read_trip_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """Conformed trips from Parquet files of any mix of layouts: one scan per layout."""
     layouts = group_by_layout(spark, paths)
-    return _union([conform(spark.read.parquet(*g.paths)) for g in layouts])
+    return _union([conform(read_layout(spark, g)) for g in layouts])
 
 
 def read_trips_all_columns(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """Trips with every source column kept (the rowwise profile's input)."""
     layouts = group_by_layout(spark, paths)
-    parts = [conform_all_columns(spark.read.parquet(*g.paths)) for g in layouts]
+    parts = [conform_all_columns(read_layout(spark, g)) for g in layouts]
     out = _union(parts)
     ordered = list(SOURCE_SCHEMA.fieldNames())
     rest = [c for c in out.columns if c not in ordered and c != SOURCE_FILE]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripsmith.operators import zones_are_broadcastable
 from tripsmith.sources import parse_zone_lookup, read_zone_lookup
-from tripsmith.sources.landing import FileLayout, group_by_layout
+from tripsmith.sources.landing import FileLayout, group_by_layout, read_layout
 from tripsmith.sources.trips import conform, conform_all_columns
 
 CURRENT_TRIPS = "taxi_trips"
@@ -47,7 +47,7 @@ class TripWarehouse:
         return group_by_layout(self.spark, [self.path(t) for t in TRIP_TABLES])
 
     def _read_layouts(self, conformer) -> DataFrame:
-        parts = [conformer(self.spark.read.parquet(*g.paths)) for g in self.layouts]
+        parts = [conformer(read_layout(self.spark, g)) for g in self.layouts]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p, allowMissingColumns=True)
