@@ -28,7 +28,7 @@ def _pairs():
 PAIRS = _pairs()
 
 
-def test_every_contracted_step_has_sql():
+def test_every_step_has_sql():
     assert len(PAIRS) >= 52
 
 

@@ -23,7 +23,7 @@ def _col(c: Column | str) -> Column:
 
 def whole_seconds(ts: Column | str) -> Column:
     """Seconds since 1970-01-01 of a wall-clock time, truncated down to the whole second."""
-    return F.floor((_col(ts) - _epoch()).cast("decimal(24,6)")).cast("long")
+    return F.floor((_col(ts) - _epoch()).cast("decimal(18,6)")).cast("long")
 
 
 def duration_whole(pickup: Column | str = PICKUP, dropoff: Column | str = DROPOFF) -> Column:
@@ -37,7 +37,7 @@ def duration_whole(pickup: Column | str = PICKUP, dropoff: Column | str = DROPOF
 
 def duration_exact(pickup: Column | str = PICKUP, dropoff: Column | str = DROPOFF) -> Column:
     """Dropoff minus pickup in seconds as a double, microseconds kept."""
-    return (_col(dropoff) - _col(pickup)).cast("decimal(24,6)").cast("double")
+    return (_col(dropoff) - _col(pickup)).cast("decimal(18,6)").cast("double")
 
 
 def pickup_hour(pickup: Column | str = PICKUP) -> Column:

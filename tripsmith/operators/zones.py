@@ -27,6 +27,11 @@ def zone_role(zones: DataFrame, prefix: str) -> DataFrame:
     )
 
 
+def within_broadcast_bounds(rows: int, size_bytes: int) -> bool:
+    """Whether a table of ``rows`` rows and ``size_bytes`` bytes may be broadcast."""
+    return rows <= MAX_BROADCAST_ROWS and size_bytes + rows * _ROW_OVERHEAD_BYTES <= MAX_BROADCAST_BYTES
+
+
 def zones_are_broadcastable(
     zones: DataFrame,
     max_rows: int = MAX_BROADCAST_ROWS,
@@ -56,5 +61,5 @@ def attach_zone(trips: DataFrame, zones: DataFrame, prefix: str, broadcast: bool
     key = f"{prefix}LocationID"
     dim = zone_role(zones, prefix).withColumnRenamed(key, "_zone_key")
     side = F.broadcast(dim) if broadcast else dim
-    joined = trips.join(side, trips[key] == side["_zone_key"], "left")
-    return joined.select(*[trips[c] for c in trips.columns], f"{prefix}Zone", f"{prefix}Borough")
+    joined = trips.join(side, F.col(key) == F.col("_zone_key"), "left")
+    return joined.drop("_zone_key")

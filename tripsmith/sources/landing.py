@@ -14,6 +14,7 @@ import json
 import warnings
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -104,15 +105,64 @@ def read_footer_schemas(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return files.repartition(n).mapInPandas(_footer_reader(), "path string, columns string")
 
 
+def _arrow_location(path: str):
+    """``(filesystem, path)`` for Arrow, or None when Arrow cannot open this kind of path."""
+    import pyarrow.fs as pafs
+
+    uri = "file://" + path[len("file:") :] if path.startswith("file:") and not path.startswith("file://") else path
+    try:
+        return pafs.FileSystem.from_uri(uri)
+    except (pafs.ArrowInvalid, ValueError):
+        if "://" in path:
+            return None
+        return pafs.LocalFileSystem(), path
+
+
+@lru_cache(maxsize=4096)
+def _footer(path: str, size: int, mtime_ns: int):
+    import pyarrow.parquet as pq
+    from pyspark.sql.pandas.types import from_arrow_schema
+
+    location = _arrow_location(path)
+    fs, inner = location
+    meta = pq.read_metadata(inner, filesystem=fs)
+    schema = from_arrow_schema(meta.schema.to_arrow_schema(), prefer_timestamp_ntz=True)
+    row_bytes = sum(meta.row_group(i).total_byte_size for i in range(meta.num_row_groups))
+    return schema, meta.num_rows, row_bytes
+
+
+def parquet_footer(path: str):
+    """``(read schema, rows, uncompressed bytes)`` of one Parquet file from its footer.
+
+    Read on the driver, cached by path, size and modification time; None when the
+    file system is not one Arrow can open, in which case callers ask Spark.
+    """
+    try:
+        location = _arrow_location(path)
+        if location is None:
+            return None
+        fs, inner = location
+        info = fs.get_file_info(inner)
+        if info.size is None:
+            return None
+        return _footer(path, info.size, info.mtime_ns or 0)
+    except (OSError, ValueError, TypeError, NotImplementedError):
+        return None
+
+
+def _signature(schema: StructType) -> str:
+    return json.dumps([[f.name, f.dataType.simpleString()] for f in schema.fields])
+
+
 def _signatures(spark: SparkSession, paths: list[str]) -> list[tuple[str, str, StructType | None]]:
-    if len(paths) <= PARALLEL_FOOTER_THRESHOLD:
-        out = []
-        for path in paths:
-            schema = spark.read.parquet(path).schema
-            sig = json.dumps([[f.name, f.dataType.simpleString()] for f in schema.fields])
-            out.append((path, sig, schema))
-        return out
-    return [(r.path, r.columns, None) for r in read_footer_schemas(spark, paths).collect()]
+    if len(paths) > PARALLEL_FOOTER_THRESHOLD:
+        return [(r.path, r.columns, None) for r in read_footer_schemas(spark, paths).collect()]
+    out = []
+    for path in paths:
+        footer = parquet_footer(path)
+        schema = footer[0] if footer is not None else spark.read.parquet(path).schema
+        out.append((path, _signature(schema), schema))
+    return out
 
 
 def group_by_layout(spark: SparkSession, paths: Iterable[str]) -> list[FileLayout]:

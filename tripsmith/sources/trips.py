@@ -20,6 +20,7 @@ from pyspark.sql.types import (
     DataType,
     StringType,
     StructField,
+    StructType,
     TimestampNTZType,
     TimestampType,
 )
@@ -41,9 +42,13 @@ def _utc_wall_clock(instant: Column) -> Column:
     return _epoch() + F.make_dt_interval(days, F.lit(0), F.lit(0), seconds)
 
 
-def to_type(df: DataFrame, field: StructField) -> Column:
-    """Column ``field.name`` of ``df`` converted to ``field.dataType``; bad values become NULL."""
-    stored: DataType = df.schema[field.name].dataType
+def to_type(df: DataFrame | StructType, field: StructField) -> Column:
+    """Column ``field.name`` of ``df`` converted to ``field.dataType``; bad values become NULL.
+
+    ``df`` may be the DataFrame's schema, fetched once for many columns.
+    """
+    schema = df if isinstance(df, StructType) else df.schema
+    stored: DataType = schema[field.name].dataType
     c = F.col(field.name)
     target = field.dataType
     if stored == target:
@@ -57,9 +62,10 @@ def to_type(df: DataFrame, field: StructField) -> Column:
     return out.alias(field.name)
 
 
-def source_file_column(df: DataFrame) -> Column:
+def source_file_column(df: DataFrame | StructType) -> Column:
     """The stored ``source_file`` if the data carries it, else the name of the file read."""
-    if SOURCE_FILE in df.columns:
+    names = df.fieldNames() if isinstance(df, StructType) else df.columns
+    if SOURCE_FILE in names:
         return F.col(SOURCE_FILE).cast("string").alias(SOURCE_FILE)
     return F.col("_metadata.file_name").alias(SOURCE_FILE)
 
@@ -70,12 +76,14 @@ def conform(df: DataFrame, with_source: bool = True, keep: tuple[str, ...] = ())
     Other source columns are dropped, except those named in ``keep``.  A missing
     canonical column is an error.
     """
-    missing = [c for c in CANONICAL_COLUMNS if c not in df.columns]
+    schema = df.schema
+    names = schema.fieldNames()
+    missing = [c for c in CANONICAL_COLUMNS if c not in names]
     if missing:
-        raise ValueError(f"trip data lacks canonical columns {missing}; has {df.columns}")
-    cols = [to_type(df, f) for f in CANONICAL.fields]
+        raise ValueError(f"trip data lacks canonical columns {missing}; has {names}")
+    cols = [to_type(schema, f) for f in CANONICAL.fields]
     if with_source:
-        cols.append(source_file_column(df))
+        cols.append(source_file_column(schema))
     cols += [F.col(c) for c in keep]
     return df.select(*cols)
 
@@ -85,18 +93,20 @@ def conform_all_columns(df: DataFrame) -> DataFrame:
 
     A known column absent from this layout (``airport_fee`` in the older one) is NULL.
     """
-    missing = [c for c in CANONICAL_COLUMNS if c not in df.columns]
+    schema = df.schema
+    names = schema.fieldNames()
+    missing = [c for c in CANONICAL_COLUMNS if c not in names]
     if missing:
-        raise ValueError(f"trip data lacks canonical columns {missing}; has {df.columns}")
+        raise ValueError(f"trip data lacks canonical columns {missing}; has {names}")
     cols = []
     for f in SOURCE_SCHEMA.fields:
-        if f.name in df.columns:
-            cols.append(to_type(df, f))
+        if f.name in names:
+            cols.append(to_type(schema, f))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     known = set(SOURCE_SCHEMA.fieldNames()) | {SOURCE_FILE}
-    extras = [F.col(c) for c in df.columns if c not in known]
-    return df.select(*cols, *extras, source_file_column(df))
+    extras = [F.col(c) for c in names if c not in known]
+    return df.select(*cols, *extras, source_file_column(schema))
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
