@@ -125,3 +125,13 @@ def test_lookup_csv_keeps_text(spark, scratch):
         f.write("LocationID,Borough,Zone,service_zone\n1,N/A,Field,Airport\n x ,Unknown,Yard,\n")
     rows = read_zone_lookup(spark, path).collect()
     assert rows[0].Borough == "N/A" and rows[1].Borough == "Unknown"
+
+
+def test_listing_sizes_and_shuffle_partitions(spark, landed):
+    from tripsmith.cli import shuffle_partitions
+    from tripsmith.sources import list_parquet_sizes
+
+    sizes = list_parquet_sizes(spark, landed)
+    assert all(v > 0 for v in sizes.values()) and len(sizes) == 3
+    assert shuffle_partitions(10) == 200
+    assert shuffle_partitions(100 * 1024**4) == 100 * 1024**4 * 4 // (128 * 1024**2)

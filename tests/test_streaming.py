@@ -138,3 +138,10 @@ def test_watermarked_dedup_keeps_one_copy_within_the_limit(spark, sf0001, work):
     deduped = spark.read.parquet(out)
     trips = read_trip_files(spark, [os.path.join(land, "layout=current", APRIL)])
     assert deduped.count() == cleanse(trips).count()
+
+
+def test_default_checkpoint_lives_under_the_session_folder(spark):
+    from tripsmith.streaming.landing import default_checkpoint
+
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert default_checkpoint(spark, "ingest") == f"{root.rstrip('/')}/tripsmith/ingest"

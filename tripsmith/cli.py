@@ -5,7 +5,9 @@
     python -m tripsmith ingest  --data-dir DIR --output DIR --checkpoint DIR
 
 Each argument falls back to an environment variable: DATA_DIR, ZONE_LOOKUP,
-OUTPUT_DIR and CHECKPOINT_DIR.  Batch runs print their stage row counts as one
+OUTPUT_DIR and CHECKPOINT_DIR; without either, the ingest keeps its progress under
+the session's ``spark.checkpoint.dir``.  Batch runs size their shuffle partitions
+from the total bytes of the listed input files.  Batch runs print their stage row counts as one
 JSON line.  The Spark master and resources come from ``spark-submit`` or the
 session defaults; ``--master`` overrides them.
 """
@@ -20,7 +22,12 @@ import sys
 from pyspark.sql import SparkSession
 
 from tripsmith.plans.jobs import run_keyed, run_rowwise
-from tripsmith.sources import list_parquet_files
+from tripsmith.sources.landing import list_parquet_sizes
+
+# Compressed Parquet grows several times once decoded into rows; aim each shuffle
+# partition at about 128 MB of decoded rows.
+DECODED_GROWTH = 4
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -45,22 +52,33 @@ def session(master: str | None = None) -> SparkSession:
     return builder.getOrCreate()
 
 
+def shuffle_partitions(input_bytes: int, minimum: int = 200) -> int:
+    """Shuffle partitions for an input of ``input_bytes`` on disk.
+
+    Adaptive execution coalesces small partitions afterwards, so this is an upper
+    start that keeps every partition of a 100 TB input near the target size.
+    """
+    return max(minimum, -(-input_bytes * DECODED_GROWTH // TARGET_PARTITION_BYTES))
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     missing = [n for n in ("data_dir", "output") if not getattr(args, n)]
     if args.profile != "ingest" and not args.zone_lookup:
         missing.append("zone_lookup")
-    if args.profile == "ingest" and not args.checkpoint:
-        missing.append("checkpoint")
     if missing:
         _parser().error("missing " + ", ".join("--" + m.replace("_", "-") for m in missing))
     spark = session(args.master)
     if args.profile == "ingest":
         from tripsmith.streaming.jobs import start_incremental_ingest
+        from tripsmith.streaming.landing import default_checkpoint
 
-        start_incremental_ingest(spark, args.data_dir, args.output, args.checkpoint).awaitTermination()
+        checkpoint = args.checkpoint or default_checkpoint(spark, "ingest")
+        start_incremental_ingest(spark, args.data_dir, args.output, checkpoint).awaitTermination()
         return 0
-    paths = list_parquet_files(spark, args.data_dir)
+    sizes = list_parquet_sizes(spark, args.data_dir)
+    spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions(sum(sizes.values()))))
+    paths = list(sizes)
     run = run_keyed if args.profile == "keyed" else run_rowwise
     counts = run(spark, paths, args.zone_lookup, args.output)
     print(json.dumps({"profile": args.profile, "row_counts": counts.__dict__}))

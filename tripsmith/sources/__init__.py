@@ -4,6 +4,7 @@ from tripsmith.sources.landing import (
     FileLayout,
     group_by_layout,
     list_parquet_files,
+    list_parquet_sizes,
     monthly_file_name,
     select_month_files,
 )
@@ -15,6 +16,7 @@ __all__ = [
     "conform",
     "group_by_layout",
     "list_parquet_files",
+    "list_parquet_sizes",
     "monthly_file_name",
     "parse_zone_lookup",
     "read_trip_files",

@@ -40,28 +40,34 @@ class FileLayout:
         return tuple(name for name, _ in self.columns)
 
 
-def list_parquet_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the Parquet files in ``folder``, listed through Spark's file index.
+def list_parquet_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Path and size in bytes of each Parquet file in ``folder``, listed through Spark's file index.
 
-    The listing uses the ``binaryFile`` source with only its ``path`` column, so no
-    file content is read and remote storage works as well as local disks.  Raises
-    ``FileNotFoundError`` when the folder is absent or holds no Parquet file.
+    The listing uses the ``binaryFile`` source with only its ``path`` and
+    ``length`` columns, so no file content is read and remote storage works as
+    well as local disks.  Raises ``FileNotFoundError`` when the folder is absent
+    or holds no Parquet file.
     """
     try:
         listing = (
             spark.read.format("binaryFile")
             .option("pathGlobFilter", PARQUET_GLOB)
             .load(folder)
-            .select("path")
+            .select("path", "length")
         )
-        paths = sorted(row.path for row in listing.collect())
+        sizes = {row.path: row.length for row in listing.collect()}
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             raise FileNotFoundError(f"No Parquet files found in {folder}") from exc
         raise
-    if not paths:
+    if not sizes:
         raise FileNotFoundError(f"No Parquet files found in {folder}")
-    return paths
+    return dict(sorted(sizes.items()))
+
+
+def list_parquet_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the Parquet files in ``folder`` (see :func:`list_parquet_sizes`)."""
+    return list(list_parquet_sizes(spark, folder))
 
 
 # Up to this many files, footers are read one by one through Spark's own reader;

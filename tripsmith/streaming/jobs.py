@@ -3,8 +3,9 @@
 Every job returns a started :class:`~pyspark.sql.streaming.StreamingQuery`.  With
 ``available_now=True`` (the default) it takes every file landed so far and stops,
 which suits scheduled runs; otherwise it keeps polling every ``interval``.  All
-progress lives in ``checkpoint_dir``, so a stopped job resumes after the last
-file it took, and no file is taken twice.
+progress lives in ``checkpoint_dir`` (by default a folder of the job under the
+session's ``spark.checkpoint.dir``), so a stopped job resumes after the last file
+it took, and no file is taken twice.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from tripsmith.schema import CANONICAL_COLUMNS, PICKUP, SOURCE_FILE, SURVIVOR_OR
 from tripsmith.sources import parse_zone_lookup, read_trip_files, read_zone_lookup
 from tripsmith.streaming.landing import (
     BATCH_COLUMN,
+    default_checkpoint,
     LandingSource,
     conformed_stream,
     landed_files,
@@ -46,8 +48,11 @@ KEYED_DDL = (
 DEDUP_LATENESS = "45 days"
 
 
-def _start(stream, checkpoint_dir: str, available_now: bool, interval: str) -> StreamingQuery:
-    writer = stream.option("checkpointLocation", checkpoint_dir)
+def _start(
+    spark: SparkSession, job: str, stream, checkpoint_dir: str | None, available_now: bool, interval: str
+) -> StreamingQuery:
+    checkpoint = checkpoint_dir or default_checkpoint(spark, job)
+    writer = stream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
@@ -64,7 +69,7 @@ def start_incremental_ingest(
     spark: SparkSession,
     landing_dir: str,
     table_dir: str,
-    checkpoint_dir: str,
+    checkpoint_dir: str | None = None,
     files_per_batch: int | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
@@ -82,7 +87,7 @@ def start_incremental_ingest(
             write_batch(read_trip_files(spark, paths), table_dir, batch_id)
 
     stream = landed_files(spark, landing_dir, files_per_batch).writeStream.foreachBatch(ingest)
-    return _start(stream, checkpoint_dir, available_now, interval)
+    return _start(spark, "ingest", stream, checkpoint_dir, available_now, interval)
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -98,7 +103,7 @@ def start_quarantine(
     landing_dir: str,
     rejected_dir: str,
     passed_dir: str,
-    checkpoint_dir: str,
+    checkpoint_dir: str | None = None,
     files_per_batch: int | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
@@ -118,7 +123,7 @@ def start_quarantine(
             routed.unpersist()
 
     stream = landed_files(spark, landing_dir, files_per_batch).writeStream.foreachBatch(route)
-    return _start(stream, checkpoint_dir, available_now, interval)
+    return _start(spark, "quarantine", stream, checkpoint_dir, available_now, interval)
 
 
 def read_quarantine(spark: SparkSession, rejected_dir: str) -> DataFrame:
@@ -143,7 +148,7 @@ def start_hourly_counts(
     spark: SparkSession,
     sources: list[LandingSource],
     output_dir: str,
-    checkpoint_dir: str,
+    checkpoint_dir: str | None = None,
     files_per_batch: int | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
@@ -165,7 +170,7 @@ def start_hourly_counts(
         write_batch(batch, output_dir, batch_id)
 
     stream = counts.writeStream.outputMode("complete").foreachBatch(publish)
-    return _start(stream, checkpoint_dir, available_now, interval)
+    return _start(spark, "hourly_counts", stream, checkpoint_dir, available_now, interval)
 
 
 def read_latest_batch(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
@@ -189,7 +194,7 @@ def start_watermarked_dedup(
     spark: SparkSession,
     sources: list[LandingSource],
     output_dir: str,
-    checkpoint_dir: str,
+    checkpoint_dir: str | None = None,
     lateness: str = DEDUP_LATENESS,
     files_per_batch: int | None = None,
     available_now: bool = True,
@@ -210,7 +215,7 @@ def start_watermarked_dedup(
         .select(*CANONICAL_COLUMNS, SOURCE_FILE)
     )
     stream = deduped.writeStream.format("parquet").option("path", output_dir)
-    return _start(stream, checkpoint_dir, available_now, interval)
+    return _start(spark, "watermarked_dedup", stream, checkpoint_dir, available_now, interval)
 
 
 # --- Keyed job, continuously -------------------------------------------------------------
@@ -221,7 +226,7 @@ def start_clean_keyed(
     sources: list[LandingSource],
     zone_path: str,
     output_dir: str,
-    checkpoint_dir: str,
+    checkpoint_dir: str | None = None,
     files_per_batch: int | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
@@ -248,7 +253,7 @@ def start_clean_keyed(
         write_batch(keyed_from_clean(changed, zones, broadcast), output_dir, batch_id)
 
     stream = survivors.writeStream.outputMode("update").foreachBatch(publish)
-    return _start(stream, checkpoint_dir, available_now, interval)
+    return _start(spark, "clean_keyed", stream, checkpoint_dir, available_now, interval)
 
 
 def read_clean_keyed(spark: SparkSession, output_dir: str) -> DataFrame:
