@@ -135,3 +135,11 @@ def test_listing_sizes_and_shuffle_partitions(spark, landed):
     assert all(v > 0 for v in sizes.values()) and len(sizes) == 3
     assert shuffle_partitions(10) == 200
     assert shuffle_partitions(100 * 1024**4) == 100 * 1024**4 * 4 // (128 * 1024**2)
+
+
+def test_lookup_null_tokens(spark, scratch):
+    path = os.path.join(scratch, "lookup.csv")
+    with open(path, "w") as f:
+        f.write("LocationID,Borough,Zone,service_zone\n1,N/A,Field,Airport\n2,Unknown,Yard,Core\n")
+    rows = read_zone_lookup(spark, path, null_tokens=("N/A",)).collect()
+    assert rows[0].Borough is None and rows[1].Borough == "Unknown"

@@ -50,6 +50,11 @@ def rejects(conformed: DataFrame) -> DataFrame:
     return conformed.withColumn("reject_reason", reject_reason()).where(F.col("reject_reason").isNotNull())
 
 
+def rejects_by_reason(conformed: DataFrame) -> DataFrame:
+    """Rejected rows per source file and first failed check."""
+    return rejects(conformed).groupBy(SOURCE_FILE, "reject_reason").agg(_n().alias("n_rows"))
+
+
 def quality_by_file(conformed: DataFrame) -> DataFrame:
     """Per source file: raw, incomplete, non-positive, valid and late rows."""
     complete = is_complete()
@@ -319,6 +324,11 @@ def trips_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return rejects(TripWarehouse(spark, folder).conformed())
 
 
+def trips_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected conformed rows per monthly file and reason."""
+    return rejects_by_reason(TripWarehouse(spark, folder).conformed())
+
+
 def trips_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Raw, incomplete, non-positive, valid and late rows per monthly file."""
     return quality_by_file(TripWarehouse(spark, folder).conformed())
@@ -411,10 +421,7 @@ def trips_store_forward_share(spark: SparkSession, folder: str) -> DataFrame:
 _FILE_MONTH = r"regexp_extract(source_file, '(\d{4}-\d{2})', 1)"
 _PICKUP_MONTH = "strftime(tpep_pickup_datetime, '%Y-%m')"
 
-TRIPS_REJECTS_SQL = sql.with_ctes(
-    [sql.CONFORMED_CTE],
-    """SELECT * FROM (
-    SELECT *, CASE
+REJECT_REASON_SQL = """CASE
         WHEN tpep_pickup_datetime IS NULL THEN 'missing_pickup'
         WHEN tpep_dropoff_datetime IS NULL THEN 'missing_dropoff'
         WHEN PULocationID IS NULL THEN 'missing_pickup_zone'
@@ -423,8 +430,17 @@ TRIPS_REJECTS_SQL = sql.with_ctes(
         WHEN passenger_count IS NULL OR isnan(passenger_count) THEN 'missing_passengers'
         WHEN trip_distance <= 0 THEN 'nonpositive_distance'
         WHEN passenger_count <= 0 THEN 'nonpositive_passengers'
-    END AS reject_reason FROM conformed
-) WHERE reject_reason IS NOT NULL""",
+    END"""
+TRIPS_REJECTS_SQL = sql.with_ctes(
+    [sql.CONFORMED_CTE],
+    f"""SELECT * FROM (SELECT *, {REJECT_REASON_SQL} AS reject_reason FROM conformed)
+WHERE reject_reason IS NOT NULL""",
+)
+TRIPS_REJECTS_BY_REASON_SQL = sql.with_ctes(
+    [sql.CONFORMED_CTE],
+    f"""SELECT source_file, reject_reason, count(*) AS n_rows
+FROM (SELECT source_file, {REJECT_REASON_SQL} AS reject_reason FROM conformed)
+WHERE reject_reason IS NOT NULL GROUP BY ALL""",
 )
 TRIPS_QUALITY_BY_FILE_SQL = sql.with_ctes(
     [sql.CONFORMED_CTE],

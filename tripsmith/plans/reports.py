@@ -100,6 +100,24 @@ def vendor_month_summary(cleansed: DataFrame) -> DataFrame:
     )
 
 
+def fare_per_mile_by_borough(keyed: DataFrame) -> DataFrame:
+    """Fares charged per mile driven, per pickup borough of the keyed result.
+
+    Rows with a missing or NaN fare are left out of both sums, so the ratio
+    compares like with like; NULL when no miles remain.
+    """
+    fare = F.col("fare_amount")
+    priced = keyed.where(fare.isNotNull() & ~F.isnan(fare))
+    agg = priced.groupBy("PUBorough").agg(
+        _n().alias("n_rows"),
+        F.sum("fare_amount").alias("total_fare"),
+        F.sum("trip_distance").alias("total_miles"),
+    )
+    return agg.withColumn(
+        "fare_per_mile", F.when(F.col("total_miles") > 0, F.col("total_fare") / F.col("total_miles"))
+    )
+
+
 def airport_zone_ids(zones: DataFrame) -> DataFrame:
     """Distinct lookup ids whose service class is the airport class."""
     return (
@@ -176,6 +194,11 @@ def trips_vendor_month_summary(spark: SparkSession, folder: str) -> DataFrame:
     return vendor_month_summary(_cleansed(spark, folder))
 
 
+def trips_fare_per_mile_by_borough(spark: SparkSession, folder: str) -> DataFrame:
+    """Fare per mile per pickup borough of the keyed result."""
+    return fare_per_mile_by_borough(_keyed(spark, folder))
+
+
 def trips_airport_pickups(spark: SparkSession, folder: str) -> DataFrame:
     """Daily cleansed trips starting in airport zones."""
     wh = TripWarehouse(spark, folder)
@@ -246,3 +269,9 @@ FROM cleansed
 WHERE PULocationID IN (SELECT LocationID FROM zones WHERE service_zone = 'Airport' AND LocationID IS NOT NULL)
 GROUP BY ALL""",
 )
+TRIPS_FARE_PER_MILE_BY_BOROUGH_SQL = sql.with_ctes(
+    sql.KEYED_CHAIN,
+    """SELECT PUBorough, count(*) AS n_rows, sum(fare_amount) AS total_fare, sum(trip_distance) AS total_miles,
+       CASE WHEN sum(trip_distance) > 0 THEN sum(fare_amount) / sum(trip_distance) END AS fare_per_mile
+FROM keyed WHERE fare_amount IS NOT NULL AND NOT isnan(fare_amount) GROUP BY ALL""",
+)

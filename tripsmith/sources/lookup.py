@@ -11,14 +11,26 @@ LOOKUP_COLUMNS = ("LocationID", "Borough", "Zone", "service_zone")
 INTEGER_TEXT = r"^[+-]?\d+$"
 
 
-def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
+def read_zone_lookup(spark: SparkSession, path: str, null_tokens: tuple[str, ...] = ()) -> DataFrame:
     """Read the lookup as text from a CSV with a header, or from a Parquet table.
 
-    Every column stays a string: ``N/A`` and ``Unknown`` are values, not NULLs.
+    Every column stays a string: by default ``N/A`` and ``Unknown`` are values,
+    not NULLs.  Text equal to one of ``null_tokens`` is read as NULL instead.
     """
     if path.lower().endswith(".csv"):
-        return spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return spark.read.parquet(path)
+        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    else:
+        raw = spark.read.parquet(path)
+    if not null_tokens:
+        return raw
+    return raw.select(
+        *[
+            F.when(F.col(c).isin(*null_tokens), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
+            if t == "string"
+            else F.col(c)
+            for c, t in raw.dtypes
+        ]
+    )
 
 
 def parse_id(text: str = "LocationID") -> F.Column:
