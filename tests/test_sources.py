@@ -134,7 +134,8 @@ def test_listing_sizes_and_shuffle_partitions(spark, landed):
     sizes = list_parquet_sizes(spark, landed)
     assert all(v > 0 for v in sizes.values()) and len(sizes) == 3
     assert shuffle_partitions(10) == 200
-    assert shuffle_partitions(100 * 1024**4) == 100 * 1024**4 * 4 // (128 * 1024**2)
+    assert shuffle_partitions(10 * 1024**4) == 10 * 1024**4 * 2 // (256 * 1024**2)
+    assert shuffle_partitions(100 * 1024**4) == 1 << 18
 
 
 def test_lookup_null_tokens(spark, scratch):

@@ -24,10 +24,13 @@ from pyspark.sql import SparkSession
 from tripsmith.plans.jobs import run_keyed, run_rowwise
 from tripsmith.sources.landing import list_parquet_sizes
 
-# Compressed Parquet grows several times once decoded into rows; aim each shuffle
-# partition at about 128 MB of decoded rows.
-DECODED_GROWTH = 4
-TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+# The dedup shuffles the 11 canonical columns of every valid row: about twice the
+# compressed input once decoded.  Each shuffle partition aims at 256 MB, and the
+# count is capped so a 100 TB run keeps its shuffle bookkeeping bounded (beyond
+# the cap, partitions grow and spill instead).
+DECODED_GROWTH = 2
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 1 << 18
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -58,7 +61,8 @@ def shuffle_partitions(input_bytes: int, minimum: int = 200) -> int:
     Adaptive execution coalesces small partitions afterwards, so this is an upper
     start that keeps every partition of a 100 TB input near the target size.
     """
-    return max(minimum, -(-input_bytes * DECODED_GROWTH // TARGET_PARTITION_BYTES))
+    wanted = -(-input_bytes * DECODED_GROWTH // TARGET_PARTITION_BYTES)
+    return min(MAX_SHUFFLE_PARTITIONS, max(minimum, wanted))
 
 
 def main(argv: list[str] | None = None) -> int:
