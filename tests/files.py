@@ -27,6 +27,7 @@ def landing_folder(spark, data_dir: str, folder: str) -> list[str]:
         write_month(spark, data_dir, folder, "yellow_tripdata_2023-05.parquet", "taxi_trips"),
         write_month(spark, data_dir, folder, "yellow_tripdata_2023-02.parquet", "trips_legacy"),
     ]
+    # Made-up files that sit beside the trip files and must be ignored.
     with open(os.path.join(folder, "taxi_zone_lookup.csv"), "w") as f:
         f.write("LocationID,Borough,Zone,service_zone\n1,North,Field,Airport\n")
     with open(os.path.join(folder, "yellow_tripdata_2023-10.parquet.incomplete"), "wb") as f:

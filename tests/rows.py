@@ -1,4 +1,7 @@
-"""Hand-built trip rows for unit tests."""
+"""Hand-built trip rows for unit tests.
+
+Every value here is made up for the tests; none comes from real trips.
+"""
 
 from __future__ import annotations
 

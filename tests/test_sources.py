@@ -120,6 +120,7 @@ def test_select_month_files_by_name():
 
 
 def test_lookup_csv_keeps_text(spark, scratch):
+    # A made-up lookup file for the test.
     path = os.path.join(scratch, "lookup.csv")
     with open(path, "w") as f:
         f.write("LocationID,Borough,Zone,service_zone\n1,N/A,Field,Airport\n x ,Unknown,Yard,\n")
@@ -139,6 +140,7 @@ def test_listing_sizes_and_shuffle_partitions(spark, landed):
 
 
 def test_lookup_null_tokens(spark, scratch):
+    # A made-up lookup file for the test.
     path = os.path.join(scratch, "lookup.csv")
     with open(path, "w") as f:
         f.write("LocationID,Borough,Zone,service_zone\n1,N/A,Field,Airport\n2,Unknown,Yard,Core\n")

@@ -145,3 +145,24 @@ def test_default_checkpoint_lives_under_the_session_folder(spark):
 
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert default_checkpoint(spark, "ingest") == f"{root.rstrip('/')}/tripsmith/ingest"
+
+
+def test_watermarked_dedup_forgets_identities_after_the_limit(spark, work):
+    import time as _time
+
+    land, out, ckpt = work["landing"], work["out"], work["ckpt"]
+    current = os.path.join(land, "layout=current")
+    now = _time.time()
+    day = 86_400
+    # Made-up trips: file A lands 100 days ago, file C today, then B today repeats A's trip.
+    _write_trips(spark, current, APRIL, [trip()])
+    os.utime(os.path.join(current, APRIL), (now - 100 * day, now - 100 * day))
+    _run(streams.start_watermarked_dedup(spark, _sources(land), out, ckpt, lateness="45 days"))
+    _write_trips(spark, current, MAY, [trip(PULocationID=77)])
+    _run(streams.start_watermarked_dedup(spark, _sources(land), out, ckpt, lateness="45 days"))
+    _write_trips(spark, current, "yellow_tripdata_2023-06.parquet", [trip(), trip(PULocationID=77)])
+    _run(streams.start_watermarked_dedup(spark, _sources(land), out, ckpt, lateness="45 days"))
+    got = spark.read.parquet(out)
+    per_zone = {r.PULocationID: r["count"] for r in got.groupBy("PULocationID").count().collect()}
+    # The copy of a trip seen 100 days earlier is kept again; a same-day copy is removed.
+    assert per_zone == {10: 2, 77: 1}
