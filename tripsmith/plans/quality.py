@@ -408,12 +408,11 @@ def trips_type_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 def trips_store_forward_share(spark: SparkSession, folder: str) -> DataFrame:
     """Share of store-and-forward trips per vendor over both layouts."""
     wh = TripWarehouse(spark, folder)
-    cols = ["VendorID", "store_and_fwd_flag"]
-    both = wh.table(CURRENT_TRIPS).select(
-        F.col("VendorID").cast("long").alias("VendorID"), "store_and_fwd_flag"
-    ).unionByName(wh.table(LEGACY_TRIPS).select(F.col("VendorID").cast("long").alias("VendorID"), "store_and_fwd_flag"))
-    return store_forward_share(both.select(*cols))
-
+    parts = [
+        wh.table(t).select(F.col("VendorID").cast("long").alias("VendorID"), "store_and_fwd_flag")
+        for t in (CURRENT_TRIPS, LEGACY_TRIPS)
+    ]
+    return store_forward_share(parts[0].unionByName(parts[1]))
 
 
 # --- DuckDB statements of the same results, for checks ----------------------------
@@ -421,7 +420,7 @@ def trips_store_forward_share(spark: SparkSession, folder: str) -> DataFrame:
 _FILE_MONTH = r"regexp_extract(source_file, '(\d{4}-\d{2})', 1)"
 _PICKUP_MONTH = "strftime(tpep_pickup_datetime, '%Y-%m')"
 
-REJECT_REASON_SQL = """CASE
+REJECT_REASON_CASE = """CASE
         WHEN tpep_pickup_datetime IS NULL THEN 'missing_pickup'
         WHEN tpep_dropoff_datetime IS NULL THEN 'missing_dropoff'
         WHEN PULocationID IS NULL THEN 'missing_pickup_zone'
@@ -433,13 +432,13 @@ REJECT_REASON_SQL = """CASE
     END"""
 TRIPS_REJECTS_SQL = sql.with_ctes(
     [sql.CONFORMED_CTE],
-    f"""SELECT * FROM (SELECT *, {REJECT_REASON_SQL} AS reject_reason FROM conformed)
+    f"""SELECT * FROM (SELECT *, {REJECT_REASON_CASE} AS reject_reason FROM conformed)
 WHERE reject_reason IS NOT NULL""",
 )
 TRIPS_REJECTS_BY_REASON_SQL = sql.with_ctes(
     [sql.CONFORMED_CTE],
     f"""SELECT source_file, reject_reason, count(*) AS n_rows
-FROM (SELECT source_file, {REJECT_REASON_SQL} AS reject_reason FROM conformed)
+FROM (SELECT source_file, {REJECT_REASON_CASE} AS reject_reason FROM conformed)
 WHERE reject_reason IS NOT NULL GROUP BY ALL""",
 )
 TRIPS_QUALITY_BY_FILE_SQL = sql.with_ctes(

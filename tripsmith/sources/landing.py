@@ -191,6 +191,19 @@ def group_by_layout(spark: SparkSession, paths: Iterable[str]) -> list[FileLayou
     ]
 
 
+def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read Parquet files, giving Spark their schema when the footers already tell it.
+
+    Files whose footers cannot be read here, or disagree, are read with Spark's
+    own schema inference.
+    """
+    footers = [parquet_footer(p) for p in paths]
+    schemas = {f[0].json() if f is not None else None for f in footers}
+    if len(schemas) == 1 and None not in schemas:
+        return spark.read.schema(footers[0][0]).parquet(*paths)
+    return spark.read.parquet(*paths)
+
+
 def read_layout(spark: SparkSession, layout: FileLayout) -> DataFrame:
     """One scan over all files of a layout."""
     reader = spark.read if layout.schema is None else spark.read.schema(layout.schema)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripsmith.functions.timetext import strip_space
+from tripsmith.sources.landing import read_parquet
 
 LOOKUP_COLUMNS = ("LocationID", "Borough", "Zone", "service_zone")
 INTEGER_TEXT = r"^[+-]?\d+$"
@@ -20,7 +21,7 @@ def read_zone_lookup(spark: SparkSession, path: str, null_tokens: tuple[str, ...
     if path.lower().endswith(".csv"):
         raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     else:
-        raw = spark.read.parquet(path)
+        raw = read_parquet(spark, path)
     if not null_tokens:
         return raw
     return raw.select(

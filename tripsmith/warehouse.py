@@ -18,7 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tripsmith.operators import zones_are_broadcastable
 from tripsmith.operators.zones import within_broadcast_bounds
 from tripsmith.sources import parse_zone_lookup, read_zone_lookup
-from tripsmith.sources.landing import FileLayout, group_by_layout, parquet_footer, read_layout
+from tripsmith.sources.landing import (
+    FileLayout,
+    group_by_layout,
+    parquet_footer,
+    read_layout,
+    read_parquet,
+)
 from tripsmith.sources.trips import conform, conform_all_columns
 
 CURRENT_TRIPS = "taxi_trips"
@@ -40,7 +46,7 @@ class TripWarehouse:
 
     def table(self, table: str) -> DataFrame:
         """A table exactly as stored."""
-        return self.spark.read.parquet(self.path(table))
+        return read_parquet(self.spark, self.path(table))
 
     @cached_property
     def layouts(self) -> list[FileLayout]:
