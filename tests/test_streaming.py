@@ -166,3 +166,14 @@ def test_watermarked_dedup_forgets_identities_after_the_limit(spark, work):
     per_zone = {r.PULocationID: r["count"] for r in got.groupBy("PULocationID").count().collect()}
     # The copy of a trip seen 100 days earlier is kept again; a same-day copy is removed.
     assert per_zone == {10: 2, 77: 1}
+
+
+def test_command_line_runs_hourly_stream(spark, sf0001, work):
+    from tripsmith.cli import main
+
+    land, out, ckpt = work["landing"], work["out"], work["ckpt"]
+    _land(spark, sf0001, land, MAY, "taxi_trips", "current")
+    args = ["hourly-stream", "--current-dir", os.path.join(land, "layout=current"),
+            "--legacy-dir", os.path.join(land, "layout=legacy"), "--output", out, "--checkpoint", ckpt]
+    assert main(args) == 0
+    assert streams.read_hourly_counts(spark, out).count() > 0

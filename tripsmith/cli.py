@@ -3,10 +3,19 @@
     python -m tripsmith keyed   --data-dir DIR --zone-lookup FILE --output DIR
     python -m tripsmith rowwise --data-dir DIR --zone-lookup FILE --output DIR
     python -m tripsmith ingest  --data-dir DIR --output DIR --checkpoint DIR
+    python -m tripsmith quarantine --data-dir DIR --output DIR --passed DIR
+    python -m tripsmith keyed-stream --current-dir DIR --legacy-dir DIR --zone-lookup FILE --output DIR
+    python -m tripsmith hourly-stream --current-dir DIR --legacy-dir DIR --output DIR
+
+Streaming commands take every file landed so far and stop (``--keep-running``
+polls instead).  The stateful ones read one folder per physical layout and keep
+their state in RocksDB, so state larger than memory spills to local disk and is
+checkpointed with the job.
 
 Each argument falls back to an environment variable: DATA_DIR, ZONE_LOOKUP,
-OUTPUT_DIR and CHECKPOINT_DIR; without either, the ingest keeps its progress under
-the session's ``spark.checkpoint.dir``.  Batch runs size their shuffle partitions
+OUTPUT_DIR, CHECKPOINT_DIR, PASSED_DIR, CURRENT_DIR and LEGACY_DIR; without a
+checkpoint folder, a streaming job keeps its progress under the session's
+``spark.checkpoint.dir``.  Batch runs size their shuffle partitions
 from the total bytes of the listed input files.  Batch runs print their stage row counts as one
 JSON line.  The Spark master and resources come from ``spark-submit`` or the
 session defaults; ``--master`` overrides them.
@@ -35,11 +44,17 @@ MAX_SHUFFLE_PARTITIONS = 1 << 18
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tripsmith", description="Prepare monthly taxi trip files with Spark.")
-    p.add_argument("profile", choices=["keyed", "rowwise", "ingest"])
+    p.add_argument(
+        "profile", choices=["keyed", "rowwise", "ingest", "quarantine", "keyed-stream", "hourly-stream"]
+    )
     p.add_argument("--data-dir", default=os.environ.get("DATA_DIR"), help="landing folder of monthly files")
     p.add_argument("--zone-lookup", default=os.environ.get("ZONE_LOOKUP"), help="zone lookup CSV or Parquet")
     p.add_argument("--output", default=os.environ.get("OUTPUT_DIR"), help="output folder")
     p.add_argument("--checkpoint", default=os.environ.get("CHECKPOINT_DIR"), help="streaming checkpoint folder")
+    p.add_argument("--passed", default=os.environ.get("PASSED_DIR"), help="table of trips that passed the checks")
+    p.add_argument("--current-dir", default=os.environ.get("CURRENT_DIR"), help="landing folder, current layout")
+    p.add_argument("--legacy-dir", default=os.environ.get("LEGACY_DIR"), help="landing folder, older layout")
+    p.add_argument("--keep-running", action="store_true", help="poll for new files instead of stopping")
     p.add_argument("--master", default=None, help="Spark master, if not given by spark-submit")
     return p
 
@@ -50,6 +65,10 @@ def session(master: str | None = None) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     if master:
         builder = builder.master(master)
@@ -66,21 +85,55 @@ def shuffle_partitions(input_bytes: int, minimum: int = 200) -> int:
     return min(MAX_SHUFFLE_PARTITIONS, max(minimum, wanted))
 
 
+def _required(args) -> list[str]:
+    need = {
+        "keyed": ["data_dir", "zone_lookup", "output"],
+        "rowwise": ["data_dir", "zone_lookup", "output"],
+        "ingest": ["data_dir", "output"],
+        "quarantine": ["data_dir", "output", "passed"],
+        "keyed-stream": ["current_dir", "legacy_dir", "zone_lookup", "output"],
+        "hourly-stream": ["current_dir", "legacy_dir", "output"],
+    }[args.profile]
+    return [n for n in need if not getattr(args, n)]
+
+
+def _stream(spark: SparkSession, args) -> int:
+    from tripsmith.streaming import CURRENT_LAYOUT, LEGACY_LAYOUT, LandingSource
+    from tripsmith.streaming import jobs as streams
+
+    once = not args.keep_running
+    sources = None
+    if args.current_dir:
+        sources = [
+            LandingSource(args.current_dir, CURRENT_LAYOUT),
+            LandingSource(args.legacy_dir, LEGACY_LAYOUT),
+        ]
+    if args.profile == "ingest":
+        query = streams.start_incremental_ingest(
+            spark, args.data_dir, args.output, args.checkpoint, available_now=once
+        )
+    elif args.profile == "quarantine":
+        query = streams.start_quarantine(
+            spark, args.data_dir, args.output, args.passed, args.checkpoint, available_now=once
+        )
+    elif args.profile == "keyed-stream":
+        query = streams.start_clean_keyed(
+            spark, sources, args.zone_lookup, args.output, args.checkpoint, available_now=once
+        )
+    else:
+        query = streams.start_hourly_counts(spark, sources, args.output, args.checkpoint, available_now=once)
+    query.awaitTermination()
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    missing = [n for n in ("data_dir", "output") if not getattr(args, n)]
-    if args.profile != "ingest" and not args.zone_lookup:
-        missing.append("zone_lookup")
+    missing = _required(args)
     if missing:
         _parser().error("missing " + ", ".join("--" + m.replace("_", "-") for m in missing))
     spark = session(args.master)
-    if args.profile == "ingest":
-        from tripsmith.streaming.jobs import start_incremental_ingest
-        from tripsmith.streaming.landing import default_checkpoint
-
-        checkpoint = args.checkpoint or default_checkpoint(spark, "ingest")
-        start_incremental_ingest(spark, args.data_dir, args.output, checkpoint).awaitTermination()
-        return 0
+    if args.profile not in ("keyed", "rowwise"):
+        return _stream(spark, args)
     sizes = list_parquet_sizes(spark, args.data_dir)
     spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions(sum(sizes.values()))))
     paths = list(sizes)
