@@ -4,6 +4,8 @@ from tripsmith.functions.measures import (
     avg_speed_mph,
     duration_exact,
     duration_whole,
+    month_key,
+    month_key_text,
     pickup_hour,
     year_month,
 )
@@ -13,6 +15,8 @@ __all__ = [
     "avg_speed_mph",
     "duration_exact",
     "duration_whole",
+    "month_key",
+    "month_key_text",
     "parse_time_text",
     "pickup_hour",
     "year_month",

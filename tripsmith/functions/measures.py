@@ -55,6 +55,18 @@ def avg_speed_mph(distance: Column | str, duration_seconds: Column | str) -> Col
     return F.when(d > 0, _col(distance) / (d / F.lit(3600.0)))
 
 
+def month_key(ts: Column | str) -> Column:
+    """``year * 100 + month`` of a wall-clock time: a cheap integer to group by."""
+    c = _col(ts)
+    return F.year(c) * 100 + F.month(c)
+
+
+def month_key_text(key: Column | str) -> Column:
+    """``'YYYY-MM'`` of a :func:`month_key`; meant for aggregated rows, not every trip."""
+    k = _col(key)
+    return F.format_string("%04d-%02d", F.floor(k / 100).cast("int"), (k % 100).cast("int"))
+
+
 def year_month(ts: Column | str) -> Column:
     """``'YYYY-MM'`` of a wall-clock time."""
     c = _col(ts)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripsmith.functions import avg_speed_mph, duration_whole, parse_time_text, year_month
+from tripsmith.functions import avg_speed_mph, duration_whole, month_key, month_key_text, parse_time_text
 from tripsmith.functions.timetext import strip_space
 from tripsmith.operators import dedup_rows_within, drop_incomplete, is_complete, is_positive, keep_positive
 from tripsmith.operators.cleanse import reject_reason
@@ -45,6 +45,12 @@ def file_month(source: Column | str = SOURCE_FILE) -> Column:
     return F.regexp_extract(c, FILE_MONTH_PATTERN, 1)
 
 
+def file_month_key(source: Column | str = SOURCE_FILE) -> Column:
+    """The ``YYYY-MM`` of a monthly file name as ``year * 100 + month`` (NULL if absent)."""
+    text = file_month(source)
+    return F.when(text != "", F.substring(text, 1, 4).cast("int") * 100 + F.substring(text, 6, 2).cast("int"))
+
+
 def rejects(conformed: DataFrame) -> DataFrame:
     """Every conformed row the cleanse step rejects, with the first check it fails."""
     return conformed.withColumn("reject_reason", reject_reason()).where(F.col("reject_reason").isNotNull())
@@ -56,15 +62,22 @@ def rejects_by_reason(conformed: DataFrame) -> DataFrame:
 
 
 def quality_by_file(conformed: DataFrame) -> DataFrame:
-    """Per source file: raw, incomplete, non-positive, valid and late rows."""
+    """Per source file: raw, incomplete, non-positive, valid and late rows.
+
+    Rows are first counted per file and pickup month (an integer key), so the
+    file-name month is read once per group rather than once per trip.
+    """
     complete = is_complete()
-    late = F.col(PICKUP).isNotNull() & (year_month(PICKUP) != file_month())
-    return conformed.groupBy(SOURCE_FILE).agg(
+    per_month = conformed.groupBy(SOURCE_FILE, month_key(PICKUP).alias("_month")).agg(
         _n().alias("raw_rows"),
         _count_if(~complete).alias("missing_rows"),
         _count_if(complete & ~is_positive()).alias("nonpositive_rows"),
         _count_if(complete & is_positive()).alias("valid_rows"),
-        _count_if(late).alias("late_rows"),
+    )
+    late = F.col("_month").isNotNull() & (F.col("_month") != file_month_key())
+    return per_month.groupBy(SOURCE_FILE).agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("raw_rows", "missing_rows", "nonpositive_rows", "valid_rows")],
+        F.coalesce(F.sum(F.when(late, F.col("raw_rows"))), F.lit(0)).cast("long").alias("late_rows"),
     )
 
 
@@ -84,14 +97,18 @@ def duplicate_groups(valid: DataFrame) -> DataFrame:
 
 def late_rows(conformed: DataFrame) -> DataFrame:
     """Rows whose pickup month differs from their file's month, per file and pickup month."""
-    dated = conformed.where(F.col(PICKUP).isNotNull()).select(
-        SOURCE_FILE, file_month().alias("file_month"), year_month(PICKUP).alias("pickup_month")
-    )
-    return (
-        dated.where(F.col("file_month") != F.col("pickup_month"))
-        .groupBy(SOURCE_FILE, "file_month", "pickup_month")
+    per_month = (
+        conformed.where(F.col(PICKUP).isNotNull())
+        .groupBy(SOURCE_FILE, month_key(PICKUP).alias("_month"))
         .agg(_n().alias("n_rows"))
     )
+    late = per_month.where(F.col("_month") != F.coalesce(file_month_key(), F.lit(-1)))
+    return late.select(
+        SOURCE_FILE,
+        file_month().alias("file_month"),
+        month_key_text("_month").alias("pickup_month"),
+        "n_rows",
+    )
 
 
 def unmatched_zones(conformed: DataFrame, zones: DataFrame) -> DataFrame:
@@ -305,12 +322,21 @@ def type_drift(stored: DataFrame, table_name: str) -> DataFrame:
 
 
 def store_forward_share(raw_trips: DataFrame) -> DataFrame:
-    """Share of trips held in the vehicle before sending, per vendor."""
+    """Share of trips held in the vehicle before sending, per vendor.
+
+    Rows are counted per vendor and stored flag text first; the few distinct
+    texts are then normalised (white space stripped, upper case) and summed.
+    """
+    per_text = raw_trips.groupBy(F.col("VendorID").cast("long").alias("VendorID"), "store_and_fwd_flag").agg(
+        _n().alias("n")
+    )
     flag = F.upper(strip_space(F.col("store_and_fwd_flag")))
-    agg = raw_trips.groupBy(F.col("VendorID").cast("long").alias("VendorID")).agg(
-        _n().alias("n_rows"),
-        _count_if(flag == "Y").alias("n_flagged"),
-        _count_if(flag.isNull() | ~flag.isin("Y", "N")).alias("n_unknown"),
+    agg = per_text.groupBy("VendorID").agg(
+        F.sum("n").cast("long").alias("n_rows"),
+        F.coalesce(F.sum(F.when(flag == "Y", F.col("n"))), F.lit(0)).cast("long").alias("n_flagged"),
+        F.coalesce(F.sum(F.when(flag.isNull() | ~flag.isin("Y", "N"), F.col("n"))), F.lit(0))
+        .cast("long")
+        .alias("n_unknown"),
     )
     known = F.col("n_rows") - F.col("n_unknown")
     return agg.withColumn("flagged_share", F.when(known > 0, F.col("n_flagged") / known))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripsmith.functions import avg_speed_mph, duration_whole, pickup_hour, year_month
+from tripsmith.functions import avg_speed_mph, duration_whole, month_key, month_key_text, pickup_hour
 from tripsmith.plans import sql_common as sql
 from tripsmith.plans.jobs import cleanse, keyed_result
 from tripsmith.schema import AIRPORT_SERVICE_ZONE, PICKUP
@@ -85,19 +85,23 @@ def top_destinations(cleansed: DataFrame, k: int = 5) -> DataFrame:
 
 def monthly_revenue_by_borough(keyed: DataFrame) -> DataFrame:
     """Rows and total charged per pickup month and pickup borough."""
-    return keyed.groupBy(year_month(PICKUP).alias("pickup_month"), "PUBorough").agg(
+    agg = keyed.groupBy(month_key(PICKUP).alias("_month"), "PUBorough").agg(
         _n().alias("n_rows"),
         F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("total_amount"),
     )
+    return agg.select(month_key_text("_month").alias("pickup_month"), "PUBorough", "n_rows", "total_amount")
 
 
 def vendor_month_summary(cleansed: DataFrame) -> DataFrame:
     """Trips, miles and mean passengers per vendor and pickup month."""
-    return cleansed.groupBy("VendorID", year_month(PICKUP).alias("pickup_month")).agg(
+    agg = cleansed.groupBy("VendorID", month_key(PICKUP).alias("_month")).agg(
         _n().alias("n_trips"),
         F.sum("trip_distance").alias("total_miles"),
         F.avg("passenger_count").alias("avg_passengers"),
     )
+    return agg.select(
+        "VendorID", month_key_text("_month").alias("pickup_month"), "n_trips", "total_miles", "avg_passengers"
+    )
 
 
 def fare_per_mile_by_borough(keyed: DataFrame) -> DataFrame:
