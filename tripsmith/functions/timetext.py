@@ -3,11 +3,11 @@
 The older monthly layout stores times as text in several shapes.  Accepted text,
 after surrounding spaces are removed, is a date ``YYYY-MM-DD`` and a time
 ``HH:MM:SS`` joined by a space or ``T``; the seconds may carry a fraction (kept to
-the microsecond) and the whole may end in a zone offset such as
-``+02:00`` or ``-05:00`` (or ``Z``).  Text without an offset is taken as written;
-text with an offset is moved to offset zero, so ``10:00:00+02:00`` reads as
-``08:00:00``.  Anything else, and impossible dates such as 30 February, reads as
-NULL and never raises, whatever the session's ANSI setting.
+the microsecond) and the whole may end in a zone offset such as ``+02:00`` or
+``-05:00`` (or ``Z``).  Text without an offset is taken as written; text with an
+offset is moved to offset zero, so ``10:00:00+02:00`` reads as ``08:00:00``.
+Anything else, impossible dates such as 30 February and the non-existent year
+0000 read as NULL and never raise, whatever the session's ANSI setting.
 
 Everything is built from Spark's own expressions, so parsing stays inside
 whole-stage code generation and does not depend on the session time zone.
@@ -47,4 +47,5 @@ def parse_time_text(text: Column | str) -> Column:
     mins = F.substring(s, -2, 2).try_cast("int")
     minutes = F.when(sign == 0, F.lit(0)).otherwise(sign * (hours * 60 + mins))
     at_zero = local - F.make_dt_interval(F.lit(0), F.lit(0), minutes, F.lit(0))
-    return F.when(s.rlike(TIME_TEXT_PATTERN), at_zero)
+    readable = s.rlike(TIME_TEXT_PATTERN) & (F.substring(s, 1, 4) != "0000")
+    return F.when(readable, at_zero)

@@ -25,7 +25,10 @@ def time_text_sql(column: str) -> str:
         f"(CASE WHEN left({off}, 1) = '-' THEN -1 ELSE 1 END) * "
         f"(CAST(substr({off}, 2, 2) AS INTEGER) * 60 + CAST(substr({off}, 5, 2) AS INTEGER)) END)"
     )
-    return f"(CASE WHEN regexp_matches({s}, {p}) THEN {local} - to_minutes({minutes}) END)"
+    return (
+        f"(CASE WHEN regexp_matches({s}, {p}) AND left({s}, 4) <> '0000'"
+        f" THEN {local} - to_minutes({minutes}) END)"
+    )
 
 
 def _conformed_select(table: str, legacy: bool) -> str:
