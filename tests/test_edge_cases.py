@@ -194,3 +194,31 @@ def test_time_text_tolerates_ansi_off(spark):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
     assert got == [None, dt.datetime(2023, 1, 1, 8)]
+
+
+def test_extra_source_column_dropped_by_keyed_kept_by_rowwise(spark):
+    from tripsmith.plans.jobs import keyed_result, rowwise_result
+    from tripsmith.sources.trips import conform, conform_all_columns
+
+    lookup = zones(spark, (10, "A", "Z", None))
+    raw = frame(spark, trip()).withColumn("note", F.lit("extra"))
+    keyed = keyed_result(conform(raw), lookup)
+    rowwise = rowwise_result(conform_all_columns(raw), lookup)
+    assert "note" not in keyed.columns
+    cols = rowwise.columns
+    assert cols.index("note") < cols.index("PUZone") and "source_file" not in cols
+
+
+def test_stored_instants_become_utc_wall_clock(spark):
+    from tripsmith.sources.trips import conform
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        raw = frame(spark, trip()).withColumn(
+            "tpep_pickup_datetime", F.to_timestamp(F.lit("2023-07-01T12:00:00.250+02:00"))
+        )
+        got = conform(raw).first().tpep_pickup_datetime
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == dt.datetime(2023, 7, 1, 10, 0, 0, 250000)

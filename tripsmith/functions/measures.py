@@ -6,15 +6,15 @@ session time zone, and all stay inside whole-stage code generation.
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripsmith.schema import DROPOFF, PICKUP
 
+
 def _epoch() -> Column:
-    return F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:

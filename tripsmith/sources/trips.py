@@ -10,7 +10,6 @@ unioned by name; repeats stay.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Iterable
 from functools import reduce
 
@@ -29,8 +28,9 @@ from tripsmith.functions.timetext import parse_time_text
 from tripsmith.schema import CANONICAL, CANONICAL_COLUMNS, SOURCE_FILE, SOURCE_SCHEMA
 from tripsmith.sources.landing import group_by_layout, read_layout
 
+
 def _epoch() -> Column:
-    return F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _utc_wall_clock(instant: Column) -> Column:
