@@ -38,3 +38,11 @@ def test_reports_aggregate_before_ranking(spark, sf0001):
     tree = _plan(trips_top_destinations(spark, sf0001)).split("\n\n")[0]
     # The tree prints the root first: the pair counts sit below the ranking window.
     assert tree.index("Window") < tree.index("HashAggregate")
+
+
+def test_both_zone_roles_share_one_broadcast(spark, sf0001):
+    df = trips_clean_keyed(spark, sf0001)
+    df.collect()
+    final = _plan(df)
+    assert "isFinalPlan=true" in final
+    assert final.count("ReusedExchange") >= 1

@@ -18,6 +18,17 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
 
 
+def zone_names(zones: DataFrame) -> DataFrame:
+    """The lookup's non-NULL ids with their names, as both roles join it.
+
+    Both roles join this same projection and rename afterwards, so a plan with
+    both roles broadcasts the lookup once and reuses the exchange.
+    """
+    return zones.where(F.col("LocationID").isNotNull()).select(
+        F.col("LocationID").alias("_zone_key"), "Zone", "Borough"
+    )
+
+
 def zone_role(zones: DataFrame, prefix: str) -> DataFrame:
     """The parsed lookup as ``{prefix}LocationID, {prefix}Zone, {prefix}Borough``; NULL ids dropped."""
     return zones.where(F.col("LocationID").isNotNull()).select(
@@ -59,7 +70,11 @@ def attach_zone(trips: DataFrame, zones: DataFrame, prefix: str, broadcast: bool
     is kept.
     """
     key = f"{prefix}LocationID"
-    dim = zone_role(zones, prefix).withColumnRenamed(key, "_zone_key")
-    side = F.broadcast(dim) if broadcast else dim
-    joined = trips.join(side, F.col(key) == F.col("_zone_key"), "left")
-    return joined.drop("_zone_key")
+    names = zone_names(zones)
+    side = (F.broadcast(names) if broadcast else names).alias(f"_{prefix}")
+    joined = trips.alias("_trips").join(side, F.col(f"_trips.{key}") == F.col(f"_{prefix}._zone_key"), "left")
+    return joined.select(
+        "_trips.*",
+        F.col(f"_{prefix}.Zone").alias(f"{prefix}Zone"),
+        F.col(f"_{prefix}.Borough").alias(f"{prefix}Borough"),
+    )
