@@ -607,7 +607,11 @@ def _type_drift_sql() -> str:
         "VARCHAR": "string",
         "TIMESTAMP": "timestamp_ntz",
     }
-    type_case = "CASE typeof({c}) " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in names.items()) + " END"
+    type_case = (
+        "CASE typeof({c}) "
+        + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in names.items())
+        + " ELSE CASE WHEN typeof({c}) LIKE 'TIMESTAMP%' THEN 'timestamp_ntz' END END"
+    )
     parts = []
     for table, legacy in (("taxi_trips", False), ("trips_legacy", True)):
         for f in CANONICAL.fields:
