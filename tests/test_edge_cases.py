@@ -222,3 +222,11 @@ def test_stored_instants_become_utc_wall_clock(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == dt.datetime(2023, 7, 1, 10, 0, 0, 250000)
+
+
+def test_file_without_month_in_its_name_counts_rows_as_late(spark):
+    from tripsmith.plans.quality import late_rows, quality_by_file
+
+    rows = frame(spark, trip(source_file="extra_upload.parquet"), trip(source_file="extra_upload.parquet", VendorID=2))
+    assert quality_by_file(rows).first().late_rows == 2
+    assert late_rows(rows).first().n_rows == 2

@@ -74,7 +74,7 @@ def quality_by_file(conformed: DataFrame) -> DataFrame:
         _count_if(complete & ~is_positive()).alias("nonpositive_rows"),
         _count_if(complete & is_positive()).alias("valid_rows"),
     )
-    late = F.col("_month").isNotNull() & (F.col("_month") != file_month_key())
+    late = F.col("_month").isNotNull() & (F.col("_month") != F.coalesce(file_month_key(), F.lit(-1)))
     return per_month.groupBy(SOURCE_FILE).agg(
         *[F.sum(c).cast("long").alias(c) for c in ("raw_rows", "missing_rows", "nonpositive_rows", "valid_rows")],
         F.coalesce(F.sum(F.when(late, F.col("raw_rows"))), F.lit(0)).cast("long").alias("late_rows"),
