@@ -177,3 +177,41 @@ def test_command_line_runs_hourly_stream(spark, sf0001, work):
             "--legacy-dir", os.path.join(land, "layout=legacy"), "--output", out, "--checkpoint", ckpt]
     assert main(args) == 0
     assert streams.read_hourly_counts(spark, out).count() > 0
+
+
+def test_month_upsert_replaces_identities_and_is_idempotent(spark, scratch):
+    from tripsmith.operators import zones_are_broadcastable
+    from tripsmith.plans.jobs import keyed_from_clean
+
+    table = os.path.join(scratch, "keyed")
+    lookup = spark.createDataFrame([(10, "A", "Z", None)], "LocationID long, Borough string, Zone string, service_zone string")
+    assert zones_are_broadcastable(lookup)
+    june = T0.replace(month=6)
+    # Made-up trips: two months, then a correction for one identity of May.
+    first = spark.createDataFrame(
+        [trip(fare_amount=1.0), trip(PULocationID=11), trip(tpep_pickup_datetime=june,
+                                                            tpep_dropoff_datetime=june + dt.timedelta(minutes=5))],
+        CONFORMED,
+    ).drop("source_file")
+    streams.upsert_months(spark, keyed_from_clean(first, lookup), table)
+    correction = spark.createDataFrame([trip(fare_amount=9.0)], CONFORMED).drop("source_file")
+    for _ in range(2):
+        streams.upsert_months(spark, keyed_from_clean(correction, lookup), table)
+    got = streams.read_clean_keyed(spark, table)
+    assert got.count() == 3
+    fares = sorted(r.fare_amount for r in got.where(F.col("PULocationID") == 10).collect())
+    assert fares == [9.0, 12.5]
+
+
+def test_change_log_mode_gives_the_same_result(spark, sf0001, work):
+    land, out, ckpt = work["landing"], work["out"], work["ckpt"]
+    zones = os.path.join(sf0001, "zone_lookup.parquet")
+    _land(spark, sf0001, land, APRIL, "taxi_trips", "current")
+    _run(streams.start_clean_keyed(spark, _sources(land), zones, out, ckpt, in_place=False))
+    _land(spark, sf0001, land, FEB, "trips_legacy", "legacy")
+    _run(streams.start_clean_keyed(spark, _sources(land), zones, out, ckpt, in_place=False))
+    got = streams.read_clean_keyed_changes(spark, out)
+    paths = [os.path.join(land, "layout=current", APRIL), os.path.join(land, "layout=legacy", FEB)]
+    lookup = parse_zone_lookup(read_zone_lookup(spark, zones))
+    expected = keyed_result(read_trip_files(spark, paths), lookup)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

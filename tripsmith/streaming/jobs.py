@@ -11,10 +11,12 @@ it took, and no file is taken twice.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripsmith.functions import month_key
 from tripsmith.operators import is_complete, is_positive
 from tripsmith.operators.cleanse import reject_reason
 from tripsmith.operators.zones import zones_are_broadcastable
@@ -221,6 +223,51 @@ def start_watermarked_dedup(
 # --- Keyed job, continuously -------------------------------------------------------------
 
 
+MONTH_PARTITION = "pickup_month_key"
+STAGING = "_staging"
+
+
+def upsert_months(spark: SparkSession, changed: DataFrame, table_dir: str) -> None:
+    """Replace, in place, the rows of every identity in ``changed`` within a month-partitioned table.
+
+    Only the pickup months that ``changed`` touches are rewritten: their kept rows
+    (identities not in ``changed``) plus ``changed`` itself go to a staging folder,
+    then replace those partitions through a dynamic partition overwrite.  Running
+    it twice with the same input gives the same table, so a replayed micro-batch
+    is harmless.
+    """
+    table_dir = table_dir.rstrip("/")
+    changed = changed.withColumn(MONTH_PARTITION, month_key(PICKUP))
+    months = [r[0] for r in changed.select(MONTH_PARTITION).distinct().collect()]
+    if not months:
+        return
+    try:
+        current = spark.read.schema(_keyed_table_schema()).parquet(table_dir)
+        current = current.where(F.col(MONTH_PARTITION).isin(months))
+    except AnalysisException:
+        current = None
+    if current is not None:
+        keys = changed.select(*TRIP_KEY).distinct()
+        same = [current[k].eqNullSafe(keys[k]) for k in TRIP_KEY]
+        kept = current.join(keys, same, "left_anti")
+        rebuilt = kept.unionByName(changed.select(*kept.columns))
+    else:
+        rebuilt = changed
+    staging = f"{table_dir}/{STAGING}"
+    rebuilt.write.mode("overwrite").parquet(staging)
+    (
+        spark.read.parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(MONTH_PARTITION)
+        .parquet(table_dir)
+    )
+
+
+def _keyed_table_schema() -> str:
+    return KEYED_DDL + f", {MONTH_PARTITION} int"
+
+
 def start_clean_keyed(
     spark: SparkSession,
     sources: list[LandingSource],
@@ -230,14 +277,21 @@ def start_clean_keyed(
     files_per_batch: int | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
+    in_place: bool = True,
 ) -> StreamingQuery:
     """Keep the keyed result current as monthly files land.
 
     The survivor of each trip identity is a streaming ``max`` aggregate held in the
     state store, so a greater copy landing later replaces the earlier survivor and
-    late rows are never dropped.  Each trigger emits the identities it touched,
-    enriched with zones and measures, into its own batch folder (replaced on a
-    replay); :func:`read_clean_keyed` takes the newest version of every identity.
+    late rows are never dropped.  Each trigger enriches the identities it touched
+    with zones and measures and then either
+
+    * updates the table in place (default): the table is partitioned by pickup
+      month and only the months the trigger touched are rewritten
+      (:func:`upsert_months`), or
+    * with ``in_place=False``, appends them to a change log, one folder per batch
+      id, which :func:`read_clean_keyed_changes` reads as its newest version per
+      identity (cheaper to write, costlier to read).
     """
     zones = parse_zone_lookup(read_zone_lookup(spark, zone_path))
     broadcast = zones_are_broadcastable(zones)
@@ -250,14 +304,27 @@ def start_clean_keyed(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select(*TRIP_KEY, "_survivor.*").select(*CANONICAL_COLUMNS)
-        write_batch(keyed_from_clean(changed, zones, broadcast), output_dir, batch_id)
+        enriched = keyed_from_clean(changed, zones, broadcast)
+        if in_place:
+            upsert_months(spark, enriched, output_dir)
+        else:
+            write_batch(enriched, output_dir, batch_id)
 
     stream = survivors.writeStream.outputMode("update").foreachBatch(publish)
     return _start(spark, "clean_keyed", stream, checkpoint_dir, available_now, interval)
 
 
 def read_clean_keyed(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The current keyed result: for each identity, its rows from the newest batch that touched it."""
+    """The current keyed result kept in place by :func:`start_clean_keyed`."""
+    try:
+        table = spark.read.schema(_keyed_table_schema()).parquet(output_dir)
+    except AnalysisException:
+        table = spark.createDataFrame([], KEYED_DDL)
+    return table.select(*KEYED_COLUMNS)
+
+
+def read_clean_keyed_changes(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The current keyed result from a change log: each identity's rows from the newest batch touching it."""
     table = read_batches(spark, output_dir, KEYED_DDL)
     newest = F.max(BATCH_COLUMN).over(Window.partitionBy(*TRIP_KEY))
     return table.withColumn("_newest", newest).where(F.col(BATCH_COLUMN) == F.col("_newest")).select(
