@@ -25,9 +25,9 @@ from tripsmith.schema import CANONICAL_COLUMNS, PICKUP, SOURCE_FILE, SURVIVOR_OR
 from tripsmith.sources import parse_zone_lookup, read_trip_files, read_zone_lookup
 from tripsmith.streaming.landing import (
     BATCH_COLUMN,
-    default_checkpoint,
     LandingSource,
     conformed_stream,
+    default_checkpoint,
     landed_files,
     read_batches,
     write_batch,
@@ -158,8 +158,9 @@ def start_hourly_counts(
     """Running count of valid trips per one-hour pickup window, late rows included.
 
     No watermark: a file landing months late still updates its windows.  The
-    state holds one row per window; every trigger writes the whole (small) table
-    into its own batch folder, and readers take the newest.
+    state holds one row per window; each trigger emits the windows whose counts
+    changed and updates them in place in a table partitioned by month
+    (:func:`upsert_months`), so the table never holds more than one row per window.
     """
     counts = (
         valid_stream(spark, sources, files_per_batch)
@@ -169,24 +170,15 @@ def start_hourly_counts(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, output_dir, batch_id)
+        upsert_months(spark, batch, output_dir, keys=("window_start",), time_column="window_start")
 
-    stream = counts.writeStream.outputMode("complete").foreachBatch(publish)
+    stream = counts.writeStream.outputMode("update").foreachBatch(publish)
     return _start(spark, "hourly_counts", stream, checkpoint_dir, available_now, interval)
 
 
-def read_latest_batch(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """The rows of the newest batch folder of a table rewritten whole every trigger."""
-    table = read_batches(spark, table_dir, schema)
-    newest = table.agg(F.max(BATCH_COLUMN).alias("_newest"))
-    return table.join(F.broadcast(newest), F.col(BATCH_COLUMN) == F.col("_newest"), "left_semi").drop(
-        BATCH_COLUMN
-    )
-
-
 def read_hourly_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current hourly counts."""
-    return read_latest_batch(spark, output_dir, "window_start timestamp_ntz, n_rows bigint")
+    return read_month_table(spark, output_dir, "window_start timestamp_ntz, n_rows bigint")
 
 
 # --- Watermarked dedup -----------------------------------------------------------------
@@ -227,29 +219,36 @@ MONTH_PARTITION = "pickup_month_key"
 STAGING = "_staging"
 
 
-def upsert_months(spark: SparkSession, changed: DataFrame, table_dir: str) -> None:
-    """Replace, in place, the rows of every identity in ``changed`` within a month-partitioned table.
-
-    Only the pickup months that ``changed`` touches are rewritten: their kept rows
-    (identities not in ``changed``) plus ``changed`` itself go to a staging folder,
+def upsert_months(
+    spark: SparkSession,
+    changed: DataFrame,
+    table_dir: str,
+    keys: tuple[str, ...] = TRIP_KEY,
+    time_column: str = PICKUP,
+) -> None:
+    """Replace, in place, the rows of every key in ``changed`` within a month-partitioned table.
+
+    The table is partitioned by the month of ``time_column``.  Only the months
+    that ``changed`` touches are rewritten: their kept rows (keys not in
+    ``changed``, NULL equal to NULL) plus ``changed`` itself go to a staging folder,
     then replace those partitions through a dynamic partition overwrite.  Running
     it twice with the same input gives the same table, so a replayed micro-batch
     is harmless.
     """
     table_dir = table_dir.rstrip("/")
-    changed = changed.withColumn(MONTH_PARTITION, month_key(PICKUP))
+    changed = changed.withColumn(MONTH_PARTITION, month_key(time_column))
     months = [r[0] for r in changed.select(MONTH_PARTITION).distinct().collect()]
     if not months:
         return
     try:
-        current = spark.read.schema(_keyed_table_schema()).parquet(table_dir)
+        current = spark.read.schema(changed.schema).parquet(table_dir)
         current = current.where(F.col(MONTH_PARTITION).isin(months))
     except AnalysisException:
         current = None
     if current is not None:
-        keys = changed.select(*TRIP_KEY).distinct()
-        same = [current[k].eqNullSafe(keys[k]) for k in TRIP_KEY]
-        kept = current.join(keys, same, "left_anti")
+        touched = changed.select(*keys).distinct()
+        same = [current[k].eqNullSafe(touched[k]) for k in keys]
+        kept = current.join(touched, same, "left_anti")
         rebuilt = kept.unionByName(changed.select(*kept.columns))
     else:
         rebuilt = changed
@@ -264,8 +263,14 @@ def upsert_months(spark: SparkSession, changed: DataFrame, table_dir: str) -> No
     )
 
 
-def _keyed_table_schema() -> str:
-    return KEYED_DDL + f", {MONTH_PARTITION} int"
+def read_month_table(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """The rows of a table kept by :func:`upsert_months`, without its partition column."""
+    names = [f.split()[0] for f in schema.split(", ")]
+    try:
+        table = spark.read.schema(f"{schema}, {MONTH_PARTITION} int").parquet(table_dir)
+    except AnalysisException:
+        table = spark.createDataFrame([], schema)
+    return table.select(*names)
 
 
 def start_clean_keyed(
@@ -316,11 +321,7 @@ def start_clean_keyed(
 
 def read_clean_keyed(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current keyed result kept in place by :func:`start_clean_keyed`."""
-    try:
-        table = spark.read.schema(_keyed_table_schema()).parquet(output_dir)
-    except AnalysisException:
-        table = spark.createDataFrame([], KEYED_DDL)
-    return table.select(*KEYED_COLUMNS)
+    return read_month_table(spark, output_dir, KEYED_DDL)
 
 
 def read_clean_keyed_changes(spark: SparkSession, output_dir: str) -> DataFrame:
