@@ -215,3 +215,16 @@ def test_change_log_mode_gives_the_same_result(spark, sf0001, work):
     lookup = parse_zone_lookup(read_zone_lookup(spark, zones))
     expected = keyed_result(read_trip_files(spark, paths), lookup)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_month_upsert_matches_null_identity_parts(spark, scratch):
+    from tripsmith.plans.jobs import keyed_from_clean
+
+    table = os.path.join(scratch, "keyed-null")
+    lookup = spark.createDataFrame([(10, "A", "Z", None)], "LocationID long, Borough string, Zone string, service_zone string")
+    # Made-up trips without a vendor code: the second upsert replaces the first row.
+    for fare in (3.0, 4.0):
+        rows = spark.createDataFrame([trip(VendorID=None, fare_amount=fare)], CONFORMED).drop("source_file")
+        streams.upsert_months(spark, keyed_from_clean(rows, lookup), table)
+    got = streams.read_clean_keyed(spark, table).collect()
+    assert [(r.VendorID, r.fare_amount) for r in got] == [(None, 4.0)]
