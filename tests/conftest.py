@@ -54,3 +54,17 @@ def odd() -> str:
 def scratch() -> str:
     """A fresh folder for files a test writes."""
     return tempfile.mkdtemp(prefix="tripsmith-test-")
+
+
+@pytest.fixture()
+def restore_session_settings(spark):
+    """Put back the session settings the command line changes."""
+    keys = (
+        "spark.sql.shuffle.partitions",
+        "spark.sql.streaming.stateStore.providerClass",
+        "spark.sql.adaptive.skewJoin.enabled",
+    )
+    saved = {k: spark.conf.get(k) for k in keys}
+    yield
+    for k, v in saved.items():
+        spark.conf.set(k, v)

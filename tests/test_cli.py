@@ -12,16 +12,8 @@ from tripsmith.cli import main
 
 
 @pytest.fixture(autouse=True)
-def restore_session(spark):
-    keys = (
-        "spark.sql.shuffle.partitions",
-        "spark.sql.streaming.stateStore.providerClass",
-        "spark.sql.adaptive.skewJoin.enabled",
-    )
-    saved = {k: spark.conf.get(k) for k in keys}
+def _session_settings(restore_session_settings):
     yield
-    for k, v in saved.items():
-        spark.conf.set(k, v)
 
 
 @pytest.fixture(scope="module")

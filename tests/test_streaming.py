@@ -168,7 +168,7 @@ def test_watermarked_dedup_forgets_identities_after_the_limit(spark, work):
     assert per_zone == {10: 2, 77: 1}
 
 
-def test_command_line_runs_hourly_stream(spark, sf0001, work):
+def test_command_line_runs_hourly_stream(spark, sf0001, work, restore_session_settings):
     from tripsmith.cli import main
 
     land, out, ckpt = work["landing"], work["out"], work["ckpt"]
