@@ -47,3 +47,15 @@ def test_missing_arguments_are_reported(monkeypatch):
         monkeypatch.delenv(name, raising=False)
     with pytest.raises(SystemExit):
         main(["keyed"])
+
+
+def test_month_selection(spark, landed, sf0001, scratch, capsys):
+    out = os.path.join(scratch, "keyed-months")
+    zones = os.path.join(sf0001, "zone_lookup.parquet")
+    args = ["keyed", "--data-dir", landed, "--zone-lookup", zones, "--output", out, "--year", "2023", "--months", "2", "9"]
+    assert main(args) == 0
+    record = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    from tripsmith.sources import read_trip_files
+
+    feb = read_trip_files(spark, [os.path.join(landed, "yellow_tripdata_2023-02.parquet")]).count()
+    assert record["row_counts"]["raw"] == feb

@@ -2,6 +2,7 @@
 
     python -m tripsmith keyed   --data-dir DIR --zone-lookup FILE --output DIR
     python -m tripsmith rowwise --data-dir DIR --zone-lookup FILE --output DIR
+    python -m tripsmith keyed ... --year 2023 --months 1 2 3   (only those monthly files)
     python -m tripsmith ingest  --data-dir DIR --output DIR --checkpoint DIR
     python -m tripsmith quarantine --data-dir DIR --output DIR --passed DIR
     python -m tripsmith keyed-stream --current-dir DIR --legacy-dir DIR --zone-lookup FILE --output DIR
@@ -31,7 +32,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tripsmith.plans.jobs import run_keyed, run_rowwise
-from tripsmith.sources.landing import list_parquet_sizes
+from tripsmith.sources.landing import list_parquet_sizes, select_month_files
 
 # The dedup shuffles the 11 canonical columns of every valid row: about twice the
 # compressed input once decoded.  Each shuffle partition aims at 256 MB, and the
@@ -55,6 +56,10 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--current-dir", default=os.environ.get("CURRENT_DIR"), help="landing folder, current layout")
     p.add_argument("--legacy-dir", default=os.environ.get("LEGACY_DIR"), help="landing folder, older layout")
     p.add_argument("--keep-running", action="store_true", help="poll for new files instead of stopping")
+    p.add_argument("--year", type=int, default=None, help="batch runs: take only this year's monthly files")
+    p.add_argument(
+        "--months", type=int, nargs="+", default=None, help="batch runs: take only these months (1-12)"
+    )
     p.add_argument("--master", default=None, help="Spark master, if not given by spark-submit")
     return p
 
@@ -135,6 +140,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.profile not in ("keyed", "rowwise"):
         return _stream(spark, args)
     sizes = list_parquet_sizes(spark, args.data_dir)
+    if args.year is not None or args.months is not None:
+        chosen = select_month_files(sizes, args.year or 2023, args.months or range(1, 13))
+        if not chosen:
+            _parser().error("no monthly file matches the chosen year and months")
+        sizes = {p: sizes[p] for p in chosen}
     spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions(sum(sizes.values()))))
     paths = list(sizes)
     run = run_keyed if args.profile == "keyed" else run_rowwise
