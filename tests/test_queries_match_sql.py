@@ -8,9 +8,19 @@ import pytest
 
 from tests.compare import assert_same
 from tests.conftest import data_root
-from tripsmith.plans import approx, audit, jobs, quality, reports, steps, user_functions
+from tripsmith.plans import (
+    approx,
+    audit,
+    duplicates,
+    jobs,
+    lookup_checks,
+    quality,
+    reports,
+    steps,
+    user_functions,
+)
 
-MODULES = (jobs, steps, reports, quality, approx, audit, user_functions)
+MODULES = (jobs, steps, reports, quality, duplicates, lookup_checks, approx, audit, user_functions)
 
 
 def _pairs():

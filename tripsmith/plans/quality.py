@@ -1,8 +1,10 @@
 """Data-quality reports: what the cleanse step rejects and why, and where the data is dirty.
 
-All reports aggregate before anything is joined or ranked, so the work that
-crosses a shuffle is one partial row per group and task; the only joins are
-between such aggregates and the small zone lookup or file listing.
+All reports aggregate before anything is joined, ranked or formatted, so the work
+that crosses a shuffle is one partial row per group and task; the only join is
+between per-file counts and the small file listing.  Duplicate analysis lives in
+:mod:`tripsmith.plans.duplicates`, checks of the zone lookup in
+:mod:`tripsmith.plans.lookup_checks`.
 """
 
 from __future__ import annotations
@@ -12,21 +14,13 @@ from pyspark.sql import functions as F
 
 from tripsmith.functions import avg_speed_mph, duration_whole, month_key, month_key_text, parse_time_text
 from tripsmith.functions.timetext import strip_space
-from tripsmith.operators import dedup_rows_within, drop_incomplete, is_complete, is_positive, keep_positive
+from tripsmith.operators import is_complete, is_positive
 from tripsmith.operators.cleanse import reject_reason
 from tripsmith.plans import sql_common as sql
 from tripsmith.plans.jobs import cleanse
-from tripsmith.schema import (
-    CANONICAL,
-    CANONICAL_COLUMNS,
-    DROPOFF,
-    PICKUP,
-    SOURCE_FILE,
-    TRIP_KEY,
-)
-from tripsmith.sources.lookup import parse_id
+from tripsmith.schema import CANONICAL, DROPOFF, PICKUP, SOURCE_FILE, TRIP_KEY
 from tripsmith.sources.trips import to_type
-from tripsmith.warehouse import CURRENT_TRIPS, LEGACY_TRIPS, TRIP_FILES, ZONE_LOOKUP, TripWarehouse
+from tripsmith.warehouse import CURRENT_TRIPS, LEGACY_TRIPS, TRIP_FILES, TripWarehouse
 
 FILE_MONTH_PATTERN = r"(\d{4}-\d{2})"
 
@@ -81,20 +75,6 @@ def quality_by_file(conformed: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_groups(valid: DataFrame) -> DataFrame:
-    """Trip identities with more than one valid row: rows, distinct rows and files."""
-    rest = [c for c in CANONICAL_COLUMNS if c not in TRIP_KEY]
-    return (
-        valid.groupBy(*TRIP_KEY)
-        .agg(
-            _n().alias("n_rows"),
-            F.count_distinct(F.struct(*rest)).alias("n_distinct_rows"),
-            F.count_distinct(SOURCE_FILE).alias("n_files"),
-        )
-        .where(F.col("n_rows") > 1)
-    )
-
-
 def late_rows(conformed: DataFrame) -> DataFrame:
     """Rows whose pickup month differs from their file's month, per file and pickup month."""
     per_month = (
@@ -111,108 +91,6 @@ def late_rows(conformed: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_zones(conformed: DataFrame, zones: DataFrame) -> DataFrame:
-    """Zone ids used by trips, per role, that no lookup row has.
-
-    Trips are counted per (role, id) first; only those few rows meet the lookup.
-    """
-    used = conformed.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("pickup").alias("role"), F.col("PULocationID").alias("location_id")),
-                F.struct(F.lit("dropoff").alias("role"), F.col("DOLocationID").alias("location_id")),
-            )
-        ).alias("u")
-    ).select("u.role", "u.location_id")
-    counts = used.where(F.col("location_id").isNotNull()).groupBy("role", "location_id").agg(
-        _n().alias("n_rows")
-    )
-    known = zones.where(F.col("LocationID").isNotNull()).select(F.col("LocationID").alias("location_id"))
-    return counts.join(known.distinct(), "location_id", "left_anti").select("role", "location_id", "n_rows")
-
-
-def lookup_conflicts(raw_lookup: DataFrame) -> DataFrame:
-    """Lookup rows whose id is unreadable or shared with another row."""
-    parsed = raw_lookup.select(
-        F.col("LocationID").cast("string").alias("raw_id"),
-        parse_id("LocationID").alias("location_id"),
-        F.col("Borough").cast("string").alias("Borough"),
-        F.col("Zone").cast("string").alias("Zone"),
-    )
-    per_id = parsed.where(F.col("location_id").isNotNull()).groupBy("location_id").agg(
-        _n().alias("_rows")
-    )
-    repeated = (
-        parsed.join(per_id.where(F.col("_rows") > 1), "location_id", "left_semi")
-        .withColumn("issue", F.lit("repeated"))
-    )
-    unreadable = parsed.where(F.col("location_id").isNull()).withColumn("issue", F.lit("unreadable"))
-    return unreadable.unionByName(repeated).select("raw_id", "location_id", "Borough", "Zone", "issue")
-
-
-def join_fanout(cleansed: DataFrame, zones: DataFrame) -> DataFrame:
-    """Lookup ids listed more than once, and the extra rows they add to the keyed result."""
-    listed = zones.where(F.col("LocationID").isNotNull()).groupBy(F.col("LocationID").alias("location_id")).agg(
-        _n().alias("lookup_rows")
-    )
-    repeated = listed.where(F.col("lookup_rows") > 1)
-    pickups = cleansed.groupBy(F.col("PULocationID").alias("location_id")).agg(_n().alias("pickup_trips"))
-    dropoffs = cleansed.groupBy(F.col("DOLocationID").alias("location_id")).agg(_n().alias("dropoff_trips"))
-    out = repeated.join(pickups, "location_id", "left").join(dropoffs, "location_id", "left")
-    pu = F.coalesce(F.col("pickup_trips"), F.lit(0)).cast("long")
-    do = F.coalesce(F.col("dropoff_trips"), F.lit(0)).cast("long")
-    return out.select(
-        "location_id",
-        "lookup_rows",
-        pu.alias("pickup_trips"),
-        do.alias("dropoff_trips"),
-        ((pu + do) * (F.col("lookup_rows") - 1)).alias("extra_rows"),
-    )
-
-
-def dedup_gap_causes(valid: DataFrame) -> DataFrame:
-    """The row gap between per-file row dedup and identity dedup, split by cause.
-
-    Summed over identities, ``r - d`` is (rows after per-file dedup) minus (distinct
-    rows) and ``d - 1`` is (distinct rows) minus (identities), so three global
-    counts give both causes without ever grouping a whole identity.
-    """
-    per_file = dedup_rows_within(valid.select(*CANONICAL_COLUMNS, SOURCE_FILE), SOURCE_FILE, drop_scope=False)
-    distinct_rows = per_file.drop(SOURCE_FILE).distinct()
-    identities = distinct_rows.select(*TRIP_KEY).distinct()
-    counts = (
-        per_file.agg(_n().alias("n")).withColumn("k", F.lit("per_file"))
-        .unionByName(distinct_rows.agg(_n().alias("n")).withColumn("k", F.lit("distinct")))
-        .unionByName(identities.agg(_n().alias("n")).withColumn("k", F.lit("identities")))
-    )
-    wide = counts.agg(
-        *[F.sum(F.when(F.col("k") == k, F.col("n"))).alias(k) for k in ("per_file", "distinct", "identities")]
-    )
-    return wide.select(
-        F.explode(
-            F.array(
-                F.struct(
-                    F.lit("copy_in_other_file").alias("cause"),
-                    (F.col("per_file") - F.col("distinct")).alias("n_rows"),
-                ),
-                F.struct(
-                    F.lit("differing_values").alias("cause"),
-                    (F.col("distinct") - F.col("identities")).alias("n_rows"),
-                ),
-            )
-        ).alias("c")
-    ).select("c.cause", F.col("c.n_rows").cast("long").alias("n_rows"))
-
-
-def survivor_risk(complete: DataFrame) -> DataFrame:
-    """Identities with both a positive and a non-positive complete row."""
-    return (
-        complete.groupBy(*TRIP_KEY)
-        .agg(_n().alias("n_rows"), _count_if(is_positive()).alias("n_valid"))
-        .where((F.col("n_valid") > 0) & (F.col("n_valid") < F.col("n_rows")))
-    )
-
-
 def file_reconcile(listing: DataFrame, conformed: DataFrame, year: int = 2023) -> DataFrame:
     """Per month of ``year``: its file in the listing, when it landed, and rows read from it.
 
@@ -360,43 +238,11 @@ def trips_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return quality_by_file(TripWarehouse(spark, folder).conformed())
 
 
-def trips_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Trip identities repeated among valid rows, and how their copies differ."""
-    return duplicate_groups(keep_positive(TripWarehouse(spark, folder).conformed()))
-
-
 def trips_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows filed in a month other than their pickup month."""
     return late_rows(TripWarehouse(spark, folder).conformed())
 
 
-def trips_unmatched_zones(spark: SparkSession, folder: str) -> DataFrame:
-    """Zone ids used by trips that the lookup lacks."""
-    wh = TripWarehouse(spark, folder)
-    return unmatched_zones(wh.conformed(), wh.zones())
-
-
-def zone_lookup_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Lookup rows with unreadable or repeated ids."""
-    return lookup_conflicts(TripWarehouse(spark, folder).table(ZONE_LOOKUP))
-
-
-def trips_join_fanout(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleansed trips multiplied by repeated lookup ids."""
-    wh = TripWarehouse(spark, folder)
-    return join_fanout(cleanse(wh.conformed()), wh.zones())
-
-
-def trips_dedup_gap_causes(spark: SparkSession, folder: str) -> DataFrame:
-    """The gap between the two dedups split into its two causes."""
-    return dedup_gap_causes(keep_positive(TripWarehouse(spark, folder).conformed()))
-
-
-def trips_survivor_risk(spark: SparkSession, folder: str) -> DataFrame:
-    """Identities a dedup before the positive filter could lose."""
-    return survivor_risk(drop_incomplete(TripWarehouse(spark, folder).conformed()))
-
-
 def trip_files_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Per month of 2023: landed file, landing time and rows read from it."""
     wh = TripWarehouse(spark, folder)
@@ -476,65 +322,12 @@ TRIPS_QUALITY_BY_FILE_SQL = sql.with_ctes(
        count(*) FILTER (WHERE tpep_pickup_datetime IS NOT NULL AND {_PICKUP_MONTH} <> {_FILE_MONTH}) AS late_rows
 FROM conformed GROUP BY source_file""",
 )
-TRIPS_DUPLICATE_GROUPS_SQL = sql.with_ctes(
-    [sql.CONFORMED_CTE, sql.COMPLETE_CTE, sql.VALID_CTE],
-    """SELECT VendorID, tpep_pickup_datetime, PULocationID, DOLocationID, count(*) AS n_rows,
-       count(DISTINCT (tpep_dropoff_datetime, passenger_count, trip_distance, payment_type,
-                       fare_amount, total_amount, tip_amount)) AS n_distinct_rows,
-       count(DISTINCT source_file) AS n_files
-FROM valid GROUP BY ALL HAVING count(*) > 1""",
-)
 TRIPS_LATE_ROWS_SQL = sql.with_ctes(
     [sql.CONFORMED_CTE],
     f"""SELECT source_file, {_FILE_MONTH} AS file_month, {_PICKUP_MONTH} AS pickup_month, count(*) AS n_rows
 FROM conformed WHERE tpep_pickup_datetime IS NOT NULL AND {_PICKUP_MONTH} <> {_FILE_MONTH}
 GROUP BY ALL""",
 )
-TRIPS_UNMATCHED_ZONES_SQL = sql.with_ctes(
-    [sql.CONFORMED_CTE, sql.ZONES_CTE],
-    """SELECT role, location_id, count(*) AS n_rows FROM (
-    SELECT 'pickup' AS role, PULocationID AS location_id FROM conformed
-    UNION ALL SELECT 'dropoff', DOLocationID FROM conformed
-) u WHERE location_id IS NOT NULL
-  AND location_id NOT IN (SELECT LocationID FROM zones WHERE LocationID IS NOT NULL)
-GROUP BY ALL""",
-)
-ZONE_LOOKUP_CONFLICTS_SQL = sql.with_ctes(
-    [sql.ZONES_CTE],
-    """SELECT raw_id, LocationID AS location_id, Borough, Zone,
-       CASE WHEN LocationID IS NULL THEN 'unreadable' ELSE 'repeated' END AS issue
-FROM zones
-WHERE LocationID IS NULL
-   OR LocationID IN (SELECT LocationID FROM zones WHERE LocationID IS NOT NULL GROUP BY 1 HAVING count(*) > 1)""",
-)
-TRIPS_JOIN_FANOUT_SQL = sql.with_ctes(
-    list(sql.CLEANSED_CHAIN) + [sql.ZONES_CTE],
-    """SELECT r.location_id, r.lookup_rows, coalesce(p.n, 0) AS pickup_trips, coalesce(d.n, 0) AS dropoff_trips,
-       (coalesce(p.n, 0) + coalesce(d.n, 0)) * (r.lookup_rows - 1) AS extra_rows
-FROM (SELECT LocationID AS location_id, count(*) AS lookup_rows FROM zones
-      WHERE LocationID IS NOT NULL GROUP BY 1 HAVING count(*) > 1) r
-LEFT JOIN (SELECT PULocationID AS id, count(*) AS n FROM cleansed GROUP BY 1) p ON p.id = r.location_id
-LEFT JOIN (SELECT DOLocationID AS id, count(*) AS n FROM cleansed GROUP BY 1) d ON d.id = r.location_id""",
-)
-TRIPS_DEDUP_GAP_CAUSES_SQL = sql.with_ctes(
-    [sql.CONFORMED_CTE, sql.COMPLETE_CTE, sql.VALID_CTE],
-    """SELECT cause, CAST(sum(n) AS BIGINT) AS n_rows FROM (
-    SELECT VendorID, tpep_pickup_datetime, PULocationID, DOLocationID,
-           count(*) - count(DISTINCT (tpep_dropoff_datetime, passenger_count, trip_distance, payment_type,
-                                      fare_amount, total_amount, tip_amount)) AS r_minus_d,
-           count(DISTINCT (tpep_dropoff_datetime, passenger_count, trip_distance, payment_type,
-                           fare_amount, total_amount, tip_amount)) - 1 AS d_minus_1
-    FROM (SELECT DISTINCT * FROM valid) GROUP BY ALL
-) UNPIVOT (n FOR cause IN (r_minus_d AS 'copy_in_other_file', d_minus_1 AS 'differing_values'))
-GROUP BY cause""",
-)
-TRIPS_SURVIVOR_RISK_SQL = sql.with_ctes(
-    [sql.CONFORMED_CTE, sql.COMPLETE_CTE],
-    f"""SELECT VendorID, tpep_pickup_datetime, PULocationID, DOLocationID, count(*) AS n_rows,
-       count(*) FILTER (WHERE {sql.POSITIVE_SQL}) AS n_valid
-FROM complete GROUP BY ALL
-HAVING count(*) FILTER (WHERE {sql.POSITIVE_SQL}) > 0 AND count(*) FILTER (WHERE {sql.POSITIVE_SQL}) < count(*)""",
-)
 TRIP_FILES_RECONCILE_SQL = sql.with_ctes(
     [sql.CONFORMED_CTE],
     """SELECT period, file_name, landed_at, n_rows,
