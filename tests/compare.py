@@ -12,13 +12,24 @@ import pandas as pd
 TABLES = ("taxi_trips", "trips_legacy", "zone_lookup", "trip_files")
 
 
-def duck_frame(folder: str, sql: str) -> pd.DataFrame:
+def _connect(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con
+
+
+def duck_frame(folder: str, sql: str) -> pd.DataFrame:
+    return _connect(folder).execute(sql).df()
+
+
+def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows of a DuckDB statement, NULL and NaN kept apart."""
+    cur = _connect(folder).execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
 
 
 def _norm(v):
@@ -43,14 +54,13 @@ def _norm(v):
         pass
     if hasattr(v, "item"):
         return _norm(v.item())
+    if hasattr(v, "as_tuple"):
+        return _norm(float(v))
     return (6, str(v))
 
 
-def rows(pdf: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in pdf.itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return sorted(out)
+def rows(records) -> list[tuple]:
+    return sorted(tuple(_norm(v) for v in rec) for rec in records)
 
 
 def spark_frame(df) -> pd.DataFrame:
@@ -58,11 +68,13 @@ def spark_frame(df) -> pd.DataFrame:
 
 
 def assert_same(df, folder: str, sql: str, nan_as_null: bool = False) -> None:
-    """The Spark DataFrame and the DuckDB statement return the same rows (any order)."""
-    left = spark_frame(df)
-    right = duck_frame(folder, sql)
-    assert list(left.columns) == list(right.columns), (list(left.columns), list(right.columns))
-    a, b = rows(left), rows(right)
+    """The Spark DataFrame and the DuckDB statement return the same rows (any order).
+
+    NULL and NaN are told apart unless ``nan_as_null`` is set.
+    """
+    names, duck = duck_rows(folder, sql)
+    assert list(df.columns) == names, (list(df.columns), names)
+    a, b = rows(tuple(r) for r in df.collect()), rows(duck)
     if nan_as_null:
         a = sorted(tuple((0, "") if x == (1, "") else x for x in r) for r in a)
         b = sorted(tuple((0, "") if x == (1, "") else x for x in r) for r in b)

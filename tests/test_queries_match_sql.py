@@ -46,7 +46,7 @@ def test_every_step_has_sql():
 @pytest.mark.parametrize("query,sql", PAIRS)
 def test_query_matches_sql(spark, folder_name, query, sql):
     folder = os.path.join(data_root(), folder_name)
-    assert_same(query(spark, folder), folder, sql, nan_as_null=True)
+    assert_same(query(spark, folder), folder, sql)
 
 
 @pytest.mark.parametrize(
@@ -59,4 +59,4 @@ def test_query_matches_sql(spark, folder_name, query, sql):
     ids=["keyed", "rowwise", "stage_counts"],
 )
 def test_flagship_matches_sql_at_sf001(spark, sf001, query, sql):
-    assert_same(query(spark, sf001), sf001, sql, nan_as_null=True)
+    assert_same(query(spark, sf001), sf001, sql)
