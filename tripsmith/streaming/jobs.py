@@ -46,6 +46,8 @@ KEYED_DDL = (
     "duration_seconds bigint, pickup_hour int, avg_speed_mph double"
 )
 
+HOURLY_DDL = "window_start timestamp_ntz, n_rows bigint"
+
 # Default lateness limit of the watermarked dedup, in landing time.
 DEDUP_LATENESS = "45 days"
 
@@ -169,6 +171,8 @@ def start_hourly_counts(
         .select(F.col("window.start").alias("window_start"), "n_rows")
     )
 
+    ensure_month_table(spark, output_dir, HOURLY_DDL)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         upsert_months(spark, batch, output_dir, keys=("window_start",), time_column="window_start")
 
@@ -178,7 +182,7 @@ def start_hourly_counts(
 
 def read_hourly_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current hourly counts."""
-    return read_month_table(spark, output_dir, "window_start timestamp_ntz, n_rows bigint")
+    return read_month_table(spark, output_dir, HOURLY_DDL)
 
 
 # --- Watermarked dedup -----------------------------------------------------------------
@@ -263,6 +267,12 @@ def upsert_months(
     )
 
 
+def ensure_month_table(spark: SparkSession, table_dir: str, schema: str) -> None:
+    """Create an empty month-partitioned table when none exists; an existing one is left as it is."""
+    empty = spark.createDataFrame([], f"{schema}, {MONTH_PARTITION} int")
+    empty.write.mode("append").partitionBy(MONTH_PARTITION).parquet(table_dir)
+
+
 def read_month_table(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """The rows of a table kept by :func:`upsert_months`, without its partition column."""
     names = [f.split()[0] for f in schema.split(", ")]
@@ -307,6 +317,9 @@ def start_clean_keyed(
         .agg(F.max(F.struct(*SURVIVOR_ORDER, *rest)).alias("_survivor"))
     )
 
+    if in_place:
+        ensure_month_table(spark, output_dir, KEYED_DDL)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select(*TRIP_KEY, "_survivor.*").select(*CANONICAL_COLUMNS)
         enriched = keyed_from_clean(changed, zones, broadcast)
