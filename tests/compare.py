@@ -63,10 +63,6 @@ def rows(records) -> list[tuple]:
     return sorted(tuple(_norm(v) for v in rec) for rec in records)
 
 
-def spark_frame(df) -> pd.DataFrame:
-    return pd.DataFrame([r.asDict() for r in df.collect()], columns=df.columns)
-
-
 def assert_same(df, folder: str, sql: str, nan_as_null: bool = False) -> None:
     """The Spark DataFrame and the DuckDB statement return the same rows (any order).
 
