@@ -18,7 +18,7 @@ SPACE = r"[\x20\x09-\x0D]+"
 FEWEST_WORDS = 50
 MOST_REPEATED_WORDS = 0.5
 MOST_SYMBOLS_PER_WORD = 0.1
-MOST_DUPLICATE_LINES = 0.3
+MOST_DUPLICATE_LINES = 0.4
 MOST_CAPITALS = 0.3
 
 

@@ -179,3 +179,18 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def keep_one(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, that with the smallest id.
+
+    Columns are unchanged. Of rows that repeat the id, one stays. Rows without an id
+    all stay, since nothing tells which of them to keep.
+    """
+    found = near_duplicates(docs, max_bits)
+    gone = found.where("doc_id <> component_id").select("doc_id").distinct()
+    kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    if found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
+    named = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
+    return named.union(kept.where("doc_id is null"))

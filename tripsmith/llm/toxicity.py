@@ -229,6 +229,11 @@ def score_documents(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOC
     return docs.withColumn("score", train(docs, labels, most).column("text"))
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCS) -> DataFrame:
+    """The rows of ``docs`` that a model trained on ``labels`` doesn't call toxic, columns unchanged."""
+    return docs.where(train(docs, labels, most).column("text") < TOXIC_SCORE)
+
+
 def is_held_out() -> Column:
     """Documents that training never sees: a fifth of them, by the CRC-32 of the id's text."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
