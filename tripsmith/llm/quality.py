@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripsmith.llm.storage import materialize
 
 #: Rows on which the rules' costs and rejections are estimated.
-SAMPLE_ROWS = 2_000
+SAMPLE_ROWS = 500
 SPACE = r"[\x20\x09-\x0D]+"
 
 FEWEST_WORDS = 50
@@ -27,6 +27,11 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use).getItem(0)
 
 
+def rest(values: Column) -> Column:
+    """An array without its first value, to pair each value with the next."""
+    return F.slice(values, 2, F.greatest(F.size(values), F.lit(1)))
+
+
 def words(text: Column) -> Column:
     """Runs of characters other than ASCII white space."""
     return F.filter(F.split(text, SPACE), lambda w: w != "")
@@ -54,26 +59,26 @@ def repeated_words(found: Column) -> Column:
     """
 
     def windows(w: Column) -> Column:
-        return F.transform(
-            F.sequence(F.lit(0), F.size(w) - 3),
-            lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)),
-        )
+        pairs = F.zip_with(w, rest(w), lambda a, b: F.xxhash64(a, b))
+        hashes = F.zip_with(pairs, F.slice(w, 3, F.size(w)), lambda a, b: F.xxhash64(a, b))
+        return F.slice(hashes, 1, F.size(w) - 2)
 
     def starts(placed: Column, bits: Column) -> Column:
         """Where the windows found twice start, given the sorted hashes with positions."""
-
-        def same(x: Column, i: Column) -> Column:
-            return F.coalesce(
-                F.call_function("shiftright", x.bitwiseXOR(F.get(placed, i)), bits) == 0, F.lit(False)
-            )
-
         mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
-        twice = F.filter(placed, lambda x, i: same(x, i - 1) | same(x, i + 1))
-        return F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(mask)))
+        twice = F.zip_with(
+            placed,
+            rest(placed),
+            lambda a, b: F.when(
+                F.call_function("shiftright", a.bitwiseXOR(b), bits) == 0,
+                F.array(a.bitwiseAND(mask), b.bitwiseAND(mask)),
+            ),
+        )
+        return F.sort_array(F.array_distinct(F.flatten(F.filter(twice, lambda x: x.isNotNull()))))
 
     def covered(at: Column) -> Column:
         window = F.lit(3).cast("long")
-        each = F.transform(at, lambda x, i: F.least(window, F.coalesce(F.get(at, i + 1) - x, window)))
+        each = F.zip_with(at, rest(at), lambda a, b: F.least(window, F.coalesce(b - a, window)))
         return F.aggregate(each, F.lit(0).cast("long"), lambda a, b: a + b)
 
     def repeats(hashes: Column, bits: Column) -> Column:
@@ -102,36 +107,32 @@ def capitals(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class Rule:
-    """A reason to reject a text. ``rejects`` gets the text, and known statistics by name."""
-
-    name: str
-    rejects: Callable[[Column, dict[str, Column]], Column]
-
-
-def _of(known: dict[str, Column], name: str, value: Callable[[], Column]) -> Column:
-    return known[name] if name in known else value()
+    """A reason to reject a text.
 
+    ``rejects`` gets the text, its words, and a function that gives a statistic by name:
+    the column where it is already known, or else the expression passed along.
+    """
 
-def word_count(text: Column, known: dict[str, Column]) -> Column:
-    return _of(known, "n_words", lambda: F.size(words(text)))
+    name: str
+    rejects: Callable[[Column, Column, Callable[[str, Callable[[], Column]], Column]], Column]
 
 
 RULES = (
-    Rule("short", lambda t, k: word_count(t, k) < FEWEST_WORDS),
+    Rule("short", lambda t, w, known: F.size(w) < FEWEST_WORDS),
     Rule(
         "repeated words",
-        lambda t, k: _of(k, "n_repeat_words", lambda: repeated_words(words(t)))
-        > MOST_REPEATED_WORDS * word_count(t, k),
+        lambda t, w, known: known("n_repeat_words", lambda: repeated_words(w)) > MOST_REPEATED_WORDS * F.size(w),
     ),
     Rule(
         "symbols",
-        lambda t, k: _of(k, "n_symbols", lambda: symbols(t)) > MOST_SYMBOLS_PER_WORD * word_count(t, k),
+        lambda t, w, known: known("n_symbols", lambda: symbols(t)) > MOST_SYMBOLS_PER_WORD * F.size(w),
     ),
     Rule(
         "duplicate lines",
-        lambda t, k: _of(k, "n_dup_lines", lambda: duplicate_lines(t)) > MOST_DUPLICATE_LINES * F.size(lines(t)),
+        lambda t, w, known: known("n_dup_lines", lambda: duplicate_lines(t))
+        > MOST_DUPLICATE_LINES * F.size(lines(t)),
     ),
-    Rule("capitals", lambda t, k: capitals(t) > MOST_CAPITALS * F.length(t)),
+    Rule("capitals", lambda t, w, known: capitals(t) > MOST_CAPITALS * F.length(t)),
 )
 
 
@@ -143,26 +144,35 @@ def ordered_rules(
     Only the order depends on the sample, never which documents are kept.
     """
     value = F.coalesce(F.col(text), F.lit(""))
-    sample = materialize(docs.select(value.alias("value")).limit(rows))
+    sample = materialize(docs.select(value.alias("t"), words(value).alias("w")).limit(rows))
     gain = {}
     for rule in rules:
         began = time.perf_counter()
-        rejected = sample.agg(F.count_if(rule.rejects(F.col("value"), {}))).first()[0]
+        rejected = sample.agg(F.count_if(~passes([rule], F.col("t"), F.col("w")))).first()[0]
         gain[rule.name] = (rejected + 1) / (time.perf_counter() - began)
     return sorted(rules, key=lambda r: -gain[r.name])
 
 
-def passes(rules: list[Rule], text: Column, known: dict[str, Column] | None = None) -> Column:
-    """Whether no rule rejects the text. Later rules are computed only if earlier ones pass."""
+def passes(rules: list[Rule], text: Column, found: Column, columns: tuple[str, ...] = ()) -> Column:
+    """Whether no rule rejects a text with the words ``found``.
+
+    Later rules are computed only if earlier ones pass. ``columns`` names the statistics
+    that are already there as columns.
+    """
+
+    def known(name: str, value: Callable[[], Column]) -> Column:
+        return F.col(name) if name in columns else value()
+
     verdict = F.lit(True)
     for rule in reversed(rules):
-        verdict = F.when(rule.rejects(text, known or {}), F.lit(False)).otherwise(verdict)
+        verdict = F.when(rule.rejects(text, found, known), F.lit(False)).otherwise(verdict)
     return verdict
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that no rule rejects, columns unchanged. Null texts count as empty."""
-    return docs.where(passes(ordered_rules(docs, rules, text), F.coalesce(F.col(text), F.lit(""))))
+    value, order = F.coalesce(F.col(text), F.lit("")), ordered_rules(docs, rules, text)
+    return docs.where(bound(words(value), lambda w: passes(order, value, w)))
 
 
 def quality_statistics(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -170,17 +180,16 @@ def quality_statistics(docs: DataFrame, id: str = "doc_id", text: str = "text")
     value = F.coalesce(F.col(text), F.lit(""))
     split = docs.select(F.col(id).alias("doc_id"), value.alias("t"), words(value).alias("w"))
     counts = split.select(
-        "doc_id",
-        "t",
+        "*",
         F.size("w").cast("long").alias("n_words"),
         F.length(F.array_join("w", "")).cast("long").alias("word_chars"),
         symbols(F.col("t")).cast("long").alias("n_symbols"),
         duplicate_lines(F.col("t")).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("w")).alias("n_repeat_words"),
     )
-    known = {c: F.col(c) for c in ("n_words", "n_symbols", "n_dup_lines", "n_repeat_words")}
-    kept = passes(ordered_rules(docs, text=text), F.col("t"), known)
-    return counts.withColumn("kept", kept).drop("t")
+    known = ("n_symbols", "n_dup_lines", "n_repeat_words")
+    kept = passes(ordered_rules(docs, text=text), F.col("t"), F.col("w"), known)
+    return counts.withColumn("kept", kept).drop("t", "w")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
