@@ -19,7 +19,6 @@ from tripsmith.sources import (
     read_zone_lookup,
     select_month_files,
 )
-from tripsmith.sources import landing as landing_module
 from tripsmith.sources.trips import conform
 
 
@@ -54,12 +53,18 @@ def test_layouts_group_files(spark, landed):
     assert sizes == [1, 2]
 
 
-def test_parallel_footer_reading_groups_the_same(spark, landed, monkeypatch):
-    paths = list_parquet_files(spark, landed)
-    serial = {frozenset(g.paths) for g in group_by_layout(spark, paths)}
-    monkeypatch.setattr(landing_module, "PARALLEL_FOOTER_THRESHOLD", 0)
-    parallel = {frozenset(g.paths) for g in group_by_layout(spark, paths)}
-    assert serial == parallel
+def test_any_number_of_files_and_any_path(spark, scratch):
+    many = os.path.join(scratch, "many files")
+    for i in range(40):
+        kind = "int" if i % 2 else "long"
+        spark.range(i, i + 1, 1, 1).selectExpr(f"cast(id as {kind}) as n").write.mode("append").parquet(many)
+    with open(os.path.join(many, "readme.txt"), "w") as f:
+        f.write("not a table")
+    assert sorted(len(g.paths) for g in group_by_layout(spark, [many])) == [20, 20]
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("fs.viewfs.mounttable.trips.link./in", f"file://{scratch}")
+    for path in (many, f"file:{many}", os.path.relpath(many), "viewfs://trips/in/many files"):
+        assert sorted(r.n for r in scan_parquet_folder(spark, path).collect()) == list(range(40))
 
 
 def test_mixed_layouts_conform_to_all_rows(spark, landed, sf0001):
@@ -97,8 +102,10 @@ def test_missing_canonical_column_is_an_error(spark):
 
 
 def test_scan_reads_files_as_stored(spark, landed):
-    df = scan_parquet_folder(spark, os.path.join(landed))
+    df = scan_parquet_folder(spark, landed)
     assert "store_and_fwd_flag" in df.columns
+    files = [spark.read.parquet(path).count() for path in list_parquet_files(spark, landed)]
+    assert len(df.collect()) == sum(files)
 
 
 def test_month_selection_warns_and_reads_only_chosen(spark, landed):
@@ -136,7 +143,7 @@ def test_listing_sizes_and_shuffle_partitions(spark, landed):
     assert all(v > 0 for v in sizes.values()) and len(sizes) == 3
     assert shuffle_partitions(10) == 200
     assert shuffle_partitions(10 * 1024**4) == 10 * 1024**4 * 2 // (256 * 1024**2)
-    assert shuffle_partitions(100 * 1024**4) == 1 << 18
+    assert shuffle_partitions(100 * 1024**4) == 100 * 1024**4 * 2 // (256 * 1024**2)
 
 
 def test_lookup_null_tokens(spark, scratch):

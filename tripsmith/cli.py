@@ -35,12 +35,9 @@ from tripsmith.plans.jobs import run_keyed, run_rowwise
 from tripsmith.sources.landing import list_parquet_sizes, select_month_files
 
 # The dedup shuffles the 11 canonical columns of every valid row: about twice the
-# compressed input once decoded.  Each shuffle partition aims at 256 MB, and the
-# count is capped so a 100 TB run keeps its shuffle bookkeeping bounded (beyond
-# the cap, partitions grow and spill instead).
+# compressed input once decoded.  Each shuffle partition aims at 256 MB.
 DECODED_GROWTH = 2
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-MAX_SHUFFLE_PARTITIONS = 1 << 18
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -87,7 +84,7 @@ def shuffle_partitions(input_bytes: int, minimum: int = 200) -> int:
     start that keeps every partition of a 100 TB input near the target size.
     """
     wanted = -(-input_bytes * DECODED_GROWTH // TARGET_PARTITION_BYTES)
-    return min(MAX_SHUFFLE_PARTITIONS, max(minimum, wanted))
+    return max(minimum, wanted)
 
 
 def _required(args) -> list[str]:

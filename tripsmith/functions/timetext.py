@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 # Accepted shape: date, 'T' or space, time, optional fraction, optional offset.
 TIME_TEXT_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-](?:0\d|1[0-8]):[0-5]\d)?$"
+    r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-](?:0\d|1[0-8]):[0-5]\d)?\z"
 )
 
 

@@ -29,20 +29,6 @@ def zone_names(zones: DataFrame) -> DataFrame:
     )
 
 
-def zone_role(zones: DataFrame, prefix: str) -> DataFrame:
-    """The parsed lookup as ``{prefix}LocationID, {prefix}Zone, {prefix}Borough``; NULL ids dropped."""
-    return zones.where(F.col("LocationID").isNotNull()).select(
-        F.col("LocationID").alias(f"{prefix}LocationID"),
-        F.col("Zone").alias(f"{prefix}Zone"),
-        F.col("Borough").alias(f"{prefix}Borough"),
-    )
-
-
-def within_broadcast_bounds(rows: int, size_bytes: int) -> bool:
-    """Whether a table of ``rows`` rows and ``size_bytes`` bytes may be broadcast."""
-    return rows <= MAX_BROADCAST_ROWS and size_bytes + rows * _ROW_OVERHEAD_BYTES <= MAX_BROADCAST_BYTES
-
-
 def zones_are_broadcastable(
     zones: DataFrame,
     max_rows: int = MAX_BROADCAST_ROWS,

@@ -20,7 +20,7 @@ from tripsmith.operators import (
 )
 from tripsmith.plans import sql_common as sql
 from tripsmith.schema import DROPOFF, PICKUP, SOURCE_FILE
-from tripsmith.sources.landing import list_parquet_files, read_parquet
+from tripsmith.sources.landing import read_parquet
 from tripsmith.warehouse import CURRENT_TRIPS, LEGACY_TRIPS, TRIP_FILES, TripWarehouse
 
 
@@ -30,7 +30,7 @@ def scan_parquet_folder(spark: SparkSession, folder: str) -> DataFrame:
     Other files beside them (a CSV, a readme, unfinished uploads) are ignored; a
     folder without Parquet files raises ``FileNotFoundError``.
     """
-    return read_parquet(spark, *list_parquet_files(spark, folder))
+    return read_parquet(spark, folder)
 
 
 def trips_scan_raw(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,6 @@ batch function doing the whole enrichment with the lookup shipped once.
 
 from __future__ import annotations
 
-import warnings
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +19,9 @@ from tripsmith.functions.udfs import (
     vector_function_udf,
     zone_enricher,
 )
-from tripsmith.operators import enrich, zones_are_broadcastable
+from tripsmith.operators import zones_are_broadcastable
 from tripsmith.plans import sql_common as sql
-from tripsmith.plans.jobs import KEYED_COLUMNS, cleanse
+from tripsmith.plans.jobs import cleanse
 from tripsmith.schema import TRIP_KEY
 from tripsmith.warehouse import TripWarehouse
 
@@ -58,11 +56,10 @@ def enrich_by_batch_function(cleansed: DataFrame, zones: DataFrame, fn=None) ->
     """The keyed enrichment done by a batch function reading the lookup shipped once.
 
     The lookup is collected to the driver for shipping only after its size is
-    checked; above the bound the native broadcast-free join does the work instead.
+    checked; a lookup above the bound is an error, since the function can't have it.
     """
     if not zones_are_broadcastable(zones):
-        warnings.warn("zone lookup exceeds the broadcast bound; enriching with a shuffle join", stacklevel=2)
-        return enrich(cleansed, zones, broadcast=False).select(*KEYED_COLUMNS)
+        raise ValueError(f"the zone lookup's {zones.count():,} rows are too many to ship to the function")
     side = zones.where(F.col("LocationID").isNotNull()).select("LocationID", "Zone", "Borough").toPandas()
     return map_batches(cleansed.select(*cleansed.columns), fn or zone_enricher(), KEYED_SCHEMA, side)
 

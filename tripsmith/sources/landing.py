@@ -10,15 +10,15 @@ with one scan of its own.
 
 from __future__ import annotations
 
-import json
 import warnings
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 PARQUET_GLOB = "*.parquet"
 
@@ -27,13 +27,12 @@ PARQUET_GLOB = "*.parquet"
 class FileLayout:
     """Files sharing one physical schema, given as ``(column, type)`` pairs.
 
-    ``schema`` is Spark's read schema of the files when it is already known, so
-    reading them needs no second round of schema inference.
+    ``schema`` is Spark's read schema of the files, so reading them infers nothing again.
     """
 
     columns: tuple[tuple[str, str], ...]
     paths: tuple[str, ...]
-    schema: StructType | None = None
+    schema: StructType
 
     @property
     def names(self) -> tuple[str, ...]:
@@ -70,144 +69,59 @@ def list_parquet_files(spark: SparkSession, folder: str) -> list[str]:
     return list(list_parquet_sizes(spark, folder))
 
 
-# Up to this many files, footers are read one by one through Spark's own reader;
-# beyond it, a Spark job reads them in parallel.
-PARALLEL_FOOTER_THRESHOLD = 32
-
-
-def _footer_reader():
-    """A task function reading the footer schema of every path in its batches.
-
-    It is built as a closure with only local imports, so it is shipped to Python
-    workers by value and needs nothing from this package there.
-    """
-
-    def read(batches):
-        import json
-
-        import pandas as pd
-        import pyarrow.fs as pafs
-        import pyarrow.parquet as pq
-
-        for batch in batches:
-            columns = []
-            for path in batch["path"]:
-                uri = "file://" + path[len("file:") :] if path.startswith("file:") and not path.startswith("file://") else path
-                try:
-                    fs, inner = pafs.FileSystem.from_uri(uri)
-                except (pafs.ArrowInvalid, ValueError):
-                    fs, inner = pafs.LocalFileSystem(), path
-                schema = pq.read_schema(inner, filesystem=fs)
-                columns.append(json.dumps([[f.name, str(f.type)] for f in schema]))
-            yield pd.DataFrame({"path": batch["path"], "columns": columns})
-
-    return read
-
-
-def read_footer_schemas(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One row ``(path, columns)`` per file, the footers read in parallel by Spark tasks."""
-    files = spark.createDataFrame([(p,) for p in paths], "path string")
-    n = max(1, min(len(paths), spark.sparkContext.defaultParallelism))
-    return files.repartition(n).mapInPandas(_footer_reader(), "path string, columns string")
-
-
-def _arrow_location(path: str):
-    """``(filesystem, path)`` for Arrow, or None when Arrow cannot open this kind of path."""
-    import pyarrow.fs as pafs
-
-    uri = "file://" + path[len("file:") :] if path.startswith("file:") and not path.startswith("file://") else path
-    try:
-        return pafs.FileSystem.from_uri(uri)
-    except (pafs.ArrowInvalid, ValueError):
-        if "://" in path:
-            return None
-        return pafs.LocalFileSystem(), path
-
-
-@lru_cache(maxsize=4096)
-def _footer(path: str, size: int, mtime_ns: int):
-    import pyarrow.parquet as pq
-    from pyspark.sql.pandas.types import from_arrow_schema
-
-    location = _arrow_location(path)
-    fs, inner = location
-    meta = pq.read_metadata(inner, filesystem=fs)
-    schema = from_arrow_schema(meta.schema.to_arrow_schema(), prefer_timestamp_ntz=True)
-    row_bytes = sum(meta.row_group(i).total_byte_size for i in range(meta.num_row_groups))
-    return schema, meta.num_rows, row_bytes
-
-
-def parquet_footer(path: str):
-    """``(read schema, rows, uncompressed bytes)`` of one Parquet file from its footer.
-
-    Read on the driver, cached by path, size and modification time; None when the
-    file system is not one Arrow can open, in which case callers ask Spark.
-    """
-    try:
-        location = _arrow_location(path)
-        if location is None:
-            return None
-        fs, inner = location
-        info = fs.get_file_info(inner)
-        if info.size is None:
-            return None
-        return _footer(path, info.size, info.mtime_ns or 0)
-    except (OSError, ValueError, TypeError, NotImplementedError):
-        return None
-
-
-def _signature(schema: StructType) -> str:
-    return json.dumps([[f.name, f.dataType.simpleString()] for f in schema.fields])
-
-
-def _signatures(spark: SparkSession, paths: list[str]) -> list[tuple[str, str, StructType | None]]:
-    if len(paths) > PARALLEL_FOOTER_THRESHOLD:
-        return [(r.path, r.columns, None) for r in read_footer_schemas(spark, paths).collect()]
-    out = []
-    for path in paths:
-        footer = parquet_footer(path)
-        schema = footer[0] if footer is not None else spark.read.parquet(path).schema
-        out.append((path, _signature(schema), schema))
-    return out
+#: Footers read at once. Each is one small read through Spark, on any storage it knows.
+FOOTER_READERS = 16
 
 
 def group_by_layout(spark: SparkSession, paths: Iterable[str]) -> list[FileLayout]:
     """Group Parquet files by physical schema; one group per distinct layout.
 
-    Only one small row per file (its path and column list) comes back to the
-    driver, which is what it needs to plan one scan per layout.
+    A path may be a file or a folder of files, which may differ from each other. Spark
+    lists the files and reads their footers, so any storage works that Spark can read;
+    only names and schemas come back to the driver.
     """
     paths = list(paths)
     if not paths:
         raise FileNotFoundError("No Parquet files given")
-    groups: dict[str, list[str]] = {}
-    schemas: dict[str, StructType | None] = {}
-    for path, signature, schema in _signatures(spark, paths):
-        groups.setdefault(signature, []).append(path)
-        schemas[signature] = schema
+    files = sorted({f for path in paths for f in list_parquet_files(spark, path)})
+    with ThreadPoolExecutor(FOOTER_READERS) as pool:
+        schemas = list(pool.map(lambda f: spark.read.parquet(f).schema, files))
+    groups: dict[str, list[int]] = {}
+    for i, schema in enumerate(schemas):
+        groups.setdefault(schema.simpleString(), []).append(i)
     return [
-        FileLayout(tuple((n, t) for n, t in json.loads(sig)), tuple(sorted(ps)), schemas[sig])
-        for sig, ps in sorted(groups.items(), key=lambda kv: min(kv[1]))
+        FileLayout(
+            tuple((f.name, f.dataType.simpleString()) for f in schemas[own[0]].fields),
+            tuple(files[i] for i in own),
+            schemas[own[0]],
+        )
+        for own in groups.values()
     ]
 
 
-def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read Parquet files, giving Spark their schema when the footers already tell it.
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Every row and column of a Parquet file, or of the Parquet files in a folder.
 
-    Files whose footers cannot be read here, or disagree, are read with Spark's
-    own schema inference.
+    Other files in the folder are ignored. Files that differ in layout are united by
+    column name: numbers in the wider type, any other mix of types as text.
     """
-    footers = [parquet_footer(p) for p in paths]
-    schemas = {f[0].json() if f is not None else None for f in footers}
-    if len(schemas) == 1 and None not in schemas:
-        return spark.read.schema(footers[0][0]).parquet(*paths)
-    return spark.read.parquet(*paths)
+    layouts = group_by_layout(spark, [path])
+    kinds: dict[str, dict[str, bool]] = {}
+    for field in (f for layout in layouts for f in layout.schema):
+        kinds.setdefault(field.name, {})[field.dataType.simpleString()] = isinstance(field.dataType, NumericType)
+    text = [name for name, found in kinds.items() if len(found) > 1 and not all(found.values())]
+    parts = [
+        (part := read_layout(spark, layout)).withColumns(
+            {name: part[name].cast("string") for name in text if name in part.columns}
+        )
+        for layout in layouts
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def read_layout(spark: SparkSession, layout: FileLayout) -> DataFrame:
     """One scan over all files of a layout."""
-    reader = spark.read if layout.schema is None else spark.read.schema(layout.schema)
-    return reader.parquet(*layout.paths)
+    return spark.read.schema(layout.schema).parquet(*layout.paths)
 
 
 def monthly_file_name(year: int, month: int) -> str:

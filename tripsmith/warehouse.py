@@ -16,12 +16,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tripsmith.operators import zones_are_broadcastable
-from tripsmith.operators.zones import within_broadcast_bounds
 from tripsmith.sources import parse_zone_lookup, read_zone_lookup
 from tripsmith.sources.landing import (
     FileLayout,
     group_by_layout,
-    parquet_footer,
     read_layout,
     read_parquet,
 )
@@ -80,12 +78,6 @@ class TripWarehouse:
     def broadcast_zones(self) -> bool:
         """Whether the lookup passed the broadcast size check.
 
-        The Parquet footer bounds the lookup's rows and bytes before any filter;
-        when it cannot be read, one small aggregate over the lookup measures it.
+        One small aggregate over the lookup measures it.
         """
-        footer = parquet_footer(self.path(ZONE_LOOKUP))
-        if footer is not None:
-            _, rows, size_bytes = footer
-            if within_broadcast_bounds(rows, size_bytes):
-                return True
         return zones_are_broadcastable(self.zones())
