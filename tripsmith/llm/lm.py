@@ -74,12 +74,16 @@ def word_blocks(docs: DataFrame) -> DataFrame:
             ]
         )
         number: dict[bytes, int] = {}
-        trained: Counter = Counter()
         rows: list[tuple] = []
         size = 0
 
         def block() -> Iterator[pa.RecordBatch]:
             words = list(number)
+            trained = np.zeros(len(words), np.int64)
+            for _, held, _, packed in rows:
+                if not held:
+                    at, times = np.frombuffer(packed, "<u4").reshape(2, -1)
+                    trained[at] += times
             for start in range(0, len(words), 50_000):
                 part = words[start : start + 50_000]
                 yield pa.RecordBatch.from_pylist([], schema) if not part else pa.RecordBatch.from_arrays(
@@ -87,7 +91,7 @@ def word_blocks(docs: DataFrame) -> DataFrame:
                         pa.array([task] * len(part), pa.int64()),
                         pa.array(range(start, start + len(part)), pa.int32()),
                         pa.array([w.decode() for w in part], pa.string()),
-                        pa.array([trained[w] for w in part], pa.int64()),
+                        pa.array(trained[start : start + len(part)]),
                         *(pa.nulls(len(part), schema.field(i).type) for i in range(4, 8)),
                     ],
                     schema=schema,
@@ -108,14 +112,12 @@ def word_blocks(docs: DataFrame) -> DataFrame:
                 raw = (text.as_py() or "").encode().lower()
                 bag = Counter(words := raw.split())
                 at = [number.setdefault(w, len(number)) for w in bag]
-                if not held.as_py():
-                    trained.update(bag)
                 packed = np.array([at, list(bag.values())], "<u4").tobytes()
                 rows.append((doc.as_py(), held.as_py(), len(words), packed))
                 size += len(raw)
                 if size >= BLOCK_BYTES:
                     yield from block()
-                    number, trained, rows, size = {}, Counter(), [], 0
+                    number, rows, size = {}, [], 0
                     task += 1
         yield from block()
 
