@@ -61,3 +61,9 @@ def test_parser_matches_plain_reading(spark):
     got = {r.i: r.p for r in df.select("i", parse_time_text("t").alias("p")).collect()}
     mismatches = [(texts[i], got[i], expected(texts[i])) for i in range(len(texts)) if got[i] != expected(texts[i])]
     assert not mismatches, mismatches[:10]
+
+
+def test_offset_before_a_line_feed_is_never_read_as_local_time(spark):
+    # invented text: an offset, then a line feed that trimming spaces leaves in place
+    row = spark.createDataFrame([("2023-01-02 10:00:00+02:00\n",)], "t string")
+    assert row.select(parse_time_text("t")).first()[0] is None
