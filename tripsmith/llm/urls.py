@@ -100,7 +100,8 @@ def template_purity(pages: DataFrame) -> DataFrame:
         named = children.join(family, parent).select(
             *parent, name, F.when(variable, F.lit("*")).otherwise(F.col(name)).alias(f"t{i}")
         )
-        tree = tree.join(named, [*parent, name])
+        # written once a level, since the next level reads it three times
+        tree = materialize(tree.join(named, [*parent, name]))
         branch = [*parent, f"t{i}"]
         rated = (
             tree.groupBy(*branch)
