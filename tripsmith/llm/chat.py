@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,11 @@ class ChatFormat:
     def marks(self) -> range:
         return range(self.bpe.size, self.bpe.size + len(MARKS))
 
+    @cached_property
+    def pieces(self) -> list[bytes]:
+        """What every id stands for, the marks' ids included."""
+        return [*self.bpe.pieces, *(m.encode() for m in MARKS)]
+
     def assemble(self, turns: list[tuple[str | None, str | None]]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of (role, text) turns, and which of them the model learns to write.
 
@@ -79,8 +85,7 @@ class ChatFormat:
 
     def text(self, ids: np.ndarray) -> str:
         """The formatted text, marks included."""
-        pieces = [*self.bpe.pieces, *(m.encode() for m in MARKS)]
-        return b"".join(map(pieces.__getitem__, ids.tolist())).decode()
+        return b"".join(map(self.pieces.__getitem__, ids.tolist())).decode()
 
 
 def format_conversations(chats: DataFrame, tokenizer: str | None = None) -> DataFrame:
