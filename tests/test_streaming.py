@@ -140,11 +140,31 @@ def test_watermarked_dedup_keeps_one_copy_within_the_limit(spark, sf0001, work):
     assert deduped.count() == cleanse(trips).count()
 
 
-def test_default_checkpoint_lives_under_the_session_folder(spark):
-    from tripsmith.streaming.landing import default_checkpoint
-
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert default_checkpoint(spark, "ingest") == f"{root.rstrip('/')}/tripsmith/ingest"
+def test_second_output_gets_every_file_too(spark, sf0001, work):
+    _land(spark, sf0001, work["landing"], MAY, "taxi_trips", "current")
+    for out in (work["out"], work["out2"]):
+        _run(streams.start_incremental_ingest(spark, work["landing"], out))
+    counts = [streams.read_ingested(spark, work[out]).count() for out in ("out", "out2")]
+    assert counts[0] == counts[1] > 0
+
+
+def test_month_upsert_cut_off_while_publishing_loses_no_row(spark, scratch):
+    table = os.path.join(scratch, "hours")
+    first, second = dt.datetime(2023, 5, 1, 8), dt.datetime(2023, 5, 1, 9)
+
+    def upsert(hour, update):
+        changed = spark.createDataFrame([(hour, 1)], streams.HOURLY_DDL)
+        streams.upsert_months(spark, changed, table, ("window_start",), "window_start", update)
+
+    upsert(first, "a/0")
+    upsert(second, "a/1")
+    # imitates a stop after the overwrite removed the month and before its rows moved in
+    month = os.path.join(table, f"{streams.MONTH_PARTITION}=202305")
+    assert os.path.isdir(month)
+    os.rename(month, os.path.join(scratch, "removed"))
+    upsert(second, "a/1")
+    got = streams.read_month_table(spark, table, streams.HOURLY_DDL)
+    assert sorted(r.window_start for r in got.collect()) == [first, second]
 
 
 def test_watermarked_dedup_forgets_identities_after_the_limit(spark, work):

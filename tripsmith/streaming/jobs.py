@@ -3,18 +3,21 @@
 Every job returns a started :class:`~pyspark.sql.streaming.StreamingQuery`.  With
 ``available_now=True`` (the default) it takes every file landed so far and stops,
 which suits scheduled runs; otherwise it keeps polling every ``interval``.  All
-progress lives in ``checkpoint_dir`` (by default a folder of the job under the
-session's ``spark.checkpoint.dir``), so a stopped job resumes after the last file
+progress lives in ``checkpoint_dir`` (by default a folder of the job and its output
+under the session's ``spark.checkpoint.dir``), so a stopped job resumes after the last file
 it took, and no file is taken twice.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tripsmith.functions import month_key
 from tripsmith.operators import is_complete, is_positive
@@ -53,9 +56,15 @@ DEDUP_LATENESS = "45 days"
 
 
 def _start(
-    spark: SparkSession, job: str, stream, checkpoint_dir: str | None, available_now: bool, interval: str
+    spark: SparkSession,
+    job: str,
+    output_dir: str,
+    stream,
+    checkpoint_dir: str | None,
+    available_now: bool,
+    interval: str,
 ) -> StreamingQuery:
-    checkpoint = checkpoint_dir or default_checkpoint(spark, job)
+    checkpoint = checkpoint_dir or default_checkpoint(spark, job, output_dir)
     writer = stream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
@@ -91,7 +100,7 @@ def start_incremental_ingest(
             write_batch(read_trip_files(spark, paths), table_dir, batch_id)
 
     stream = landed_files(spark, landing_dir, files_per_batch).writeStream.foreachBatch(ingest)
-    return _start(spark, "ingest", stream, checkpoint_dir, available_now, interval)
+    return _start(spark, "ingest", table_dir, stream, checkpoint_dir, available_now, interval)
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -127,7 +136,7 @@ def start_quarantine(
             routed.unpersist()
 
     stream = landed_files(spark, landing_dir, files_per_batch).writeStream.foreachBatch(route)
-    return _start(spark, "quarantine", stream, checkpoint_dir, available_now, interval)
+    return _start(spark, "quarantine", passed_dir, stream, checkpoint_dir, available_now, interval)
 
 
 def read_quarantine(spark: SparkSession, rejected_dir: str) -> DataFrame:
@@ -174,10 +183,11 @@ def start_hourly_counts(
     ensure_month_table(spark, output_dir, HOURLY_DDL)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        upsert_months(spark, batch, output_dir, keys=("window_start",), time_column="window_start")
+        name = _update_name(batch, batch_id)
+        upsert_months(spark, batch, output_dir, ("window_start",), "window_start", name)
 
     stream = counts.writeStream.outputMode("update").foreachBatch(publish)
-    return _start(spark, "hourly_counts", stream, checkpoint_dir, available_now, interval)
+    return _start(spark, "hourly_counts", output_dir, stream, checkpoint_dir, available_now, interval)
 
 
 def read_hourly_counts(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -213,7 +223,7 @@ def start_watermarked_dedup(
         .select(*CANONICAL_COLUMNS, SOURCE_FILE)
     )
     stream = deduped.writeStream.format("parquet").option("path", output_dir)
-    return _start(spark, "watermarked_dedup", stream, checkpoint_dir, available_now, interval)
+    return _start(spark, "watermarked_dedup", output_dir, stream, checkpoint_dir, available_now, interval)
 
 
 # --- Keyed job, continuously -------------------------------------------------------------
@@ -221,6 +231,26 @@ def start_watermarked_dedup(
 
 MONTH_PARTITION = "pickup_month_key"
 STAGING = "_staging"
+# Names the update whose months the staging folder holds in full.
+STAGED = "_staged"
+
+
+def _existing(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """The table at ``path``, or None if there is no such folder; every other error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def _update_name(batch: DataFrame, batch_id: int) -> str:
+    """A name that a replay of the same micro-batch gets again, and no other batch of any stream."""
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not query:
+        raise RuntimeError("the micro-batch doesn't say which streaming query it belongs to")
+    return f"{query}/{batch_id}"
 
 
 def upsert_months(
@@ -229,6 +259,7 @@ def upsert_months(
     table_dir: str,
     keys: tuple[str, ...] = TRIP_KEY,
     time_column: str = PICKUP,
+    update: str | None = None,
 ) -> None:
     """Replace, in place, the rows of every key in ``changed`` within a month-partitioned table.
 
@@ -238,26 +269,31 @@ def upsert_months(
     then replace those partitions through a dynamic partition overwrite.  Running
     it twice with the same input gives the same table, so a replayed micro-batch
     is harmless.
+
+    The overwrite removes a month before its new rows move in.  If it is cut off
+    there, the staging folder still holds the month: calling again with the same
+    ``update`` name publishes it from there instead of rebuilding it from the
+    damaged table.
     """
     table_dir = table_dir.rstrip("/")
-    changed = changed.withColumn(MONTH_PARTITION, month_key(time_column))
-    months = [r[0] for r in changed.select(MONTH_PARTITION).distinct().collect()]
-    if not months:
-        return
-    try:
-        current = spark.read.schema(changed.schema).parquet(table_dir)
-        current = current.where(F.col(MONTH_PARTITION).isin(months))
-    except AnalysisException:
-        current = None
-    if current is not None:
-        touched = changed.select(*keys).distinct()
-        same = [current[k].eqNullSafe(touched[k]) for k in keys]
-        kept = current.join(touched, same, "left_anti")
-        rebuilt = kept.unionByName(changed.select(*kept.columns))
-    else:
+    staging, staged = f"{table_dir}/{STAGING}", f"{table_dir}/{STAGED}"
+    update = update or uuid.uuid4().hex
+    marker = _existing(spark, staged, "name string")
+    if marker is None or marker.where(F.col("name") == update).isEmpty():
+        changed = changed.withColumn(MONTH_PARTITION, month_key(time_column))
+        months = [r[0] for r in changed.select(MONTH_PARTITION).distinct().collect()]
+        if not months:
+            return
         rebuilt = changed
-    staging = f"{table_dir}/{STAGING}"
-    rebuilt.write.mode("overwrite").parquet(staging)
+        current = _existing(spark, table_dir, changed.schema)
+        if current is not None:
+            current = current.where(F.col(MONTH_PARTITION).isin(months))
+            touched = changed.select(*keys).distinct()
+            same = [current[k].eqNullSafe(touched[k]) for k in keys]
+            kept = current.join(touched, same, "left_anti")
+            rebuilt = kept.unionByName(changed.select(*kept.columns))
+        rebuilt.write.mode("overwrite").parquet(staging)
+        spark.createDataFrame([(update,)], "name string").write.mode("overwrite").parquet(staged)
     (
         spark.read.parquet(staging)
         .write.mode("overwrite")
@@ -276,11 +312,8 @@ def ensure_month_table(spark: SparkSession, table_dir: str, schema: str) -> None
 def read_month_table(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """The rows of a table kept by :func:`upsert_months`, without its partition column."""
     names = [f.split()[0] for f in schema.split(", ")]
-    try:
-        table = spark.read.schema(f"{schema}, {MONTH_PARTITION} int").parquet(table_dir)
-    except AnalysisException:
-        table = spark.createDataFrame([], schema)
-    return table.select(*names)
+    table = _existing(spark, table_dir, f"{schema}, {MONTH_PARTITION} int")
+    return (spark.createDataFrame([], schema) if table is None else table).select(*names)
 
 
 def start_clean_keyed(
@@ -324,12 +357,12 @@ def start_clean_keyed(
         changed = batch.select(*TRIP_KEY, "_survivor.*").select(*CANONICAL_COLUMNS)
         enriched = keyed_from_clean(changed, zones, broadcast)
         if in_place:
-            upsert_months(spark, enriched, output_dir)
+            upsert_months(spark, enriched, output_dir, update=_update_name(batch, batch_id))
         else:
             write_batch(enriched, output_dir, batch_id)
 
     stream = survivors.writeStream.outputMode("update").foreachBatch(publish)
-    return _start(spark, "clean_keyed", stream, checkpoint_dir, available_now, interval)
+    return _start(spark, "clean_keyed", output_dir, stream, checkpoint_dir, available_now, interval)
 
 
 def read_clean_keyed(spark: SparkSession, output_dir: str) -> DataFrame:
