@@ -19,7 +19,8 @@ from tripsmith.operators import (
     keep_positive,
     reject_reason,
 )
-from tripsmith.plans.jobs import cleanse
+from tripsmith.plans.jobs import cleanse, keyed_from_clean
+from tripsmith.plans.user_functions import enrich_by_batch_function
 from tripsmith.sources import parse_zone_lookup
 
 NAN = float("nan")
@@ -230,3 +231,22 @@ def test_file_without_month_in_its_name_counts_rows_as_late(spark):
     rows = frame(spark, trip(source_file="extra_upload.parquet"), trip(source_file="extra_upload.parquet", VendorID=2))
     assert quality_by_file(rows).first().late_rows == 2
     assert late_rows(rows).first().n_rows == 2
+
+
+def test_batch_function_keeps_exact_values(spark):
+    lookup = zones(spark, (10, "A", "Z1", None), (10, "A", "Z2", None))
+    far = dt.datetime(2400, 2, 29, 23, 59, 59, 999_999)
+    rows = frame(
+        spark,
+        trip(fare_amount=float("nan"), tip_amount=None),
+        trip(VendorID=2**53 + 1, trip_distance=float("nan")),
+        trip(VendorID=None, passenger_count=None),
+        trip(tpep_pickup_datetime=far, tpep_dropoff_datetime=far + dt.timedelta(microseconds=1)),
+        trip(tpep_dropoff_datetime=T0 - dt.timedelta(microseconds=1), DOLocationID=None),
+        trip(tpep_pickup_datetime=dt.datetime(1960, 1, 1, 5, 0, 0, 1)),
+    ).drop("source_file").coalesce(1)
+    native = keyed_from_clean(rows, lookup, True)
+    got = enrich_by_batch_function(rows, lookup).select(*native.columns)
+    # as text, NULL and NaN differ and NaN equals itself
+    assert sorted(map(str, got.collect())) == sorted(map(str, native.collect()))
+    assert got.count() == 12

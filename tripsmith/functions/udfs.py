@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
@@ -66,18 +67,24 @@ def map_batches(
 ) -> DataFrame:
     """Apply ``fn(batch, side)`` to every Arrow batch of ``df``.
 
-    ``side`` is shipped to each executor once, as a broadcast variable, and read
-    from there by every batch.  ``fn`` must treat rows independently so the result
-    does not depend on how rows are split into batches.
+    Batches are pandas frames whose columns keep their Arrow types, so NULL and NaN
+    stay apart and large ids and far dates stay exact.  ``side`` is shipped to each
+    executor once, as a broadcast variable, and read from there by every batch.
+    ``fn`` must treat rows independently so the result does not depend on how rows
+    are split into batches.
     """
     shipped = df.sparkSession.sparkContext.broadcast(side)
+    result = df.sparkSession.createDataFrame([], schema).toArrow().schema
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shipped.value
         for batch in batches:
-            yield fn(batch, table)
+            out = fn(batch.to_pandas(types_mapper=pd.ArrowDtype), table)
+            yield from pa.Table.from_arrays(
+                [pa.array(out[f.name].array).cast(f.type) for f in result], schema=result
+            ).to_batches()
 
-    return df.mapInPandas(run, schema)
+    return df.mapInArrow(run, schema)
 
 
 def zone_enricher() -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
@@ -86,25 +93,27 @@ def zone_enricher() -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     It gives the same rows and values as the native enrich step: a left match per
     lookup row (k rows for an id listed k times), NULL names when none matches.
     """
+    whole = pd.ArrowDtype(pa.int64())
+    text = pd.ArrowDtype(pa.string())
 
     def enrich_batch(batch: pd.DataFrame, zones: pd.DataFrame) -> pd.DataFrame:
-        ids = zones["LocationID"].astype("Int64")
-        out = batch.copy()
+        out = batch
         for prefix in ("PU", "DO"):
             key = f"{prefix}LocationID"
             role = pd.DataFrame(
-                {key: ids, f"{prefix}Zone": zones["Zone"], f"{prefix}Borough": zones["Borough"]}
+                {
+                    key: zones["LocationID"].astype(whole),
+                    f"{prefix}Zone": zones["Zone"].astype(text),
+                    f"{prefix}Borough": zones["Borough"].astype(text),
+                }
             )
-            out[key] = out[key].astype("Int64")
-            out = out.merge(role, on=key, how="left")
-        pickup = pd.to_datetime(out["tpep_pickup_datetime"])
-        dropoff = pd.to_datetime(out["tpep_dropoff_datetime"])
-        whole = (dropoff.dt.floor("s") - pickup.dt.floor("s")) // pd.Timedelta(seconds=1)
-        out["duration_seconds"] = whole.astype("Int64")
-        out["pickup_hour"] = pickup.dt.hour.astype("Int32")
-        d = out["duration_seconds"].astype("Float64")
-        speed = out["trip_distance"].astype("Float64") / (d / 3600.0)
-        out["avg_speed_mph"] = speed.where(d > 0, pd.NA).astype("Float64")
+            out = out.astype({key: whole}).merge(role, on=key, how="left")
+        # wall-clock times are microseconds, which floor to whole seconds
+        pickup, dropoff = (out[f"tpep_{x}_datetime"].astype(whole) // 1_000_000 for x in ("pickup", "dropoff"))
+        d = dropoff - pickup
+        out["duration_seconds"] = d
+        out["pickup_hour"] = pickup // 3600 - pickup // 86_400 * 24
+        out["avg_speed_mph"] = out["trip_distance"] / (d.where((d > 0).fillna(False)) / 3600.0)
         return out
 
     return enrich_batch
