@@ -7,7 +7,6 @@ from tripsmith.functions.measures import (
     month_key,
     month_key_text,
     pickup_hour,
-    year_month,
 )
 from tripsmith.functions.timetext import parse_time_text
 
@@ -19,5 +18,4 @@ __all__ = [
     "month_key_text",
     "parse_time_text",
     "pickup_hour",
-    "year_month",
 ]

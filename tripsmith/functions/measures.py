@@ -65,9 +65,3 @@ def month_key_text(key: Column | str) -> Column:
     """``'YYYY-MM'`` of a :func:`month_key`; meant for aggregated rows, not every trip."""
     k = _col(key)
     return F.format_string("%04d-%02d", F.floor(k / 100).cast("int"), (k % 100).cast("int"))
-
-
-def year_month(ts: Column | str) -> Column:
-    """``'YYYY-MM'`` of a wall-clock time."""
-    c = _col(ts)
-    return F.format_string("%04d-%02d", F.year(c), F.month(c))

@@ -1,8 +1,7 @@
 """Duplicate analysis: how trip copies differ and what each dedup keeps or loses.
 
-Every report groups by trip identity with partial aggregation, so a hot identity
-is reduced map-side before the shuffle; the gap split uses three global counts
-instead of grouping whole identities.
+Every report reads the trips once and groups them in steps, from equal rows of a file
+up to whole identities, so a hot identity is reduced before each shuffle.
 """
 
 from __future__ import annotations
@@ -10,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripsmith.operators import dedup_rows_within, drop_incomplete, is_positive, keep_positive
+from tripsmith.operators import drop_incomplete, is_positive, keep_positive
 from tripsmith.plans import sql_common as sql
 from tripsmith.schema import CANONICAL_COLUMNS, SOURCE_FILE, TRIP_KEY
 from tripsmith.warehouse import TripWarehouse
@@ -25,15 +24,16 @@ def _count_if(cond: Column) -> Column:
 
 
 def duplicate_groups(valid: DataFrame) -> DataFrame:
-    """Trip identities with more than one valid row: rows, distinct rows and files."""
-    rest = [c for c in CANONICAL_COLUMNS if c not in TRIP_KEY]
+    """Trip identities with more than one valid row: rows, distinct rows and files.
+
+    An identity's files are gathered as a set, which the number of monthly files bounds.
+    """
+    files = F.array_distinct(F.flatten(F.collect_set("files")))
     return (
-        valid.groupBy(*TRIP_KEY)
-        .agg(
-            _n().alias("n_rows"),
-            F.count_distinct(F.struct(*rest)).alias("n_distinct_rows"),
-            F.count_distinct(SOURCE_FILE).alias("n_files"),
-        )
+        valid.groupBy(*CANONICAL_COLUMNS)
+        .agg(_n().alias("n"), F.collect_set(SOURCE_FILE).alias("files"))
+        .groupBy(*TRIP_KEY)
+        .agg(F.sum("n").alias("n_rows"), _n().alias("n_distinct_rows"), F.size(files).cast("long").alias("n_files"))
         .where(F.col("n_rows") > 1)
     )
 
@@ -41,35 +41,22 @@ def duplicate_groups(valid: DataFrame) -> DataFrame:
 def dedup_gap_causes(valid: DataFrame) -> DataFrame:
     """The row gap between per-file row dedup and identity dedup, split by cause.
 
-    Summed over identities, ``r - d`` is (rows after per-file dedup) minus (distinct
-    rows) and ``d - 1`` is (distinct rows) minus (identities), so three global
-    counts give both causes without ever grouping a whole identity.
+    An identity has ``r`` rows once each file's repeats are gone, and ``d`` distinct ones
+    among them; ``r - d`` are copies in other files and ``d - 1`` differ in values.
     """
-    per_file = dedup_rows_within(valid.select(*CANONICAL_COLUMNS, SOURCE_FILE), SOURCE_FILE, drop_scope=False)
-    distinct_rows = per_file.drop(SOURCE_FILE).distinct()
-    identities = distinct_rows.select(*TRIP_KEY).distinct()
-    counts = (
-        per_file.agg(_n().alias("n")).withColumn("k", F.lit("per_file"))
-        .unionByName(distinct_rows.agg(_n().alias("n")).withColumn("k", F.lit("distinct")))
-        .unionByName(identities.agg(_n().alias("n")).withColumn("k", F.lit("identities")))
+    identities = (
+        valid.select(*CANONICAL_COLUMNS, SOURCE_FILE)
+        .distinct()
+        .groupBy(*CANONICAL_COLUMNS)
+        .agg(_n().alias("in_files"))
+        .groupBy(*TRIP_KEY)
+        .agg(F.sum("in_files").alias("r"), _n().alias("d"))
     )
-    wide = counts.agg(
-        *[F.sum(F.when(F.col("k") == k, F.col("n"))).alias(k) for k in ("per_file", "distinct", "identities")]
+    sums = identities.agg(
+        F.coalesce(F.sum(F.col("r") - F.col("d")), F.lit(0)).alias("copy_in_other_file"),
+        F.coalesce(F.sum(F.col("d") - 1), F.lit(0)).alias("differing_values"),
     )
-    return wide.select(
-        F.explode(
-            F.array(
-                F.struct(
-                    F.lit("copy_in_other_file").alias("cause"),
-                    (F.col("per_file") - F.col("distinct")).alias("n_rows"),
-                ),
-                F.struct(
-                    F.lit("differing_values").alias("cause"),
-                    (F.col("distinct") - F.col("identities")).alias("n_rows"),
-                ),
-            )
-        ).alias("c")
-    ).select("c.cause", F.col("c.n_rows").cast("long").alias("n_rows"))
+    return sums.unpivot([], ["copy_in_other_file", "differing_values"], "cause", "n_rows")
 
 
 def survivor_risk(complete: DataFrame) -> DataFrame:
@@ -130,4 +117,3 @@ TRIPS_SURVIVOR_RISK_SQL = sql.with_ctes(
 FROM complete GROUP BY ALL
 HAVING count(*) FILTER (WHERE {sql.POSITIVE_SQL}) > 0 AND count(*) FILTER (WHERE {sql.POSITIVE_SQL}) < count(*)""",
 )
-
