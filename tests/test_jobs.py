@@ -7,6 +7,7 @@ import os
 import pytest
 
 from tests.files import landing_folder
+from tripsmith.operators import keep_positive
 from tripsmith.plans.jobs import KEYED_COLUMNS, ROWWISE_COLUMNS, cleanse, run_keyed, run_rowwise
 from tripsmith.sources import list_parquet_files, read_trip_files
 
@@ -34,6 +35,17 @@ def test_keyed_run_replaces_output_and_counts_stages(spark, landed, sf0001, scra
     assert first.raw >= first.clean and first.final >= first.clean
 
 
+def test_keyed_run_quarantines_what_it_rejects(spark, landed, sf0001, scratch):
+    out, quarantine = os.path.join(scratch, "keyed"), os.path.join(scratch, "rejected")
+    paths = list_parquet_files(spark, landed)
+    run_keyed(spark, paths, os.path.join(sf0001, "zone_lookup.parquet"), out, quarantine)
+    rejected, raw = spark.read.parquet(quarantine), read_trip_files(spark, paths)
+    assert set(rejected.columns) == {*raw.columns, "reject_reason"}
+    assert rejected.where("reject_reason is null").isEmpty() and not rejected.isEmpty()
+    whole = rejected.drop("reject_reason").unionByName(keep_positive(raw))
+    assert whole.exceptAll(raw).isEmpty() and raw.exceptAll(whole).isEmpty()
+
+
 def test_rowwise_run_appends(spark, landed, sf0001, scratch):
     out = os.path.join(scratch, "rowwise", "new")
     paths = list_parquet_files(spark, landed)

@@ -53,6 +53,18 @@ def test_incremental_ingest_takes_each_file_once(spark, sf0001, work):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_new_checkpoint_over_an_existing_table_repeats_and_loses_nothing(spark, sf0001, work):
+    land, out = work["landing"], work["out"]
+    _land(spark, sf0001, land, MAY, "taxi_trips", "current")
+    _run(streams.start_incremental_ingest(spark, land, out, work["ckpt"]))
+    _land(spark, sf0001, land, FEB, "trips_legacy", "legacy")
+    _run(streams.start_incremental_ingest(spark, land, out, work["ckpt"]))
+    before = streams.read_ingested(spark, out).groupBy("source_file").count().collect()
+    _run(streams.start_incremental_ingest(spark, land, out, work["ckpt"] + "-new", files_per_batch=1))
+    after = streams.read_ingested(spark, out).groupBy("source_file").count().collect()
+    assert len(before) == 2 and sorted(before) == sorted(after)
+
+
 def test_quarantine_routes_every_row_once(spark, sf0001, work):
     land, rejected, passed, ckpt = work["landing"], work["out"], work["out2"], work["ckpt"]
     _land(spark, sf0001, land, APRIL, "taxi_trips", "current")

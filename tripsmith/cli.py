@@ -2,6 +2,7 @@
 
     python -m tripsmith keyed   --data-dir DIR --zone-lookup FILE --output DIR
     python -m tripsmith rowwise --data-dir DIR --zone-lookup FILE --output DIR
+    python -m tripsmith keyed ... --quarantine DIR   (also keep the rejected trips, with reasons)
     python -m tripsmith keyed ... --year 2023 --months 1 2 3   (only those monthly files)
     python -m tripsmith ingest  --data-dir DIR --output DIR --checkpoint DIR
     python -m tripsmith quarantine --data-dir DIR --output DIR --passed DIR
@@ -50,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--output", default=os.environ.get("OUTPUT_DIR"), help="output folder")
     p.add_argument("--checkpoint", default=os.environ.get("CHECKPOINT_DIR"), help="streaming checkpoint folder")
     p.add_argument("--passed", default=os.environ.get("PASSED_DIR"), help="table of trips that passed the checks")
+    p.add_argument("--quarantine", default=None, help="keyed runs: also write rejected trips, with reasons, here")
     p.add_argument("--current-dir", default=os.environ.get("CURRENT_DIR"), help="landing folder, current layout")
     p.add_argument("--legacy-dir", default=os.environ.get("LEGACY_DIR"), help="landing folder, older layout")
     p.add_argument("--keep-running", action="store_true", help="poll for new files instead of stopping")
@@ -133,6 +135,8 @@ def main(argv: list[str] | None = None) -> int:
     missing = _required(args)
     if missing:
         _parser().error("missing " + ", ".join("--" + m.replace("_", "-") for m in missing))
+    if args.quarantine and args.profile != "keyed":
+        _parser().error("--quarantine belongs to the keyed profile")
     spark = session(args.master)
     if args.profile not in ("keyed", "rowwise"):
         return _stream(spark, args)
@@ -144,8 +148,10 @@ def main(argv: list[str] | None = None) -> int:
         sizes = {p: sizes[p] for p in chosen}
     spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions(sum(sizes.values()))))
     paths = list(sizes)
-    run = run_keyed if args.profile == "keyed" else run_rowwise
-    counts = run(spark, paths, args.zone_lookup, args.output)
+    if args.profile == "keyed":
+        counts = run_keyed(spark, paths, args.zone_lookup, args.output, args.quarantine)
+    else:
+        counts = run_rowwise(spark, paths, args.zone_lookup, args.output)
     print(json.dumps({"profile": args.profile, "row_counts": counts.__dict__}))
     return 0
 

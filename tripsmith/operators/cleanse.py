@@ -85,3 +85,8 @@ def reject_reason() -> Column:
     for name, failed in _failed_checks():
         out = F.when(failed, F.lit(name)) if out is None else out.when(failed, F.lit(name))
     return out
+
+
+def rejects(df: DataFrame) -> DataFrame:
+    """Every trip that :func:`keep_positive` leaves out, with the first check it fails."""
+    return df.withColumn("reject_reason", reject_reason()).where(F.col("reject_reason").isNotNull())

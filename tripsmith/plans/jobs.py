@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripsmith.operators import dedup_by_key, dedup_rows_within, enrich, keep_positive
+from tripsmith.operators.cleanse import rejects
 from tripsmith.plans import sql_common as _sql
 from tripsmith.schema import (
     CANONICAL_COLUMNS,
@@ -104,20 +105,29 @@ def _run(raw: DataFrame, clean_step, finish_step, output_dir: str, mode: str) ->
 
 
 def run_keyed(
-    spark: SparkSession, trip_paths: list[str], zone_path: str, output_dir: str
+    spark: SparkSession,
+    trip_paths: list[str],
+    zone_path: str,
+    output_dir: str,
+    quarantine_dir: str | None = None,
 ) -> StageCounts:
     """Run the keyed profile over the given trip files and replace ``output_dir``.
 
     One action: the write.  Row counts after ingest, cleanse and enrich come back
-    from observations filled by that write.
+    from observations filled by that write.  With ``quarantine_dir``, a second write
+    replaces that folder with the rejected trips, each with the first check it fails and
+    its file; together with the trips passed to the dedup they are the whole input.
     """
     from tripsmith.sources import parse_zone_lookup, read_trip_files, read_zone_lookup
     from tripsmith.operators import zones_are_broadcastable
 
     zones = parse_zone_lookup(read_zone_lookup(spark, zone_path))
     broadcast = zones_are_broadcastable(zones)
+    trips = read_trip_files(spark, trip_paths)
+    if quarantine_dir:
+        export(rejects(trips), quarantine_dir, "overwrite")
     return _run(
-        read_trip_files(spark, trip_paths),
+        trips,
         cleanse,
         lambda clean: keyed_from_clean(clean, zones, broadcast),
         output_dir,

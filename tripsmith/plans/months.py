@@ -5,12 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tripsmith.schema import SOURCE_FILE
 from tripsmith.sources import read_trip_files
 from tripsmith.sources.landing import list_parquet_files, select_month_files
-from tripsmith.warehouse import TRIP_FILES, TripWarehouse
 
 ALL_MONTHS = tuple(range(1, 13))
 
@@ -26,19 +23,3 @@ def read_months(
     if not chosen:
         raise FileNotFoundError(f"No trip file for {year} months {list(months)} in {landing_dir}")
     return read_trip_files(spark, chosen)
-
-
-def ingest_months(
-    spark: SparkSession, folder: str, year: int = 2023, months: Iterable[int] = ALL_MONTHS
-) -> DataFrame:
-    """Conformed trips from the chosen months' files, by file name, over the trip tables.
-
-    The landing listing says which monthly files exist; a chosen month without one
-    is skipped with a warning.  Selection is by file, so a late row stays with its
-    file, and the file filter reaches the Parquet scans.
-    """
-    wh = TripWarehouse(spark, folder)
-    listing = wh.table(TRIP_FILES).where(F.col("file_name").endswith(".parquet")).select("file_name")
-    names = [r.file_name for r in listing.collect()]
-    chosen = select_month_files(names, year, months)
-    return wh.conformed().where(F.col(SOURCE_FILE).isin(chosen))

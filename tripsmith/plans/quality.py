@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripsmith.functions import avg_speed_mph, duration_whole, month_key, month_key_text, parse_time_text
 from tripsmith.functions.timetext import strip_space
 from tripsmith.operators import is_complete, is_positive
-from tripsmith.operators.cleanse import reject_reason
+from tripsmith.operators.cleanse import rejects
 from tripsmith.plans import sql_common as sql
 from tripsmith.plans.jobs import cleanse
 from tripsmith.schema import CANONICAL, DROPOFF, PICKUP, SOURCE_FILE, TRIP_KEY
@@ -45,11 +45,6 @@ def file_month_key(source: Column | str = SOURCE_FILE) -> Column:
     return F.when(text != "", F.substring(text, 1, 4).cast("int") * 100 + F.substring(text, 6, 2).cast("int"))
 
 
-def rejects(conformed: DataFrame) -> DataFrame:
-    """Every conformed row the cleanse step rejects, with the first check it fails."""
-    return conformed.withColumn("reject_reason", reject_reason()).where(F.col("reject_reason").isNotNull())
-
-
 def rejects_by_reason(conformed: DataFrame) -> DataFrame:
     """Rejected rows per source file and first failed check."""
     return rejects(conformed).groupBy(SOURCE_FILE, "reject_reason").agg(_n().alias("n_rows"))

@@ -134,14 +134,17 @@ def select_month_files(
 ) -> list[str]:
     """Names (or paths) among ``available`` of the chosen months' files.
 
+    A month may have a file in each of several folders; all of them are taken.
     A chosen month without a file gives a warning, not an error.
     """
-    by_name = {str(a).rstrip("/").rsplit("/", 1)[-1]: a for a in available}
+    by_name: dict[str, list[str]] = {}
+    for path in available:
+        by_name.setdefault(str(path).rstrip("/").rsplit("/", 1)[-1], []).append(path)
     chosen = []
     for month in months:
         name = monthly_file_name(year, int(month))
         if name in by_name:
-            chosen.append(by_name[name])
+            chosen += by_name[name]
         else:
             warnings.warn(f"no trip file for {year:04d}-{int(month):02d} ({name})", stacklevel=2)
     return chosen

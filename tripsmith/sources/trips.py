@@ -113,10 +113,16 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def read_trip_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """Conformed trips from Parquet files of any mix of layouts: one scan per layout."""
-    layouts = group_by_layout(spark, paths)
-    return _union([conform(read_layout(spark, g)) for g in layouts])
+def read_trip_files(spark: SparkSession, paths: Iterable[str], path_column: str | None = None) -> DataFrame:
+    """Conformed trips from Parquet files of any mix of layouts: one scan per layout.
+
+    ``path_column`` names an added column with the full path of each row's file.
+    """
+    parts = [read_layout(spark, g) for g in group_by_layout(spark, paths)]
+    if path_column is None:
+        return _union([conform(p) for p in parts])
+    located = [p.select("*", F.col("_metadata.file_path").alias(path_column)) for p in parts]
+    return _union([conform(p, keep=(path_column,)) for p in located])
 
 
 def read_trips_all_columns(spark: SparkSession, paths: Iterable[str]) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,20 +19,23 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripsmith.functions import month_key
-from tripsmith.operators import is_complete, is_positive
-from tripsmith.operators.cleanse import reject_reason
+from tripsmith.operators import is_complete, is_positive, keep_positive
+from tripsmith.operators.cleanse import rejects
 from tripsmith.operators.zones import zones_are_broadcastable
 from tripsmith.plans.jobs import KEYED_COLUMNS, keyed_from_clean
 from tripsmith.schema import CANONICAL_COLUMNS, PICKUP, SOURCE_FILE, SURVIVOR_ORDER, TRIP_KEY
 from tripsmith.sources import parse_zone_lookup, read_trip_files, read_zone_lookup
 from tripsmith.streaming.landing import (
     BATCH_COLUMN,
+    FILE_COLUMN,
+    LANDED_PATH,
     LandingSource,
     conformed_stream,
     default_checkpoint,
     landed_files,
     read_batches,
     write_batch,
+    write_files,
 )
 
 CONFORMED_DDL = (
@@ -91,13 +93,14 @@ def start_incremental_ingest(
 
     Files of any layout may land in any order; each micro-batch groups its files
     by layout.  Non-Parquet files are ignored.  Rows are neither filtered nor
-    deduplicated.
+    deduplicated.  The table keeps each file's rows apart, so a new checkpoint over an
+    existing table takes the files again without repeating a row.
     """
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         paths = _batch_paths(batch)
         if paths:
-            write_batch(read_trip_files(spark, paths), table_dir, batch_id)
+            write_files(read_trip_files(spark, paths, LANDED_PATH), table_dir)
 
     stream = landed_files(spark, landing_dir, files_per_batch).writeStream.foreachBatch(ingest)
     return _start(spark, "ingest", table_dir, stream, checkpoint_dir, available_now, interval)
@@ -105,7 +108,13 @@ def start_incremental_ingest(
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
     """The conformed trip table built by the incremental ingest."""
-    return read_batches(spark, table_dir, CONFORMED_DDL).drop(BATCH_COLUMN)
+    return _read_files(spark, table_dir, CONFORMED_DDL)
+
+
+def _read_files(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """All rows of a table that keeps landed files apart; empty if none landed yet."""
+    table = _existing(spark, table_dir, f"{schema}, {FILE_COLUMN} string")
+    return spark.createDataFrame([], schema) if table is None else table.drop(FILE_COLUMN)
 
 
 # --- Quarantine ----------------------------------------------------------------------
@@ -121,19 +130,19 @@ def start_quarantine(
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Route each landed trip to the quarantine table (with its reason) or the passed table."""
+    """Route each landed trip to the quarantine table (with its reason) or the passed table.
+
+    Each table is written from the landed files themselves, so nothing is held on the
+    executors between the two writes.
+    """
 
     def route(batch: DataFrame, batch_id: int) -> None:
         paths = _batch_paths(batch)
         if not paths:
             return
-        routed = read_trip_files(spark, paths).withColumn("reject_reason", reject_reason())
-        routed = routed.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_batch(routed.where(F.col("reject_reason").isNotNull()), rejected_dir, batch_id)
-            write_batch(routed.where(F.col("reject_reason").isNull()).drop("reject_reason"), passed_dir, batch_id)
-        finally:
-            routed.unpersist()
+        trips = read_trip_files(spark, paths, LANDED_PATH)
+        write_files(rejects(trips), rejected_dir)
+        write_files(keep_positive(trips), passed_dir)
 
     stream = landed_files(spark, landing_dir, files_per_batch).writeStream.foreachBatch(route)
     return _start(spark, "quarantine", passed_dir, stream, checkpoint_dir, available_now, interval)
@@ -141,12 +150,12 @@ def start_quarantine(
 
 def read_quarantine(spark: SparkSession, rejected_dir: str) -> DataFrame:
     """Rejected trips with their reason."""
-    return read_batches(spark, rejected_dir, CONFORMED_DDL + ", reject_reason string").drop(BATCH_COLUMN)
+    return _read_files(spark, rejected_dir, CONFORMED_DDL + ", reject_reason string")
 
 
 def read_passed(spark: SparkSession, passed_dir: str) -> DataFrame:
     """Trips that passed every check."""
-    return read_batches(spark, passed_dir, CONFORMED_DDL).drop(BATCH_COLUMN)
+    return _read_files(spark, passed_dir, CONFORMED_DDL)
 
 
 # --- Hourly counts ---------------------------------------------------------------------
