@@ -14,13 +14,14 @@ from tripsmith.plans import (
     duplicates,
     jobs,
     lookup_checks,
+    monitoring,
     quality,
     reports,
     steps,
     user_functions,
 )
 
-MODULES = (jobs, steps, reports, quality, duplicates, lookup_checks, approx, audit, user_functions)
+MODULES = (jobs, steps, reports, quality, duplicates, lookup_checks, monitoring, approx, audit, user_functions)
 
 
 def _pairs():

@@ -6,7 +6,7 @@ import datetime as dt
 
 from tests.rows import T0, frame, trip, zones
 from tripsmith.operators import keep_positive
-from tripsmith.plans import duplicates, lookup_checks, quality
+from tripsmith.plans import duplicates, lookup_checks, monitoring, quality
 
 JUNE = "yellow_tripdata_2023-06.parquet"
 
@@ -83,3 +83,33 @@ def test_lookup_conflicts(spark):
         ("repeated", "Yard"),
         ("unreadable", "Quay"),
     ]
+
+
+def test_refund_pairs(spark):
+    back = {"fare_amount": -12.5, "tip_amount": -2.5, "total_amount": -15.0}
+    trips = frame(
+        spark,
+        trip(),
+        trip(),  # a repeat counts once
+        trip(**back),
+        trip(**back, payment_type=4),  # a second reversal of the same original
+        trip(**{**back, "fare_amount": None}),  # no original with a NULL fare
+        trip(**back, source_file=JUNE),  # its original is in another file
+        trip(total_amount=float("nan"), PULocationID=11),
+        trip(tip_amount=0.0, PULocationID=12),
+        trip(**{**back, "tip_amount": 0.0}, PULocationID=12),
+    )
+    columns = ("PULocationID", "source_file", "n_reversals", "n_matched", "refunded_total")
+    may = "yellow_tripdata_2023-05.parquet"
+    assert _rows(monitoring.refund_pairs(trips), *columns) == [
+        (10, may, 3, 1, 15.0),
+        (10, JUNE, 1, 0, 0.0),
+        (12, may, 1, 1, 15.0),
+    ]
+
+
+def test_speed_bands_exclude_their_edge(spark):
+    # 15 minutes: 6.25 miles are 25 mph
+    trips = frame(spark, trip(trip_distance=6.25), trip(trip_distance=6.5), trip(tpep_dropoff_datetime=T0))
+    found = monitoring.zone_pair_speed_bands(trips).collect()
+    assert {r.over_mph: r.n_trips for r in found} == {10: 1, 25: 1, None: 1}
