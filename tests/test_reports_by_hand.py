@@ -113,3 +113,23 @@ def test_speed_bands_exclude_their_edge(spark):
     trips = frame(spark, trip(trip_distance=6.25), trip(trip_distance=6.5), trip(tpep_dropoff_datetime=T0))
     found = monitoring.zone_pair_speed_bands(trips).collect()
     assert {r.over_mph: r.n_trips for r in found} == {10: 1, 25: 1, None: 1}
+
+
+def test_peak_counts_trips_over_midnight_and_not_those_that_just_ended(spark):
+    def ride(start, end):
+        return trip(tpep_pickup_datetime=start, tpep_dropoff_datetime=end)
+
+    first, second = dt.datetime(2023, 5, 1), dt.datetime(2023, 5, 2)
+    hour = dt.timedelta(hours=1)
+    trips = frame(
+        spark,
+        ride(first + hour, first + 2 * hour),
+        ride(first + 2 * hour, first + 3 * hour),  # starts as the one before ends
+        ride(second - hour, second + hour),
+        ride(second - 2 * hour, second),  # ends at midnight, so only on the first date
+    )
+    found = monitoring.in_progress_peak(trips)
+    assert _rows(found, "trip_date", "peak_trips", "peak_at") == [
+        (first.date(), 2, second - hour),
+        (second.date(), 1, second),
+    ]

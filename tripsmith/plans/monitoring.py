@@ -1,4 +1,4 @@
-"""Reports for watching the trip data: speeds by zone pair, refunds, and how complete months are."""
+"""Reports for watching the trips: speeds by zone pair, refunds, month completeness, busiest moments."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from tripsmith.functions import avg_speed_mph, duration_whole, month_key, month_
 from tripsmith.operators import keep_positive
 from tripsmith.plans import sql_common as sql
 from tripsmith.plans.jobs import cleanse
-from tripsmith.schema import PICKUP, SOURCE_FILE, TRIP_KEY
+from tripsmith.schema import DROPOFF, PICKUP, SOURCE_FILE, TRIP_KEY
 from tripsmith.warehouse import TRIP_FILES, TripWarehouse
 
 SPEED_EDGES_MPH = (10, 25, 50, 100)
@@ -89,6 +89,37 @@ def month_completeness(valid: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
+def in_progress_peak(cleansed: DataFrame) -> DataFrame:
+    """The most trips under way at one moment of each date, and the earliest such moment.
+
+    A trip is under way from its pickup until just before its dropoff, and is cut at
+    midnight. Starts and ends are summed per instant first, so the running count of a date
+    covers its different instants, however many trips it has.
+    """
+    start, end = F.col(PICKUP), F.col(DROPOFF)
+    last = F.to_date(end - F.expr("INTERVAL '0.000001' SECOND"))
+    midnight = F.col("trip_date").cast("timestamp_ntz")
+    next_midnight = F.date_add("trip_date", 1).cast("timestamp_ntz")
+    events = F.array(
+        F.struct(F.greatest(start, midnight).alias("at"), F.lit(1).alias("change")),
+        F.struct(F.least(end, next_midnight).alias("at"), F.lit(-1).alias("change")),
+    )
+    instants = (
+        cleansed.where(end > start)
+        .select(PICKUP, DROPOFF, F.explode(F.sequence(F.to_date(start), last)).alias("trip_date"))
+        .select("trip_date", F.inline(events))
+        .groupBy("trip_date", "at")
+        .agg(F.sum("change").alias("change"))
+    )
+    so_far = Window.partitionBy("trip_date").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        instants.select("trip_date", "at", F.sum("change").over(so_far).alias("under_way"))
+        .groupBy("trip_date")
+        .agg(F.min(F.struct((-F.col("under_way")).alias("fewer"), "at")).alias("peak"))
+        .select("trip_date", (-F.col("peak.fewer")).alias("peak_trips"), F.col("peak.at").alias("peak_at"))
+    )
+
+
 # --- Reports over a data folder -----------------------------------------------------
 
 
@@ -108,6 +139,11 @@ def trips_month_completeness(spark: SparkSession, folder: str) -> DataFrame:
     return month_completeness(keep_positive(wh.conformed()), wh.table(TRIP_FILES))
 
 
+def trips_in_progress_peak(spark: SparkSession, folder: str) -> DataFrame:
+    """The most cleansed trips under way at the same moment of each date."""
+    return in_progress_peak(cleanse(TripWarehouse(spark, folder).conformed()))
+
+
 # --- DuckDB statements of the same results, for checks ----------------------------
 
 TRIPS_ZONE_PAIR_SPEED_BANDS_SQL = sql.with_ctes(
@@ -120,6 +156,26 @@ FROM (SELECT *, CASE WHEN d > 0 THEN trip_distance / (CAST(d AS DOUBLE) / CAST(3
 GROUP BY ALL""",
 )
 
+_TRIP_DAYS_CTE = """trip_days AS (
+    SELECT tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d, unnest(generate_series(
+        date_trunc('day', tpep_pickup_datetime), tpep_dropoff_datetime - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS day
+    FROM cleansed WHERE tpep_dropoff_datetime > tpep_pickup_datetime)"""
+
+TRIPS_IN_PROGRESS_PEAK_SQL = sql.with_ctes(
+    [*sql.CLEANSED_CHAIN, _TRIP_DAYS_CTE],
+    """SELECT trip_date, CAST(under_way AS BIGINT) AS peak_trips, moment AS peak_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY trip_date ORDER BY under_way DESC, moment) AS place FROM (
+        SELECT trip_date, moment, sum(n) OVER (PARTITION BY trip_date ORDER BY moment) AS under_way FROM (
+            SELECT trip_date, moment, sum(change) AS n FROM (
+                SELECT CAST(day AS DATE) AS trip_date, greatest(day, p) AS moment, 1 AS change FROM trip_days
+                UNION ALL
+                SELECT CAST(day AS DATE), least(day + INTERVAL 1 DAY, d), -1 FROM trip_days
+            ) GROUP BY ALL
+        )
+    )
+) WHERE place = 1""",
+)
+
 TRIPS_MONTH_COMPLETENESS_SQL = sql.with_ctes(
     [sql.CONFORMED_CTE, sql.COMPLETE_CTE, sql.VALID_CTE],
     """SELECT pickup_month, source_file, landed_at, new_trips, CAST(sum(new_trips) OVER files AS BIGINT) AS known_trips,
