@@ -16,7 +16,7 @@ from tripsmith.llm.licenses import find_licenses
 from tripsmith.llm.lm import SubwordLattice, score_documents
 from tripsmith.llm.quality import keep_good, quality_statistics
 from tripsmith.llm.toxicity import drop_toxic, label_model, score_documents as score_toxicity
-from tripsmith.llm.urls import judge_urls
+from tripsmith.llm.urls import UrlRule, judge_urls
 
 
 def plain_statistics(text):
@@ -110,10 +110,27 @@ def test_urls(spark):
 
 
 def test_templates_learn_from_rules(spark):
-    bad = [f"http://s.net/{'fr' if i % 2 else 'es'}/{i}" for i in range(60)]
+    rules = (UrlRule("s.net/shop/1", "block"), UrlRule("s.net/blog/1", "allow"))
+    urls = [f"http://s.net/{branch}/{i}" for branch in ("shop", "blog", "news") for i in (*range(10, 20), 7)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {urls[r.page_id]: r.verdict for r in judge_urls(pages, rules).collect()}
+    assert {b: found[f"http://s.net/{b}/7"] for b in ("shop", "blog", "news")} == {"shop": "block", "blog": "allow", "news": "allow"}
+
+
+@pytest.mark.parametrize("labelled", [6, 60, 600])
+def test_templates_without_labelled_pages_are_allowed(spark, labelled):
+    bad = [f"http://s.net/{'fr' if i % 2 else 'es'}/{i}" for i in range(labelled)]
     pages = spark.createDataFrame([(i, u) for i, u in enumerate([*bad, "http://s.net/en/7", "http://t.org/en/7"])], "page_id long, url string")
     found = {r.page_id: r.verdict for r in judge_urls(pages).collect()}
-    assert found[60] == "block"
+    assert found == {i: "block" if i < labelled else "allow" for i in range(labelled + 2)}
+
+
+def test_allowed_pages_of_a_template_outweigh_its_host(spark):
+    rules = (UrlRule("s.net/shop/", "block"), UrlRule("s.net/blog/1", "allow"))
+    urls = [*(f"http://s.net/shop/{i}" for i in range(100)), "http://s.net/blog/1", "http://s.net/blog/2"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r.verdict for r in judge_urls(pages, rules).collect()}
+    assert found[99] == "block" and found[100] == found[101] == "allow"
 
 
 def test_lattice_sums_all_segmentations():

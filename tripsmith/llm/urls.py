@@ -22,7 +22,7 @@ LEAST_SHARE = 0.02
 STRENGTH = 5.0
 #: Branches whose blocked pages differ by less than so many standard deviations are merged.
 SIMILAR = 2.0
-#: Share of blocked pages, smoothed, from which a template is rejected.
+#: Share of blocked pages, among a template's own and smoothed, from which it is rejected.
 LEAST_PURITY = 0.8
 
 
@@ -70,7 +70,10 @@ def segment(path: Column, level: int) -> Column:
 
 
 def template_purity(pages: DataFrame) -> DataFrame:
-    """(host, s1, s2, s3, purity): the smoothed share of blocked pages of every path template.
+    """(host, s1, s2, s3, own, purity): the share of blocked pages of every path template.
+
+    ``own`` is the share among the template's own labelled pages, null if it has none;
+    ``purity`` is smoothed by the branches above it.
 
     ``pages`` holds host, segments s1 to s3 and the rules' verdict, null without a rule.
     Segments are generalised from the host down: where a branch has many different ones,
@@ -106,11 +109,16 @@ def template_purity(pages: DataFrame) -> DataFrame:
         rated = (
             tree.groupBy(*branch)
             .agg(*counts)
-            .join(rated.withColumnRenamed("purity", "above"), parent)
-            .select(*branch, purity_below().alias("purity"))
+            .join(rated.select(*parent, F.col("purity").alias("above")), parent)
+            .select(*branch, purity_below().alias("purity"), own_share().alias("own"))
         )
         parent = branch
-    return tree.join(rated, parent).select("host", *segments, "purity")
+    return tree.join(rated, parent).select("host", *segments, "own", "purity")
+
+
+def own_share() -> Column:
+    """A branch's share of blocked pages by its counts alone, null without labelled pages."""
+    return F.when(F.col("labelled") > 0, F.col("blocked") / F.col("labelled"))
 
 
 def purity_below() -> Column:
@@ -128,7 +136,8 @@ def judge_urls(
 
     The longest fitting rule decides. The pages it labels also teach a tree of path
     templates, which decides on the others: those whose template holds mostly blocked
-    pages are blocked. Without any labelled page, all others are allowed.
+    pages are blocked. A template without labelled pages of its own is allowed, whatever
+    the branches beside it hold.
     """
     host, path = url_parts(F.col(url))
     parts = pages.select(F.col(id).alias("page_id"), host.alias("host"), path.alias("path"))
@@ -140,7 +149,8 @@ def judge_urls(
         *(segment(F.col("path"), i).alias(f"s{i}") for i in range(1, LEVELS + 1)),
     )
     keys = ["host", *(f"s{i}" for i in range(1, LEVELS + 1))]
-    learnt = F.when(F.col("purity") >= LEAST_PURITY, F.lit(BLOCK)).otherwise(F.lit(ALLOW))
+    rejected = (F.col("own") >= LEAST_PURITY) & (F.col("purity") >= LEAST_PURITY)
+    learnt = F.when(rejected, F.lit(BLOCK)).otherwise(F.lit(ALLOW))
     return judged.join(template_purity(judged), keys).select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", learnt).alias("verdict")
     )
