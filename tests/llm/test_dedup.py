@@ -75,6 +75,12 @@ def test_near_duplicates_of_odd_documents(spark, odd_documents):
     assert keep_one(odd_documents.limit(0)).count() == 0
 
 
+def test_different_texts_with_one_id_stay(spark):
+    texts = [(1, prose(60, 1)), (5, prose(60, 1)), (5, prose(60, 2)), (5, prose(60, 3)), (5, prose(60, 3)), (None, "x")]
+    kept = keep_one(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([texts[0], texts[2], texts[3], texts[5]], key=str)
+
+
 def test_near_duplicates_without_ids(spark):
     rows = spark.createDataFrame([(None, prose(60, 1)), (5, prose(60, 1)), (None, "x")], "doc_id long, text string")
     assert keep_one(rows).count() == 3

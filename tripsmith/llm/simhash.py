@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -184,13 +185,30 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, that with the smallest id.
 
-    Columns are unchanged. Of rows that repeat the id, one stays. Rows without an id
-    all stay, since nothing tells which of them to keep.
+    Columns are unchanged. Different texts that share an id are different documents.
+    Rows without an id all stay, since nothing tells which of them to keep.
     """
     found = near_duplicates(docs, max_bits)
     gone = found.where("doc_id <> component_id").select("doc_id").distinct()
     kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
     if found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
         return kept
-    named = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return named.union(kept.where("doc_id is null"))
+    return keep_one_text(docs, max_bits).union(docs.where("doc_id is null"))
+
+
+def keep_one_text(docs: DataFrame, max_bits: int) -> DataFrame:
+    """One row with an id of each near-duplicate group, where ids don't tell documents apart."""
+
+    @F.pandas_udf("long")
+    def printed(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(t) for t in texts], dtype="int64")
+
+    rows = materialize(
+        docs.where("doc_id is not null").select(
+            F.col("doc_id").alias("id"), printed("text").alias("fingerprint"), F.struct(*docs.columns).alias("row")
+        )
+    )
+    nodes = rows.select("fingerprint", F.col("fingerprint").alias("node")).distinct()
+    parts = connected_components(links(nodes, max_bits)).withColumnRenamed("node", "fingerprint")
+    group = F.coalesce("component", "fingerprint")
+    return rows.join(parts, "fingerprint", "left").groupBy(group).agg(F.min_by("row", "id").alias("row")).select("row.*")
