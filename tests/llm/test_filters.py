@@ -6,11 +6,13 @@ import itertools
 import math
 import re
 from collections import Counter
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import prose
+from tripsmith.llm import toxicity
 from tripsmith.llm.bpe import byte_bpe, tokenizer_path
 from tripsmith.llm.licenses import find_licenses
 from tripsmith.llm.lm import SubwordLattice, score_documents
@@ -60,6 +62,15 @@ def test_toxic_documents_are_found(spark):
     assert kept.columns == docs.columns and kept.count() == 480
 
 
+def test_each_insult_takes_one_voter(spark):
+    # made-up insults, each in toxic texts of its own
+    insults = ["grobnakel", "vilesnort", "mugwompish", "zarfling", "zarfmonk"]
+    rows = [(f"{prose(20, i)} {insults[i % 5]}", 1) for i in range(50)] + [(prose(20, i), 0) for i in range(50)]
+    with mock.patch.object(toxicity, "VOTERS", 6):
+        found = toxicity.find_voters(spark.createDataFrame(rows, "text string, toxic int"), 50, 50)
+    assert sorted(found) == ["grobnakel", "mugwompis", "vilesnort", "zarf", "zarfling", "zarfmonk"]
+
+
 def test_toxicity_without_examples(spark, odd_documents):
     none = spark.createDataFrame([(0, 0), (None, 1), (3, None)], "doc_id long, toxic int")
     assert drop_toxic(odd_documents, none).count() == 10

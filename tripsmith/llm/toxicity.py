@@ -147,6 +147,22 @@ class ToxicityModel:
         return score(text)
 
 
+def without_repeats(entries: DataFrame) -> DataFrame:
+    """``entries`` (entry, toxic, clean) without those that always stand for the same words as another.
+
+    A beginning and a longer one with equal counts are found in the same places. The
+    longest stays, but rather without the final space, so that it finds inflected forms.
+    """
+    counts, whole = ["toxic", "clean"], F.col("entry").endswith(" ")
+    parts = entries.where(~whole)
+    shorter = parts.select(F.expr("left(entry, length(entry) - 1)").alias("entry"), *counts)
+    stems = parts.select(F.col("entry").alias("stem"), *counts)
+    words = entries.where(whole).withColumn("stem", F.substring(F.rtrim("entry"), 1, LONGEST))
+    return parts.join(shorter, ["entry", *counts], "left_anti").unionByName(
+        words.join(stems, ["stem", *counts], "left_anti").select("entry", *counts)
+    )
+
+
 def find_voters(labelled: DataFrame, toxic: int, clean: int) -> list[str]:
     """Word beginnings that are far more frequent in toxic documents, the most telling first."""
 
@@ -181,12 +197,8 @@ def find_voters(labelled: DataFrame, toxic: int, clean: int) -> list[str]:
     )
     share, other = F.col("toxic") / toxic, (F.col("clean") + 1) / (clean + 1)
     telling = share * F.log(share / other)
-    rows = (
-        sums.where((share >= LEAST_SHARE) & (F.col("toxic") >= 3) & (share >= LEAST_LIFT * other))
-        .orderBy(telling.desc(), "entry")
-        .limit(VOTERS)
-        .collect()
-    )
+    fit = materialize(sums.where((share >= LEAST_SHARE) & (F.col("toxic") >= 3) & (share >= LEAST_LIFT * other)))
+    rows = without_repeats(fit).orderBy(telling.desc(), "entry").limit(VOTERS).collect()
     return [r["entry"] for r in rows]
 
 
