@@ -16,7 +16,7 @@ from tripsmith.llm import toxicity
 from tripsmith.llm.bpe import byte_bpe, tokenizer_path
 from tripsmith.llm.licenses import find_licenses
 from tripsmith.llm.lm import SubwordLattice, score_documents
-from tripsmith.llm.quality import keep_good, quality_statistics
+from tripsmith.llm.quality import keep_good, quality_statistics, repeated_words, words
 from tripsmith.llm.toxicity import drop_toxic, label_model, score_documents as score_toxicity
 from tripsmith.llm.urls import UrlRule, judge_urls
 
@@ -38,6 +38,13 @@ def test_quality_statistics(spark, odd_documents):
     assert {r.doc_id: tuple(r[n] for n in names) for r in quality_statistics(docs).collect()} == want
 
 
+def test_repeats_in_a_text_of_millions_of_words(spark):
+    # an invented text: numbers that never repeat, between two copies of three words
+    text = f"one two three {' '.join(map(str, range(4_194_294)))} one two three"
+    docs = spark.createDataFrame([(text,)], "text string")
+    assert docs.select(repeated_words(words(F.col("text")))).first()[0] == 6
+
+
 def test_good_documents_stay(spark):
     texts = [prose(200, 1), prose(20, 2), "Word " * 200, prose(200, 3).upper(), " | ".join(prose(200, 4).split()), None]
     docs = spark.createDataFrame([(i, t, "w") for i, t in enumerate(texts)], "doc_id long, text string, w string")

@@ -51,11 +51,9 @@ def repeated_words(found: Column) -> Column:
     """Words that stand in a three-word window found twice or more.
 
     Most texts repeat no window, which the number of different window hashes tells. For
-    the others, each hash gets its position in the lowest bits, as many as the text
-    needs, so that equal windows are neighbours once the numbers are sorted. The other
-    bits hold the hash: 55 for a text of 500 words, where a false match is expected once
-    in 10^11 texts. Overlapping windows share words, so each adds at most its distance
-    to the next.
+    the others, hashes are sorted with their positions, so that equal windows are
+    neighbours. Overlapping windows share words, so each adds at most its distance to the
+    next.
     """
 
     def windows(w: Column) -> Column:
@@ -63,16 +61,10 @@ def repeated_words(found: Column) -> Column:
         hashes = F.zip_with(pairs, F.slice(w, 3, F.size(w)), lambda a, b: F.xxhash64(a, b))
         return F.slice(hashes, 1, F.size(w) - 2)
 
-    def starts(placed: Column, bits: Column) -> Column:
+    def starts(placed: Column) -> Column:
         """Where the windows found twice start, given the sorted hashes with positions."""
-        mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
         twice = F.zip_with(
-            placed,
-            rest(placed),
-            lambda a, b: F.when(
-                F.call_function("shiftright", a.bitwiseXOR(b), bits) == 0,
-                F.array(a.bitwiseAND(mask), b.bitwiseAND(mask)),
-            ),
+            placed, rest(placed), lambda a, b: F.when(a["hash"] == b["hash"], F.array(a["at"], b["at"]))
         )
         return F.sort_array(F.array_distinct(F.flatten(F.filter(twice, lambda x: x.isNotNull()))))
 
@@ -81,15 +73,12 @@ def repeated_words(found: Column) -> Column:
         each = F.zip_with(at, rest(at), lambda a, b: F.least(window, F.coalesce(b - a, window)))
         return F.aggregate(each, F.lit(0).cast("long"), lambda a, b: a + b)
 
-    def repeats(hashes: Column, bits: Column) -> Column:
-        placed = F.transform(
-            hashes, lambda h, i: F.call_function("shiftleft", h, bits).bitwiseOR(i.cast("long"))
-        )
-        return bound(F.sort_array(placed), lambda p: bound(starts(p, bits), covered))
+    def repeats(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.cast("long").alias("at")))
+        return bound(F.sort_array(placed), lambda p: bound(starts(p), covered))
 
     def count(hashes: Column) -> Column:
-        found = bound(F.length(F.bin(F.size(hashes))), lambda bits: repeats(hashes, bits))
-        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), found).otherwise(none)
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), repeats(hashes)).otherwise(none)
 
     none = F.lit(0).cast("long")
     return bound(found, lambda w: F.when(F.size(w) > 3, bound(windows(w), count)).otherwise(none))
