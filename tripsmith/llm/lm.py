@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripsmith.llm.bpe import ByteBpe, byte_bpe, tokenizer_path
+from tripsmith.llm.runs import run_starts
 from tripsmith.llm.storage import materialize
 
 #: Bytes of text whose words are listed together.
@@ -192,22 +193,17 @@ def score_documents(
     end_log = math.log10((ends + 1) / (counts.sum() + len(counts) + ends + 1))
     each = math.log10(tokens + distinct + 1)
 
-    def total(bags: pa.Table, words: pa.Table) -> pa.Table:
-        size = words.num_rows
-        base, log, seen = np.zeros(size), np.zeros(size), np.zeros(size, np.int64)
-        at = words.column("at").to_numpy()
-        c = words.column("c").to_numpy()
-        base[at], log[at], seen[at] = np.log10(c + 1), words.column("log").to_numpy() / math.log(10), c > 0
+    def total(rows: pa.RecordBatch, words: tuple[np.ndarray, ...]) -> pa.RecordBatch:
         found = []
-        for bag in bags.column("bag").to_pylist():
+        for bag in rows.column("bag").to_pylist():
             number, times = np.frombuffer(bag, "<u4").reshape(2, -1)
-            found.append((times @ seen[number], times @ base[number], times @ log[number]))
+            found.append([times @ values[number] for values in words])
         known, base_sum, log_sum = np.array(found, float).reshape(-1, 3).T
-        n = bags.column("n_words").to_numpy() + 1
-        return pa.table(
+        n = rows.column("n_words").to_numpy() + 1
+        return pa.RecordBatch.from_pydict(
             {
-                "doc_id": bags.column("doc_id"),
-                "held_out": bags.column("held_out"),
+                "doc_id": rows.column("doc_id"),
+                "held_out": rows.column("held_out"),
                 "n_tokens": n,
                 "n_known": known.astype(np.int64) + (ends > 0),
                 "train_tokens": np.full(len(n), tokens, np.int64),
@@ -216,12 +212,31 @@ def score_documents(
             }
         )
 
+    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Keeps one block's word scores at a time, while its documents pass by."""
+        block, parts = None, []
+        for batch in batches:
+            starts = np.flatnonzero(run_starts(batch, ["block"])).tolist()
+            for a, b in zip(starts, [*starts[1:], batch.num_rows], strict=True):
+                rows = batch.slice(a, b - a)
+                if rows.column("block")[0].as_py() != block:
+                    block, parts = rows.column("block")[0].as_py(), []
+                listed = rows.num_rows - rows.column("at").null_count
+                if listed:
+                    c, log = (rows.column(k).slice(0, listed).to_numpy() for k in ("c", "log"))
+                    parts.append((c > 0, np.log10(c + 1), log / math.log(10)))
+                if listed < rows.num_rows:
+                    parts = [tuple(map(np.concatenate, zip(*parts, strict=True))) if parts else (np.zeros(0),) * 3]
+                    yield total(rows.slice(listed), parts[0])
+
     return (
-        bags.select("block", "doc_id", "held_out", "n_words", "bag")
-        .groupBy("block")
-        .cogroup(words.join(scored, "word").selectExpr("block as of", "at", "c", "log").groupBy("of"))
-        .applyInArrow(
-            total,
+        words.join(scored, "word")
+        .select("block", "at", "c", "log")
+        .unionByName(bags.select("block", "doc_id", "held_out", "n_words", "bag"), allowMissingColumns=True)
+        .repartition("block")
+        .sortWithinPartitions("block", F.col("at").asc_nulls_last())
+        .mapInArrow(
+            totals,
             "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
         )
     )
