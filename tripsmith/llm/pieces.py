@@ -1,39 +1,30 @@
-"""SentencePiece encoding through one table of all distinct marked words."""
+"""SentencePiece encoding through a table of distinct marked words."""
 
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tripsmith.llm.bpe import tokenizer_path
-from tripsmith.llm.storage import materialize
 
 PIECE_FILE = "piece_bpe_32k.model"
 #: Stands for a space inside SentencePiece; texts that hold it mean a space by it.
 MARK = "▁"
-#: Bytes of text whose distinct words are listed together.
-BLOCK_BYTES = 16_000_000
-#: Words that a task keeps segmented before it starts anew.
-KEPT_WORDS = 2_000_000
+#: Distinct words that a task keeps segmented before it starts a new table.
+KEPT_WORDS = 1_000_000
 #: Bytes of text in one batch of results.
 BATCH_BYTES = 4_000_000
 #: A word with the spaces before it.
 MARKED_WORD = re.compile(" ( *[^ ]*)")
 
-LISTED = "block long, bucket int, words string, doc_id long, places binary"
-SEGMENTED = "block long, bucket int, ids binary, lengths binary, doc_id long, places binary"
-
-
 @lru_cache(maxsize=2)
 def piece_model(path: str) -> SentencePieceProcessor:
     """One model for each worker process and file."""
@@ -55,122 +46,44 @@ def marked_words(text: str) -> list[str]:
     return MARKED_WORD.findall(f" {text.replace(MARK, ' ')}") if text else []
 
 
-def segment(model: SentencePieceProcessor, words: list[str]) -> list[list[int]]:
-    """The ids of marked words. Encoding adds the mark that each of them lacks, but not to nothing."""
-    lone = [model.piece_to_id(MARK)]
-    return [ids or lone for ids in model.encode(words, num_threads=1)]
-
-
-def listed_words(docs: DataFrame, buckets: int) -> DataFrame:
-    """The distinct marked words of each block of documents, and each document by their numbers.
-
-    Rows with ``words`` hold those of one ``block`` whose hash falls into ``bucket``,
-    joined by marks. A block's words are numbered from 0, bucket by bucket. Rows with
-    ``places`` are documents: the number of each word, in order.
-    """
-    schema = pa.schema(
-        [("block", pa.int64()), ("bucket", pa.int32()), ("words", pa.string()), ("doc_id", pa.int64()), ("places", pa.binary())]
-    )
-
-    def batch(block: int, **columns) -> pa.RecordBatch:
-        size = len(next(iter(columns.values())))
-        columns["block"] = [block] * size
-        return pa.RecordBatch.from_arrays(
-            [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in schema],
-            schema=schema,
-        )
-
-    def close(block: int, number: dict[str, int], docs: list[tuple]) -> Iterator[pa.RecordBatch]:
-        words = np.array(list(number), dtype=object)
-        bucket = np.fromiter((zlib.crc32(w.encode()) % buckets for w in number), np.int64, len(number))
-        order = np.argsort(bucket, kind="stable")
-        place = np.empty(len(order), "<u4")
-        place[order] = np.arange(len(order))
-        found, starts = np.unique(bucket[order], return_index=True)
-        parts = [MARK.join(part) for part in np.split(words[order], starts[1:])] if len(found) else []
-        yield batch(block, bucket=found, words=parts)
-        for at in range(0, len(docs), 1_000):
-            ids, firsts = zip(*docs[at : at + 1_000], strict=True)
-            yield batch(block, doc_id=ids, places=[place[f].tobytes() for f in firsts])
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        number: dict[str, int] = {}
-        docs: list[tuple] = []
-        size = 0
-        for rows in batches:
-            for doc, text in zip(*rows.columns, strict=True):
-                words = marked_words(text.as_py() or "")
-                numbers = [number.setdefault(w, len(number)) for w in words]
-                docs.append((doc.as_py(), np.array(numbers, "<u4")))
-                size += sum(map(len, words)) + len(words)
-                if size >= BLOCK_BYTES:
-                    yield from close(block, number, docs)
-                    number, docs, size = {}, [], 0
-                    block += 1
-        yield from close(block, number, docs)
-
-    return docs.mapInArrow(listed, LISTED)
-
-
-def segmented_words(words: DataFrame, path: str) -> DataFrame:
-    """The ids of every listed word, block by block and bucket by bucket.
-
-    All blocks' words of a bucket meet in one task, which segments each distinct one once.
-    """
-
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = piece_model(path)
-        known: dict[str, list[int]] = {}
-        for rows in batches:
-            ids, lengths = [], []
-            for joined in rows.column("words"):
-                words = joined.as_py().split(MARK)
-                if len(known) > KEPT_WORDS:
-                    known.clear()
-                new = [w for w in words if w not in known]
-                known.update(zip(new, segment(model, new), strict=True))
-                found = [known[w] for w in words]
-                lengths.append(np.fromiter(map(len, found), "<u4", len(found)))
-                ids.append(np.fromiter(chain.from_iterable(found), "<u4", int(lengths[-1].sum())))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    rows.column("block"),
-                    rows.column("bucket"),
-                    *(pa.array([a.tobytes() for a in found], pa.binary()) for found in (ids, lengths)),
-                    pa.nulls(rows.num_rows, pa.int64()),
-                    pa.nulls(rows.num_rows, pa.binary()),
-                ],
-                ["block", "bucket", "ids", "lengths", "doc_id", "places"],
-            )
-
-    return words.select("block", "bucket", "words").repartition("bucket").mapInArrow(of, SEGMENTED)
-
-
-class BlockIds:
-    """The ids of a block's words by number; its buckets are added in order."""
-
-    def __init__(self):
-        self.ids, self.lengths = [], []
-        self.starts = None
-
-    def add(self, ids: bytes, lengths: bytes) -> None:
-        self.ids.append(np.frombuffer(ids, "<u4"))
-        self.lengths.append(np.frombuffer(lengths, "<u4"))
-
-    def text(self, places: bytes) -> np.ndarray:
-        """The ids of a text, given the numbers of its words."""
-        if not places:
-            return np.zeros(0, np.int32)
-        if self.starts is None:
-            self.flat = np.concatenate(self.ids).astype(np.int32)
-            self.sizes = np.concatenate(self.lengths).astype(np.int64)
-            self.starts = np.cumsum(self.sizes) - self.sizes
-            self.ids = self.lengths = None
-        words = np.frombuffer(places, "<u4")
-        sizes = self.sizes[words]
+class WordTable:
+    """The ids of every distinct marked word seen so far, under the word's number."""
+
+    def __init__(self, model: SentencePieceProcessor):
+        self.model = model
+        self.lone = [model.piece_to_id(MARK)]
+        self.clear()
+
+    def clear(self) -> None:
+        self.number: dict[str, int] = {}
+        self.ids = np.zeros(0, np.int32)
+        self.ends = np.zeros(1, np.int64)
+
+    def add(self, words: list[str]) -> None:
+        """Segment new words. Encoding puts back the mark that each lacks, but not before nothing."""
+        found = [ids or self.lone for ids in self.model.encode(words, num_threads=1)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        new = np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))
+        self.ids = np.concatenate([self.ids, new])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text: every word's number stands at its position and is replaced by its ids."""
+        if len(self.number) > KEPT_WORDS:
+            self.clear()
+        before = len(self.number)
+        numbers = [
+            np.array([self.number.setdefault(w, len(self.number)) for w in marked_words(t)], np.int64) for t in texts
+        ]
+        if len(self.number) > before:
+            self.add(list(islice(self.number, before, None)))
+        return [self.joined(n) for n in numbers]
+
+    def joined(self, words: np.ndarray) -> np.ndarray:
+        starts = self.ends[words]
+        sizes = self.ends[words + 1] - starts
         ends = np.cumsum(sizes)
-        return self.flat[np.repeat(self.starts[words] - ends + sizes, sizes) + np.arange(ends[-1])]
+        return self.ids[np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())]
 
 
 def encode_documents(
@@ -179,58 +92,39 @@ def encode_documents(
     """(doc_id, ids, decoded) of every row of ``docs``, as the SentencePiece file ``model`` has them.
 
     No piece may span two marked words; the ids of a text are then those of its marked
-    words, in order. Blocks of documents list their distinct words, equal words of all
-    blocks meet by their hash and are segmented once, and the ids go back to the blocks,
-    whose documents then pass by one after another. Null and empty texts give no ids and
-    an empty text; repeated rows are each returned, and so are rows without an id.
+    words, in order. Each task keeps a table of distinct words, segments a word when it
+    first meets it, and joins the ids back by position. Null and empty texts give no ids
+    and an empty text; repeated rows are each returned, and so are rows without an id.
     """
     path = model or tokenizer_path(name=PIECE_FILE)
     if not words_stay_apart(piece_model(path)):
         raise ValueError(f"pieces of {path} span several words")
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    listed = materialize(
-        listed_words(docs.select(F.col(id).cast("long").alias("doc_id"), F.col(text).alias("text")), buckets)
-    )
-    rows = segmented_words(listed.where("words is not null"), path).union(
-        listed.where("places is not null").selectExpr(
-            "block", "bucket", "cast(null as binary)", "cast(null as binary)", "doc_id", "places"
-        )
-    )
 
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = piece_model(path)
-        block, table = None, BlockIds()
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = WordTable(piece_model(path))
 
-        def result(found: list[tuple]) -> pa.RecordBatch:
-            docs, ids, texts = zip(*found, strict=True)
+        def result(rows: list[tuple]) -> pa.RecordBatch:
+            docs, texts = zip(*rows, strict=True)
+            ids = table.encode(texts)
             ends = np.cumsum([0, *map(len, ids)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
+            decoded = [table.model.decode(i.tolist()) if len(i) else "" for i in ids]
             return pa.RecordBatch.from_arrays(
-                [pa.array(docs, pa.int64()), lists, pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"]
+                [pa.array(docs, pa.int64()), lists, pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"]
             )
 
-        found, size = [], 0
-        for rows in batches:
-            for of, _, ids, lengths, doc, places in zip(*rows.columns, strict=True):
-                if of.as_py() != block:
-                    block, table = of.as_py(), BlockIds()
-                if ids.is_valid:
-                    table.add(ids.as_py(), lengths.as_py())
-                    continue
-                own = table.text(places.as_py())
-                found.append((doc.as_py(), own, model.decode(own.tolist()) if len(own) else ""))
-                size += len(found[-1][2]) + 1
+        rows, size = [], 0
+        for batch in batches:
+            for doc, text in zip(*batch.columns, strict=True):
+                rows.append((doc.as_py(), text.as_py() or ""))
+                size += len(rows[-1][1]) + 1
                 if size > BATCH_BYTES:
-                    yield result(found)
-                    found, size = [], 0
-        if found:
-            yield result(found)
-
-    return (
-        rows.repartition("block")
-        .sortWithinPartitions("block", F.col("bucket").asc_nulls_last())
-        .mapInArrow(joined, "doc_id long, ids array<int>, decoded string")
-    )
+                    yield result(rows)
+                    rows, size = [], 0
+        if rows:
+            yield result(rows)
+
+    return docs.select(F.col(id).cast("long"), text).mapInArrow(encoded, "doc_id long, ids array<int>, decoded string")
 
 
 def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
