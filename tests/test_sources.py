@@ -53,6 +53,19 @@ def test_layouts_group_files(spark, landed):
     assert sizes == [1, 2]
 
 
+def test_finding_layouts_takes_few_jobs(spark, scratch):
+    paths = []
+    for i in range(40):  # the layout changes once, after the 15th release
+        kind = "int" if i < 15 else "long"
+        paths.append(os.path.join(scratch, f"release-{i:02d}"))
+        spark.range(1).selectExpr(f"cast(id as {kind}) as n").coalesce(1).write.parquet(paths[-1])
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs())
+    layouts = group_by_layout(spark, paths)
+    assert [len(g.paths) for g in layouts] == [15, 25]
+    assert 0 < len(set(jobs()) - before) <= 13  # two halves in conflict at each of log2(40) steps at most, and a listing
+
+
 def test_any_number_of_files_and_any_path(spark, scratch):
     many = os.path.join(scratch, "many files")
     for i in range(40):

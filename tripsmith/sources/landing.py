@@ -4,7 +4,7 @@ Monthly files arrive in one folder beside other files (the zone lookup CSV, a
 readme, unfinished uploads).  Only names ending in ``.parquet`` are trip files.
 Their physical types drift between releases (32- versus 64-bit integers, integer
 versus double counts, times as text), and Parquet schema merging fails on such
-conflicts, so files are grouped by their footer schema and each group is read
+conflicts, so files are grouped by the types in their footers and each group is read
 with one scan of its own.
 """
 
@@ -15,8 +15,10 @@ from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType, StructType
 
@@ -25,7 +27,7 @@ PARQUET_GLOB = "*.parquet"
 
 @dataclass(frozen=True)
 class FileLayout:
-    """Files sharing one physical schema, given as ``(column, type)`` pairs.
+    """Files that can be read with one schema, given as ``(column, type)`` pairs.
 
     ``schema`` is Spark's read schema of the files, so reading them infers nothing again.
     """
@@ -69,33 +71,59 @@ def list_parquet_files(spark: SparkSession, folder: str) -> list[str]:
     return list(list_parquet_sizes(spark, folder))
 
 
-#: Footers read at once. Each is one small read through Spark, on any storage it knows.
-FOOTER_READERS = 16
+#: Groups of files whose schemas are merged side by side.
+MERGES_AT_ONCE = 16
+
+
+def parquet_files(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The Parquet files at ``paths``, each a file or a folder, by name; no Spark job is needed."""
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", PARQUET_GLOB)
+    try:
+        found = reader.load(paths).inputFiles()
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"No Parquet files found in {paths}") from exc
+        raise
+    if not found:
+        raise FileNotFoundError(f"No Parquet files found in {paths}")
+    return sorted(map(unquote, found))
+
+
+def merged_schema(spark: SparkSession, files: list[str]) -> StructType | None:
+    """One schema for all ``files``, from a single job over their footers; None if types conflict."""
+    try:
+        return spark.read.option("mergeSchema", True).parquet(*files).schema
+    except (PySparkException, Py4JJavaError) as exc:
+        if len(files) > 1 and "CANNOT_MERGE_SCHEMAS" in str(exc):
+            return None
+        raise
 
 
 def group_by_layout(spark: SparkSession, paths: Iterable[str]) -> list[FileLayout]:
-    """Group Parquet files by physical schema; one group per distinct layout.
+    """Group Parquet files so that the types of each group agree; a column may be missing in some files.
 
-    A path may be a file or a folder of files, which may differ from each other. Spark
-    lists the files and reads their footers, so any storage works that Spark can read;
-    only names and schemas come back to the driver.
+    A path may be a file or a folder of files. The schemas of all files are merged in one
+    job. Only if types conflict are the files, in order of name, cut in half and each half
+    is tried again, so the number of jobs follows from how often the layout changes along
+    the names, not from how many files there are. Groups with equal schemas are one.
     """
     paths = list(paths)
     if not paths:
         raise FileNotFoundError("No Parquet files given")
-    files = sorted({f for path in paths for f in list_parquet_files(spark, path)})
-    with ThreadPoolExecutor(FOOTER_READERS) as pool:
-        schemas = list(pool.map(lambda f: spark.read.parquet(f).schema, files))
-    groups: dict[str, list[int]] = {}
-    for i, schema in enumerate(schemas):
-        groups.setdefault(schema.simpleString(), []).append(i)
+    waiting = [parquet_files(spark, paths)]
+    found: list[tuple[list[str], StructType]] = []
+    with ThreadPoolExecutor(MERGES_AT_ONCE) as pool:
+        while waiting:
+            tried = list(zip(waiting, pool.map(lambda files: merged_schema(spark, files), waiting), strict=True))
+            found += [(files, schema) for files, schema in tried if schema is not None]
+            halves = [(files, len(files) // 2) for files, schema in tried if schema is None]
+            waiting = [part for files, half in halves for part in (files[:half], files[half:])]
+    groups: dict[str, tuple[StructType, list[str]]] = {}
+    for files, schema in sorted(found, key=lambda f: f[0]):
+        groups.setdefault(schema.simpleString(), (schema, []))[1].extend(files)
     return [
-        FileLayout(
-            tuple((f.name, f.dataType.simpleString()) for f in schemas[own[0]].fields),
-            tuple(files[i] for i in own),
-            schemas[own[0]],
-        )
-        for own in groups.values()
+        FileLayout(tuple((f.name, f.dataType.simpleString()) for f in schema.fields), tuple(files), schema)
+        for schema, files in groups.values()
     ]
 
 

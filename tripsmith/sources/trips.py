@@ -26,7 +26,7 @@ from pyspark.sql.types import (
 
 from tripsmith.functions.timetext import parse_time_text
 from tripsmith.schema import CANONICAL, CANONICAL_COLUMNS, SOURCE_FILE, SOURCE_SCHEMA
-from tripsmith.sources.landing import group_by_layout, read_layout
+from tripsmith.sources.landing import FileLayout, group_by_layout, read_layout
 
 
 def _epoch() -> Column:
@@ -109,6 +109,14 @@ def conform_all_columns(df: DataFrame) -> DataFrame:
     return df.select(*cols, *extras, source_file_column(schema))
 
 
+def scan_trips(spark: SparkSession, layout: FileLayout) -> DataFrame:
+    """One scan over the files of a layout; rows without a stored source file name get their file's."""
+    rows = read_layout(spark, layout)
+    if SOURCE_FILE not in layout.names:
+        return rows
+    return rows.withColumn(SOURCE_FILE, F.coalesce(F.col(SOURCE_FILE).cast("string"), F.col("_metadata.file_name")))
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
@@ -118,7 +126,7 @@ def read_trip_files(spark: SparkSession, paths: Iterable[str], path_column: str
 
     ``path_column`` names an added column with the full path of each row's file.
     """
-    parts = [read_layout(spark, g) for g in group_by_layout(spark, paths)]
+    parts = [scan_trips(spark, g) for g in group_by_layout(spark, paths)]
     if path_column is None:
         return _union([conform(p) for p in parts])
     located = [p.select("*", F.col("_metadata.file_path").alias(path_column)) for p in parts]
@@ -128,7 +136,7 @@ def read_trip_files(spark: SparkSession, paths: Iterable[str], path_column: str
 def read_trips_all_columns(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """Trips with every source column kept (the rowwise profile's input)."""
     layouts = group_by_layout(spark, paths)
-    parts = [conform_all_columns(read_layout(spark, g)) for g in layouts]
+    parts = [conform_all_columns(scan_trips(spark, g)) for g in layouts]
     out = _union(parts)
     ordered = list(SOURCE_SCHEMA.fieldNames())
     rest = [c for c in out.columns if c not in ordered and c != SOURCE_FILE]

@@ -20,10 +20,9 @@ from tripsmith.sources import parse_zone_lookup, read_zone_lookup
 from tripsmith.sources.landing import (
     FileLayout,
     group_by_layout,
-    read_layout,
     read_parquet,
 )
-from tripsmith.sources.trips import conform, conform_all_columns
+from tripsmith.sources.trips import conform, conform_all_columns, scan_trips
 
 CURRENT_TRIPS = "taxi_trips"
 LEGACY_TRIPS = "trips_legacy"
@@ -48,11 +47,11 @@ class TripWarehouse:
 
     @cached_property
     def layouts(self) -> list[FileLayout]:
-        """The trip tables grouped by physical layout (one footer read per file)."""
-        return group_by_layout(self.spark, [self.path(t) for t in TRIP_TABLES])
+        """The layouts of each trip table."""
+        return [g for t in TRIP_TABLES for g in group_by_layout(self.spark, [self.path(t)])]
 
     def _read_layouts(self, conformer) -> DataFrame:
-        parts = [conformer(read_layout(self.spark, g)) for g in self.layouts]
+        parts = [conformer(scan_trips(self.spark, g)) for g in self.layouts]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p, allowMissingColumns=True)
@@ -72,6 +71,10 @@ class TripWarehouse:
 
     def zones(self) -> DataFrame:
         """The zone lookup with integer ids."""
+        return self._zones
+
+    @cached_property
+    def _zones(self) -> DataFrame:
         return parse_zone_lookup(read_zone_lookup(self.spark, self.path(ZONE_LOOKUP)))
 
     @cached_property
