@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.files import write_month
 from tests.rows import CONFORMED, T0, trip
-from tripsmith.plans.jobs import cleanse, keyed_result
+from tripsmith.changes import ChangeTable
+from tripsmith.plans.jobs import cleanse, keyed_from_clean, keyed_result
+from tripsmith.schema import KEYED_DDL, SOURCE_SCHEMA, TRIP_KEY
 from tripsmith.sources import parse_zone_lookup, read_trip_files, read_zone_lookup
 from tripsmith.streaming import CURRENT_LAYOUT, LEGACY_LAYOUT, LandingSource
 from tripsmith.streaming import jobs as streams
@@ -18,6 +20,7 @@ from tripsmith.streaming import jobs as streams
 APRIL = "yellow_tripdata_2023-04.parquet"
 MAY = "yellow_tripdata_2023-05.parquet"
 FEB = "yellow_tripdata_2023-02.parquet"
+SOURCE_TYPES = [(f.name, f.dataType) for f in SOURCE_SCHEMA]
 
 
 def _run(query):
@@ -106,7 +109,10 @@ def test_hourly_counts_include_late_files(spark, sf0001, work):
 
 
 def _write_trips(spark, folder, name, rows):
-    df = spark.createDataFrame(rows, CONFORMED).drop("source_file")
+    write_rows(spark.createDataFrame(rows, CONFORMED).drop("source_file"), folder, name)
+
+
+def write_rows(df, folder, name):
     staging = os.path.join(folder, "_staging", name)
     df.coalesce(1).write.parquet(staging)
     import glob
@@ -160,23 +166,19 @@ def test_second_output_gets_every_file_too(spark, sf0001, work):
     assert counts[0] == counts[1] > 0
 
 
-def test_month_upsert_cut_off_while_publishing_loses_no_row(spark, scratch):
-    table = os.path.join(scratch, "hours")
+def test_update_cut_off_before_publishing_is_written_anew(spark, scratch):
     first, second = dt.datetime(2023, 5, 1, 8), dt.datetime(2023, 5, 1, 9)
+    table = ChangeTable(spark, os.path.join(scratch, "hours"), streams.HOURLY_DDL, ("window_start",))
 
-    def upsert(hour, update):
-        changed = spark.createDataFrame([(hour, 1)], streams.HOURLY_DDL)
-        streams.upsert_months(spark, changed, table, ("window_start",), "window_start", update)
+    def hours(*found):
+        return spark.createDataFrame(list(found), streams.HOURLY_DDL)
 
-    upsert(first, "a/0")
-    upsert(second, "a/1")
-    # imitates a stop after the overwrite removed the month and before its rows moved in
-    month = os.path.join(table, f"{streams.MONTH_PARTITION}=202305")
-    assert os.path.isdir(month)
-    os.rename(month, os.path.join(scratch, "removed"))
-    upsert(second, "a/1")
-    got = streams.read_month_table(spark, table, streams.HOURLY_DDL)
-    assert sorted(r.window_start for r in got.collect()) == [first, second]
+    table.apply(hours((first, 1)), "a-0")
+    table.stage(hours((first, 7), (second, 1)), "a-1")  # stops here, before it is published
+    assert [tuple(r) for r in table.read().collect()] == [(first, 1)]
+    table.apply(hours((second, 1)), "a-1")
+    table.apply(hours((second, 9)), "a-1")  # a replay of a published update
+    assert sorted(tuple(r) for r in table.read().collect()) == [(first, 1), (second, 1)]
 
 
 def test_watermarked_dedup_forgets_identities_after_the_limit(spark, work):
@@ -211,52 +213,80 @@ def test_command_line_runs_hourly_stream(spark, sf0001, work, restore_session_se
     assert streams.read_hourly_counts(spark, out).count() > 0
 
 
-def test_month_upsert_replaces_identities_and_is_idempotent(spark, scratch):
-    from tripsmith.operators import zones_are_broadcastable
-    from tripsmith.plans.jobs import keyed_from_clean
+LOOKUP_DDL = "LocationID long, Borough string, Zone string, service_zone string"
 
-    table = os.path.join(scratch, "keyed")
-    lookup = spark.createDataFrame([(10, "A", "Z", None)], "LocationID long, Borough string, Zone string, service_zone string")
-    assert zones_are_broadcastable(lookup)
-    june = T0.replace(month=6)
-    # Made-up trips: two months, then a correction for one identity of May.
-    first = spark.createDataFrame(
-        [trip(fare_amount=1.0), trip(PULocationID=11), trip(tpep_pickup_datetime=june,
-                                                            tpep_dropoff_datetime=june + dt.timedelta(minutes=5))],
-        CONFORMED,
-    ).drop("source_file")
-    streams.upsert_months(spark, keyed_from_clean(first, lookup), table)
-    correction = spark.createDataFrame([trip(fare_amount=9.0)], CONFORMED).drop("source_file")
-    for _ in range(2):
-        streams.upsert_months(spark, keyed_from_clean(correction, lookup), table)
-    got = streams.read_clean_keyed(spark, table)
-    assert got.count() == 3
-    fares = sorted(r.fare_amount for r in got.where(F.col("PULocationID") == 10).collect())
-    assert fares == [9.0, 12.5]
-
-
-def test_change_log_mode_gives_the_same_result(spark, sf0001, work):
-    land, out, ckpt = work["landing"], work["out"], work["ckpt"]
-    zones = os.path.join(sf0001, "zone_lookup.parquet")
-    _land(spark, sf0001, land, APRIL, "taxi_trips", "current")
-    _run(streams.start_clean_keyed(spark, _sources(land), zones, out, ckpt, in_place=False))
-    _land(spark, sf0001, land, FEB, "trips_legacy", "legacy")
-    _run(streams.start_clean_keyed(spark, _sources(land), zones, out, ckpt, in_place=False))
-    got = streams.read_clean_keyed_changes(spark, out)
-    paths = [os.path.join(land, "layout=current", APRIL), os.path.join(land, "layout=legacy", FEB)]
-    lookup = parse_zone_lookup(read_zone_lookup(spark, zones))
-    expected = keyed_result(read_trip_files(spark, paths), lookup)
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
+def _keyed(spark, *rows):
+    lookup = spark.createDataFrame([(10, "A", "Z", None), (10, "A", "Y", None)], LOOKUP_DDL)
+    return keyed_from_clean(spark.createDataFrame(list(rows), CONFORMED).drop("source_file"), lookup)
 
-def test_month_upsert_matches_null_identity_parts(spark, scratch):
-    from tripsmith.plans.jobs import keyed_from_clean
 
-    table = os.path.join(scratch, "keyed-null")
-    lookup = spark.createDataFrame([(10, "A", "Z", None)], "LocationID long, Borough string, Zone string, service_zone string")
-    # Made-up trips without a vendor code: the second upsert replaces the first row.
+def test_updates_replace_identities_and_compacting_changes_nothing(spark, scratch):
+    table = ChangeTable(spark, os.path.join(scratch, "keyed"), KEYED_DDL, TRIP_KEY)
+    assert table.read().count() == 0
+    june = T0.replace(month=6)
+    # Made-up trips: two months, then a correction for one identity of May, then one that has no vendor code.
+    moved = trip(tpep_pickup_datetime=june, tpep_dropoff_datetime=june + dt.timedelta(minutes=5))
+    table.apply(_keyed(spark, trip(fare_amount=1.0), trip(PULocationID=11), moved), "a")
+    for update in "bc":
+        table.apply(_keyed(spark, trip(fare_amount=9.0)), update)
     for fare in (3.0, 4.0):
-        rows = spark.createDataFrame([trip(VendorID=None, fare_amount=fare)], CONFORMED).drop("source_file")
-        streams.upsert_months(spark, keyed_from_clean(rows, lookup), table)
-    got = streams.read_clean_keyed(spark, table).collect()
-    assert [(r.VendorID, r.fare_amount) for r in got] == [(None, 4.0)]
+        table.apply(_keyed(spark, trip(VendorID=None, fare_amount=fare)), f"fare {fare}")
+    table.apply(_keyed(spark, trip(PULocationID=12)), "d", removed=_keyed(spark, moved))
+    # zone 10 is listed twice, so each of its trips has two rows
+    want = [(1, 10, 9.0)] * 2 + [(1, 11, 12.5), (1, 12, 12.5)] + [(None, 10, 4.0)] * 2
+
+    def found():
+        rows = table.read().select("VendorID", "PULocationID", "fare_amount").collect()
+        return sorted(map(tuple, rows), key=lambda r: (r[0] is None, r[1]))
+
+    assert found() == want
+    table.compact(after=9)
+    before = table.versions()
+    table.compact(after=5)
+    assert len(table.versions()) == len(before) + 1 and found() == want
+    table.apply(_keyed(spark, trip(PULocationID=12, fare_amount=8.0)), "e")
+    assert found() == want[:3] + [(1, 12, 8.0)] + want[4:]
+
+
+def test_an_update_writes_only_its_own_rows(spark, scratch):
+    folder = os.path.join(scratch, "hours")
+    table = ChangeTable(spark, folder, streams.HOURLY_DDL, ("window_start",))
+    many = spark.range(5000).selectExpr("timestamp_ntz'2023-05-01 00:00:00' + make_interval(0, 0, 0, 0, cast(id as int)) as window_start", "id as n_rows")
+    table.apply(many, "many")
+    table.apply(many.limit(1), "one")
+    written = spark.read.parquet(folder).groupBy("version").count().collect()
+    assert sorted(map(tuple, written)) == [(1, 5000), (2, 1)] and table.read().count() == 5000
+
+
+def test_streamed_rowwise_result_over_portions_and_restarts(spark, sf0001, work):
+    land, out = work["landing"], work["out"]
+    current, legacy = (os.path.join(land, f"layout={x}") for x in ("current", "legacy"))
+    zones = os.path.join(sf0001, "zone_lookup.parquet")
+
+    def take(checkpoint=work["ckpt"]):
+        _run(streams.start_clean_rowwise(spark, land, zones, out, checkpoint))
+        return sorted((r.PULocationID, r.fare_amount) for r in streams.read_clean_rowwise(spark, out).collect())
+
+    def rows(*trips):
+        known = spark.createDataFrame(list(trips), CONFORMED).drop("source_file")
+        return known.select(*(known[c] if c in known.columns else F.lit(None).cast(t).alias(c) for c, t in SOURCE_TYPES))
+
+    # Made-up trips: one monthly file arrives in two portions, one of them in either folder.
+    write_rows(rows(trip(), trip(), trip(fare_amount=float("nan"), PULocationID=77)), current, MAY)
+    assert take()[0] == (10, 12.5) and len(take()) == 2
+    write_rows(rows(trip(), trip(PULocationID=11), trip(fare_amount=float("nan"), PULocationID=77)), legacy, MAY)
+    write_rows(rows(trip()), current, APRIL)
+    want = [10, 10, 11, 77]
+    assert [r[0] for r in take()] == want and [r[0] for r in take()] == want
+    assert [r[0] for r in take(work["ckpt"] + "-new")] == want
+
+
+def test_watermarked_dedup_spreads_a_hot_trip(spark, sf0001, work):
+    current = os.path.join(work["landing"], "layout=current")
+    _write_trips(spark, current, MAY, [trip()] * 3000 + [trip(PULocationID=11)])
+    query = streams.start_watermarked_dedup(spark, _sources(work["landing"]), work["out"], work["ckpt"])
+    _run(query)
+    assert spark.read.parquet(work["out"]).count() == 2
+    updated = [o.numRowsUpdated for p in query.recentProgress for o in p.stateOperators]
+    assert streams.SALTS < max(updated) <= 2 * streams.SALTS  # one row for each number drawn, in the first of two steps

@@ -84,3 +84,17 @@ DERIVED_COLUMNS = ("duration_seconds", "pickup_hour", "avg_speed_mph")
 
 # Pickup zones of the lookup whose service class marks an airport.
 AIRPORT_SERVICE_ZONE = "Airport"
+
+# The conformed trips and the keyed result as they are stored.
+CONFORMED_DDL = (
+    "VendorID bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+    "passenger_count double, trip_distance double, PULocationID bigint, DOLocationID bigint, "
+    "payment_type bigint, fare_amount double, total_amount double, tip_amount double, source_file string"
+)
+KEYED_DDL = (
+    "VendorID bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+    "passenger_count double, trip_distance double, PULocationID bigint, DOLocationID bigint, "
+    "payment_type bigint, fare_amount double, total_amount double, tip_amount double, "
+    "PUZone string, PUBorough string, DOZone string, DOBorough string, "
+    "duration_seconds bigint, pickup_hour int, avg_speed_mph double"
+)

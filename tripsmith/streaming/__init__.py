@@ -4,8 +4,9 @@ Two kinds of stream are used:
 
 * **File streams** (:func:`landed_files`) emit the paths of newly landed Parquet
   files; each micro-batch reads its files with the batch readers, grouped by
-  physical layout, so one landing folder may mix layouts.  Writes go to one
-  folder per batch id, replaced on a replay, so a restart never duplicates rows.
+  physical layout, so one landing folder may mix layouts.  Each table keeps the rows
+  of a file or a batch apart and replaces them on a replay, so a restart never
+  duplicates rows.
 * **Row streams** (:func:`conformed_stream`) read landed files as rows, one
   typed stream per layout, conform them and union them, so stateful operators
   (dedup, windowed counts) keep their state in Spark's state store and resume
@@ -18,7 +19,6 @@ from tripsmith.streaming.landing import (
     LandingSource,
     conformed_stream,
     landed_files,
-    read_batches,
 )
 
 __all__ = [
@@ -27,5 +27,4 @@ __all__ = [
     "LandingSource",
     "conformed_stream",
     "landed_files",
-    "read_batches",
 ]

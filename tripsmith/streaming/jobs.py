@@ -10,51 +10,46 @@ it took, and no file is taken twice.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tripsmith.functions import month_key
+from tripsmith.changes import COMPACT_AFTER, ChangeTable
 from tripsmith.operators import is_complete, is_positive, keep_positive
 from tripsmith.operators.cleanse import rejects
 from tripsmith.operators.zones import zones_are_broadcastable
-from tripsmith.plans.jobs import KEYED_COLUMNS, keyed_from_clean
-from tripsmith.schema import CANONICAL_COLUMNS, PICKUP, SOURCE_FILE, SURVIVOR_ORDER, TRIP_KEY
+from tripsmith.plans.jobs import ROWWISE_COLUMNS, keyed_from_clean, rowwise_from_clean
+from tripsmith.schema import (
+    CANONICAL_COLUMNS,
+    CONFORMED_DDL,
+    KEYED_DDL,
+    PICKUP,
+    SOURCE_COLUMNS,
+    SOURCE_FILE,
+    SOURCE_SCHEMA,
+    SURVIVOR_ORDER,
+    TRIP_KEY,
+)
 from tripsmith.sources import parse_zone_lookup, read_trip_files, read_zone_lookup
+from tripsmith.sources.trips import read_trips_all_columns
 from tripsmith.streaming.landing import (
-    BATCH_COLUMN,
     FILE_COLUMN,
     LANDED_PATH,
     LandingSource,
     conformed_stream,
     default_checkpoint,
     landed_files,
-    read_batches,
-    write_batch,
     write_files,
 )
 
-CONFORMED_DDL = (
-    "VendorID bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
-    "passenger_count double, trip_distance double, PULocationID bigint, DOLocationID bigint, "
-    "payment_type bigint, fare_amount double, total_amount double, tip_amount double, source_file string"
-)
-KEYED_DDL = (
-    "VendorID bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
-    "passenger_count double, trip_distance double, PULocationID bigint, DOLocationID bigint, "
-    "payment_type bigint, fare_amount double, total_amount double, tip_amount double, "
-    "PUZone string, PUBorough string, DOZone string, DOBorough string, "
-    "duration_seconds bigint, pickup_hour int, avg_speed_mph double"
-)
-
 HOURLY_DDL = "window_start timestamp_ntz, n_rows bigint"
 
 # Default lateness limit of the watermarked dedup, in landing time.
 DEDUP_LATENESS = "45 days"
+# Tasks over which the copies of one trip are spread.
+SALTS = 16
 
 
 def _start(
@@ -174,13 +169,13 @@ def start_hourly_counts(
     files_per_batch: int | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
+    compact_after: int = COMPACT_AFTER,
 ) -> StreamingQuery:
     """Running count of valid trips per one-hour pickup window, late rows included.
 
     No watermark: a file landing months late still updates its windows.  The
-    state holds one row per window; each trigger emits the windows whose counts
-    changed and updates them in place in a table partitioned by month
-    (:func:`upsert_months`), so the table never holds more than one row per window.
+    state holds one row per window; each trigger writes the windows whose counts
+    changed, and readers take each window's newest count (:class:`ChangeTable`).
     """
     counts = (
         valid_stream(spark, sources, files_per_batch)
@@ -189,11 +184,11 @@ def start_hourly_counts(
         .select(F.col("window.start").alias("window_start"), "n_rows")
     )
 
-    ensure_month_table(spark, output_dir, HOURLY_DDL)
+    table = ChangeTable(spark, output_dir, HOURLY_DDL, ("window_start",))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        name = _update_name(batch, batch_id)
-        upsert_months(spark, batch, output_dir, ("window_start",), "window_start", name)
+        table.apply(batch, _update_name(batch, batch_id))
+        table.compact(compact_after)
 
     stream = counts.writeStream.outputMode("update").foreachBatch(publish)
     return _start(spark, "hourly_counts", output_dir, stream, checkpoint_dir, available_now, interval)
@@ -201,7 +196,7 @@ def start_hourly_counts(
 
 def read_hourly_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current hourly counts."""
-    return read_month_table(spark, output_dir, HOURLY_DDL)
+    return ChangeTable(spark, output_dir, HOURLY_DDL, ("window_start",)).read()
 
 
 # --- Watermarked dedup -----------------------------------------------------------------
@@ -224,10 +219,15 @@ def start_watermarked_dedup(
     is no longer removed.  Landing time, not pickup time, drives the watermark, so
     pickups dated years away cannot advance it past the rows still arriving.
     Output is appended through the Parquet file sink, exactly once.
+
+    Copies are first removed among those that drew the same of ``SALTS`` numbers, so a
+    trip with very many copies is spread over as many tasks before its last copies meet.
     """
     deduped = (
         valid_stream(spark, sources, files_per_batch)
         .withWatermark("arrived_at", lateness)
+        .withColumn("_salt", (F.rand() * SALTS).cast("int"))
+        .dropDuplicatesWithinWatermark([*TRIP_KEY, "_salt"])
         .dropDuplicatesWithinWatermark(list(TRIP_KEY))
         .select(*CANONICAL_COLUMNS, SOURCE_FILE)
     )
@@ -238,12 +238,6 @@ def start_watermarked_dedup(
 # --- Keyed job, continuously -------------------------------------------------------------
 
 
-MONTH_PARTITION = "pickup_month_key"
-STAGING = "_staging"
-# Names the update whose months the staging folder holds in full.
-STAGED = "_staged"
-
-
 def _existing(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
     """The table at ``path``, or None if there is no such folder; every other error is raised."""
     try:
@@ -259,70 +253,7 @@ def _update_name(batch: DataFrame, batch_id: int) -> str:
     query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
     if not query:
         raise RuntimeError("the micro-batch doesn't say which streaming query it belongs to")
-    return f"{query}/{batch_id}"
-
-
-def upsert_months(
-    spark: SparkSession,
-    changed: DataFrame,
-    table_dir: str,
-    keys: tuple[str, ...] = TRIP_KEY,
-    time_column: str = PICKUP,
-    update: str | None = None,
-) -> None:
-    """Replace, in place, the rows of every key in ``changed`` within a month-partitioned table.
-
-    The table is partitioned by the month of ``time_column``.  Only the months
-    that ``changed`` touches are rewritten: their kept rows (keys not in
-    ``changed``, NULL equal to NULL) plus ``changed`` itself go to a staging folder,
-    then replace those partitions through a dynamic partition overwrite.  Running
-    it twice with the same input gives the same table, so a replayed micro-batch
-    is harmless.
-
-    The overwrite removes a month before its new rows move in.  If it is cut off
-    there, the staging folder still holds the month: calling again with the same
-    ``update`` name publishes it from there instead of rebuilding it from the
-    damaged table.
-    """
-    table_dir = table_dir.rstrip("/")
-    staging, staged = f"{table_dir}/{STAGING}", f"{table_dir}/{STAGED}"
-    update = update or uuid.uuid4().hex
-    marker = _existing(spark, staged, "name string")
-    if marker is None or marker.where(F.col("name") == update).isEmpty():
-        changed = changed.withColumn(MONTH_PARTITION, month_key(time_column))
-        months = [r[0] for r in changed.select(MONTH_PARTITION).distinct().collect()]
-        if not months:
-            return
-        rebuilt = changed
-        current = _existing(spark, table_dir, changed.schema)
-        if current is not None:
-            current = current.where(F.col(MONTH_PARTITION).isin(months))
-            touched = changed.select(*keys).distinct()
-            same = [current[k].eqNullSafe(touched[k]) for k in keys]
-            kept = current.join(touched, same, "left_anti")
-            rebuilt = kept.unionByName(changed.select(*kept.columns))
-        rebuilt.write.mode("overwrite").parquet(staging)
-        spark.createDataFrame([(update,)], "name string").write.mode("overwrite").parquet(staged)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH_PARTITION)
-        .parquet(table_dir)
-    )
-
-
-def ensure_month_table(spark: SparkSession, table_dir: str, schema: str) -> None:
-    """Create an empty month-partitioned table when none exists; an existing one is left as it is."""
-    empty = spark.createDataFrame([], f"{schema}, {MONTH_PARTITION} int")
-    empty.write.mode("append").partitionBy(MONTH_PARTITION).parquet(table_dir)
-
-
-def read_month_table(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """The rows of a table kept by :func:`upsert_months`, without its partition column."""
-    names = [f.split()[0] for f in schema.split(", ")]
-    table = _existing(spark, table_dir, f"{schema}, {MONTH_PARTITION} int")
-    return (spark.createDataFrame([], schema) if table is None else table).select(*names)
+    return f"{query}-{batch_id}"
 
 
 def start_clean_keyed(
@@ -334,21 +265,16 @@ def start_clean_keyed(
     files_per_batch: int | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
-    in_place: bool = True,
+    compact_after: int = COMPACT_AFTER,
 ) -> StreamingQuery:
     """Keep the keyed result current as monthly files land.
 
     The survivor of each trip identity is a streaming ``max`` aggregate held in the
     state store, so a greater copy landing later replaces the earlier survivor and
-    late rows are never dropped.  Each trigger enriches the identities it touched
-    with zones and measures and then either
-
-    * updates the table in place (default): the table is partitioned by pickup
-      month and only the months the trigger touched are rewritten
-      (:func:`upsert_months`), or
-    * with ``in_place=False``, appends them to a change log, one folder per batch
-      id, which :func:`read_clean_keyed_changes` reads as its newest version per
-      identity (cheaper to write, costlier to read).
+    late rows are never dropped.  Each trigger enriches the identities it touched with
+    zones and measures and writes only these; readers take each identity's newest rows
+    (:class:`ChangeTable`).  After ``compact_after`` triggers the table is written as a
+    whole.
     """
     zones = parse_zone_lookup(read_zone_lookup(spark, zone_path))
     broadcast = zones_are_broadcastable(zones)
@@ -359,30 +285,75 @@ def start_clean_keyed(
         .agg(F.max(F.struct(*SURVIVOR_ORDER, *rest)).alias("_survivor"))
     )
 
-    if in_place:
-        ensure_month_table(spark, output_dir, KEYED_DDL)
+    table = ChangeTable(spark, output_dir, KEYED_DDL, TRIP_KEY)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select(*TRIP_KEY, "_survivor.*").select(*CANONICAL_COLUMNS)
-        enriched = keyed_from_clean(changed, zones, broadcast)
-        if in_place:
-            upsert_months(spark, enriched, output_dir, update=_update_name(batch, batch_id))
-        else:
-            write_batch(enriched, output_dir, batch_id)
+        table.apply(keyed_from_clean(changed, zones, broadcast), _update_name(batch, batch_id))
+        table.compact(compact_after)
 
     stream = survivors.writeStream.outputMode("update").foreachBatch(publish)
     return _start(spark, "clean_keyed", output_dir, stream, checkpoint_dir, available_now, interval)
 
 
 def read_clean_keyed(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The current keyed result kept in place by :func:`start_clean_keyed`."""
-    return read_month_table(spark, output_dir, KEYED_DDL)
+    """The current keyed result kept by :func:`start_clean_keyed`."""
+    return ChangeTable(spark, output_dir, KEYED_DDL, TRIP_KEY).read()
 
 
-def read_clean_keyed_changes(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The current keyed result from a change log: each identity's rows from the newest batch touching it."""
-    table = read_batches(spark, output_dir, KEYED_DDL)
-    newest = F.max(BATCH_COLUMN).over(Window.partitionBy(*TRIP_KEY))
-    return table.withColumn("_newest", newest).where(F.col(BATCH_COLUMN) == F.col("_newest")).select(
-        *KEYED_COLUMNS
-    )
+# --- Rowwise job, continuously -----------------------------------------------------------
+
+
+ROWWISE_DDL = (
+    ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SOURCE_SCHEMA)
+    + ", PUZone string, PUBorough string, DOZone string, DOBorough string"
+    + ", duration_seconds double, pickup_hour int, avg_speed_mph double"
+)
+
+
+def start_clean_rowwise(
+    spark: SparkSession,
+    landing_dir: str,
+    zone_path: str,
+    output_dir: str,
+    checkpoint_dir: str | None = None,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Append the rowwise result of each landed file, rows repeated within a monthly file once.
+
+    What was already taken of a monthly file is known from the output table, which keeps
+    the rows of each ``source_file`` apart: a later portion of the file is compared with
+    those rows alone, however large the table is, and only new rows are added.  So the
+    duplicate state needs no limit in time and outlives restarts and lost checkpoints.  A
+    replayed trigger replaces its own rows.  Columns beyond the known ones are left out.
+    """
+    zones = parse_zone_lookup(read_zone_lookup(spark, zone_path))
+    broadcast = zones_are_broadcastable(zones)
+    columns = [*SOURCE_COLUMNS, SOURCE_FILE]
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        paths = _batch_paths(batch)
+        if not paths:
+            return
+        update = _update_name(batch, batch_id)
+        trips = keep_positive(read_trips_all_columns(spark, paths).select(*columns)).distinct()
+        stored = _existing(spark, output_dir, f"{ROWWISE_DDL}, taken string, {SOURCE_FILE} string")
+        if stored is not None:
+            # one name for each monthly file of the trigger
+            names = [r[0] for r in trips.select(SOURCE_FILE).distinct().collect()]
+            earlier = stored.where(F.col(SOURCE_FILE).isin(names) & (F.col("taken") != update))
+            if not earlier.isEmpty():
+                trips = trips.subtract(earlier.select(*columns))
+        found = rowwise_from_clean(trips, zones, broadcast)
+        found.write.mode("overwrite").partitionBy(SOURCE_FILE).parquet(f"{output_dir.rstrip('/')}/taken={update}")
+
+    stream = landed_files(spark, landing_dir, files_per_batch).writeStream.foreachBatch(publish)
+    return _start(spark, "clean_rowwise", output_dir, stream, checkpoint_dir, available_now, interval)
+
+
+def read_clean_rowwise(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The rowwise result kept by :func:`start_clean_rowwise`."""
+    table = _existing(spark, output_dir, f"{ROWWISE_DDL}, taken string, {SOURCE_FILE} string")
+    return (spark.createDataFrame([], ROWWISE_DDL) if table is None else table).select(*ROWWISE_COLUMNS)
