@@ -10,11 +10,19 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripsmith.plans import sql_common as sql
-from tripsmith.plans.jobs import cleanse, keyed_from_clean, rowwise_clean, rowwise_from_clean
+from tripsmith.plans.jobs import (
+    KEYED_COLUMNS,
+    cleanse,
+    keyed_from_clean,
+    keyed_result,
+    rowwise_clean,
+    rowwise_from_clean,
+    rowwise_result,
+)
 from tripsmith.schema import TRIP_KEY
 from tripsmith.warehouse import TripWarehouse
 
@@ -63,6 +71,56 @@ def profile_gap(keyed: DataFrame, rowwise: DataFrame) -> DataFrame:
     return counts.where(F.col("keyed_rows") != F.col("rowwise_rows"))
 
 
+def value_parity(keyed: DataFrame, rowwise: DataFrame) -> DataFrame:
+    """For each column that both results have: trips in both, and those whose values differ.
+
+    A trip's values are a set in either result: NULL equals NULL, numbers compare by value
+    whatever their type, and how often one occurs doesn't matter. Both results' rows become
+    (trip, column, value) with the result they came from, which are grouped twice, so no
+    column needs a join of its own and a trip with very many rows is combined map-side.
+    """
+    columns = [c for c in keyed.columns if c in rowwise.columns]
+    compared = [c for c in columns if c not in TRIP_KEY]
+
+    kinds, others = dict(keyed.dtypes), dict(rowwise.dtypes)
+
+    def text(name: str) -> Column:
+        value = F.col(name)
+        if kinds[name] != others[name]:
+            value = value.cast("double")
+        # adding zero turns -0 into 0
+        return (value + F.lit(0.0) if "double" in (kinds[name], others[name]) else value).cast("string")
+
+    def values(rows: DataFrame, side: int) -> DataFrame:
+        cells = [F.struct(F.lit(i).alias("i"), text(c).alias("v")) for i, c in enumerate(compared)]
+        return rows.select(*TRIP_KEY, F.inline(F.array(*cells))).withColumn("side", F.lit(side))
+
+    differs = F.when(F.col("sides") != 3, F.expr("shiftleft(1L, i)")).otherwise(F.lit(0).cast("long"))
+    trips = (
+        values(keyed, 1)
+        .union(values(rowwise, 2))
+        .groupBy(*TRIP_KEY, "i", "v")
+        .agg(F.bit_or("side").alias("sides"))
+        .groupBy(*TRIP_KEY)
+        .agg(F.bit_or("sides").alias("sides"), F.bit_or(differs).alias("differing"))
+        .where("sides = 3")
+    )
+    counts = trips.agg(
+        F.count(F.lit(1)).alias("n_trips"),
+        *(F.count_if(F.expr(f"differing & {1 << i}L <> 0")).alias(f"n_{i}") for i in range(len(compared))),
+    )
+    found = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            (F.col(f"n_{compared.index(c)}") if c in compared else F.lit(0).cast("long")).alias("n_differing"),
+        )
+        for c in columns
+    ]
+    return counts.select("n_trips", F.inline(F.array(*found))).select(
+        "column_name", "n_trips", "n_differing", (F.col("n_differing") == 0).alias("is_match")
+    )
+
+
 def lookup_fanout_counts(clean: DataFrame, zones: DataFrame, broadcast: bool = True) -> DataFrame:
     """One row: ``clean`` rows and the rows their zone lookup yields (``final``).
 
@@ -148,6 +206,15 @@ def trips_parity_counts(spark: SparkSession, folder: str) -> DataFrame:
     return parity(_counts(spark, folder))
 
 
+def trips_parity_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether both profiles give the same values for the same trips, column by column."""
+    wh = TripWarehouse(spark, folder)
+    return value_parity(
+        keyed_result(wh.conformed(), wh.zones(), wh.broadcast_zones),
+        rowwise_result(wh.all_columns(), wh.zones(), wh.broadcast_zones),
+    )
+
+
 def trips_profile_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Identities behind the row gap between the profiles."""
     p = _profiles(spark, folder)
@@ -174,6 +241,27 @@ TRIPS_PARITY_COUNTS_SQL = sql.with_ctes(
     FROM ({_COUNTS}) GROUP BY stage
 )""",
 )
+_VALUE_SETS = "SELECT VendorID, tpep_pickup_datetime, PULocationID, DOLocationID, " + ", ".join(
+    f"list_sort(list(DISTINCT {'CAST(duration_seconds AS DOUBLE)' if c == 'duration_seconds' else c})) AS s_{c}"
+    for c in KEYED_COLUMNS
+)
+TRIPS_PARITY_VALUES_SQL = sql.with_ctes(
+    [
+        *_ALL_CTES,
+        f"""matched AS (
+    SELECT k.*, r.* FROM ({_VALUE_SETS} FROM keyed GROUP BY 1, 2, 3, 4) k
+    JOIN ({_VALUE_SETS.replace(" AS s_", " AS r_")} FROM rowwise GROUP BY 1, 2, 3, 4) r
+    ON k.VendorID IS NOT DISTINCT FROM r.VendorID AND k.tpep_pickup_datetime = r.tpep_pickup_datetime
+       AND k.PULocationID = r.PULocationID AND k.DOLocationID = r.DOLocationID
+)""",
+    ],
+    "\nUNION ALL ".join(
+        f"""SELECT '{c}' AS column_name, count(*) AS n_trips,
+       count(*) FILTER (WHERE s_{c} IS DISTINCT FROM r_{c}) AS n_differing,
+       count(*) FILTER (WHERE s_{c} IS DISTINCT FROM r_{c}) = 0 AS is_match FROM matched"""
+        for c in KEYED_COLUMNS
+    ),
+)
 TRIPS_PROFILE_GAP_SQL = sql.with_ctes(
     _ALL_CTES,
     """SELECT VendorID, tpep_pickup_datetime, PULocationID, DOLocationID,
