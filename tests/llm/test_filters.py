@@ -151,6 +151,14 @@ def test_allowed_pages_of_a_template_outweigh_its_host(spark):
     assert found[99] == "block" and found[100] == found[101] == "allow"
 
 
+def test_rules_deep_in_a_path_are_told_apart(spark):
+    rules = (UrlRule("s.net/a/b/c/d/shop/1", "block"), UrlRule("s.net/a/b/c/d/blog/1", "allow"))
+    urls = [f"http://s.net/a/b/c/d/{branch}/{i}" for branch in ("shop", "blog") for i in (*range(10, 20), 7)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {urls[r.page_id]: r.verdict for r in judge_urls(pages, rules).collect()}
+    assert (found["http://s.net/a/b/c/d/shop/7"], found["http://s.net/a/b/c/d/blog/7"]) == ("block", "allow")
+
+
 def test_lattice_sums_all_segmentations():
     import numpy as np
 

@@ -12,7 +12,7 @@ from tripsmith.llm.storage import materialize
 ALLOW, BLOCK = "allow", "block"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: Path segments with a place of their own in the tree; what follows is one wildcard.
+#: Path segments with a place of their own in the tree, unless a rule reaches deeper.
 LEVELS = 3
 #: A segment is variable if its parent has more different ones than this ...
 MOST_FIXED = 30
@@ -69,20 +69,29 @@ def segment(path: Column, level: int) -> Column:
     return F.regexp_replace(F.coalesce(F.get(F.split(path, "/"), F.lit(level)), F.lit("")), "[0-9]+", "#")
 
 
-def template_purity(pages: DataFrame) -> DataFrame:
-    """(host, s1, s2, s3, own, purity): the share of blocked pages of every path template.
+def tree_levels(rules: tuple[UrlRule, ...]) -> int:
+    """Path segments that the tree tells apart.
+
+    All pages below a rule's path share its verdict, so segments deeper than the deepest
+    rule can't tell allowed pages from blocked ones.
+    """
+    return max(LEVELS, *(rule.pattern.rstrip("/").count("/") for rule in rules), 0)
+
+
+def template_purity(pages: DataFrame, levels: int = LEVELS) -> DataFrame:
+    """(host, s1, s2, ..., own, purity): the share of blocked pages of every path template.
 
     ``own`` is the share among the template's own labelled pages, null if it has none;
     ``purity`` is smoothed by the branches above it.
 
-    ``pages`` holds host, segments s1 to s3 and the rules' verdict, null without a rule.
+    ``pages`` holds host, ``levels`` segments from s1 on and the rules' verdict, null without a rule.
     Segments are generalised from the host down: where a branch has many different ones,
     the rare ones become one wildcard. Purity goes down the same tree: a branch whose
     labelled pages agree with its parent's is merged with it, and another is smoothed
     towards it. Only counts of different templates are shuffled, so a host with very
     many pages weighs no more than its templates.
     """
-    segments = [f"s{i}" for i in range(1, LEVELS + 1)]
+    segments = [f"s{i}" for i in range(1, levels + 1)]
     counts = [F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")]
     tree = materialize(
         pages.groupBy("host", *segments).agg(
@@ -142,16 +151,17 @@ def judge_urls(
     host, path = url_parts(F.col(url))
     parts = pages.select(F.col(id).alias("page_id"), host.alias("host"), path.alias("path"))
     pattern, verdict = longest_rule(rules, F.col("host"), F.col("path"))
+    levels = tree_levels(rules)
+    segments = [f"s{i}" for i in range(1, levels + 1)]
     judged = parts.select(
         "*",
         pattern.alias("rule"),
         verdict.alias("verdict"),
-        *(segment(F.col("path"), i).alias(f"s{i}") for i in range(1, LEVELS + 1)),
+        *(segment(F.col("path"), i).alias(name) for i, name in enumerate(segments, 1)),
     )
-    keys = ["host", *(f"s{i}" for i in range(1, LEVELS + 1))]
     rejected = (F.col("own") >= LEAST_PURITY) & (F.col("purity") >= LEAST_PURITY)
     learnt = F.when(rejected, F.lit(BLOCK)).otherwise(F.lit(ALLOW))
-    return judged.join(template_purity(judged), keys).select(
+    return judged.join(template_purity(judged, levels), ["host", *segments]).select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", learnt).alias("verdict")
     )
 
