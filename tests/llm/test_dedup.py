@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import itertools
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.conftest import prose
+from tripsmith.llm import components
 from tripsmith.llm.components import connected_components, local_labels
 from tripsmith.llm.simhash import covering_masks, fingerprint, keep_one, links, near_duplicates
+from tripsmith.llm.storage import materialize
 from tripsmith.llm.vectors import linked_pairs, similar_vectors
 
 
@@ -38,6 +42,54 @@ def test_components_of_chains_stars_and_rings(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+@pytest.fixture()
+def split_small_partitions(spark):
+    """Let adaptive execution treat a few kilobytes as a skewed partition."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.files.maxPartitionBytes": "8k",
+        "spark.sql.files.openCostInBytes": "8k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
+
+
+def executed_plan(df):
+    """The plan of ``df`` after it has run."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_large_star_is_split(spark, split_small_partitions):
+    plans = []
+
+    def noting(df):
+        plans.append(executed_plan(df))
+        return materialize(df)
+
+    edges = spark.range(1, 20_001).selectExpr("0L as a", "id as b")
+    with mock.patch.object(components, "materialize", noting):
+        found = connected_components(edges)
+    assert found.where("component = 0").count() == found.count() == 20_001
+    assert any("SortMergeJoin(skew=true)" in p for p in plans)
+
+
+def test_a_very_common_fingerprint_is_split(spark, split_small_partitions):
+    texts = F.when(F.col("id") % 10 == 0, F.concat(F.lit("word "), F.col("id").cast("string"))).otherwise("same text")
+    docs = spark.range(0, 20_000, 1, 8).select(F.col("id").alias("doc_id"), texts.alias("text"))
+    found = near_duplicates(docs)
+    assert "SortMergeJoin(skew=true)" in executed_plan(found)
+    assert found.where("component_id = 1").count() >= 18_000 and found.count() == 20_000
+
+
 @pytest.mark.parametrize("radius", [1, 2, 3])
 def test_close_values_agree_under_a_mask(radius):
     masks = covering_masks(radius)

@@ -37,8 +37,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges with a null end, are left out. The method alternates two star contractions:
     each node's larger neighbours, then its smaller ones, are linked to the smallest
     node in sight, until every component is one star. Minima are combined before the
-    shuffle and return by joins whose hot keys adaptive execution splits, so no
-    node's neighbours are ever gathered in one task.
+    shuffle and written out. Both sides of the joins that bring them back are then plain
+    shuffles, whose hot keys adaptive execution can split, so no node's neighbours are
+    ever gathered in one task.
     """
     now = materialize(
         edges.where("a <> b")
@@ -48,11 +49,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     mark = _mark(now)
     while mark[0]:
         both = now.selectExpr("hi as u", "lo as v").union(now.selectExpr("lo as u", "hi as v"))
-        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = (
+        lowest = materialize(
+            both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        )
+        large = materialize(
             both.where("v > u").join(lowest.hint("merge"), "u").selectExpr("v as hi", "m as lo").distinct()
         )
-        lowest = large.groupBy("hi").agg(F.min("lo").alias("m"))
+        lowest = materialize(large.groupBy("hi").agg(F.min("lo").alias("m")))
         small = (
             large.join(lowest.hint("merge"), "hi")
             .where("lo > m")

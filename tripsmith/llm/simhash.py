@@ -102,7 +102,8 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS, block_rows: int = BLOCK_R
     goes to one bucket for each covering mask. Each bucket is compared in full, but only
     a spanning forest of its links is returned, so output never grows with the square
     of a group. A large bucket is cut into blocks, and pairs of blocks are compared in
-    separate tasks.
+    separate tasks. Bucket sizes are written out before they are joined, so that adaptive
+    execution can split a large bucket's rows there too.
     """
     keys = ["mask", "bucket", "low", "high"]
 
@@ -128,7 +129,7 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS, block_rows: int = BLOCK_R
         )
     )
     rows = prints.select("node", "fingerprint", F.inline(masks))
-    sizes = rows.groupBy("mask", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    sizes = materialize(rows.groupBy("mask", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
     return (
         rows.join(sizes, ["mask", "bucket"])
@@ -166,10 +167,13 @@ def near_duplicates(
     the documents that share its fingerprint, or null if there are none.
     """
     prints = materialize(fingerprints(docs, id, text))
-    groups = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    groups = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     parts = connected_components(links(groups.where("node is not null"), max_bits))
-    groups = groups.join(parts, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
+    # written out, so that the join can split the documents of a very common fingerprint
+    groups = materialize(
+        groups.join(parts, "node", "left").select(
+            "fingerprint", F.coalesce("component", "node").alias("component_id")
+        )
     )
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
