@@ -70,10 +70,16 @@ def assert_same(df, folder: str, sql: str, nan_as_null: bool = False) -> None:
     """
     names, duck = duck_rows(folder, sql)
     assert list(df.columns) == names, (list(df.columns), names)
-    a, b = rows(tuple(r) for r in df.collect()), rows(duck)
-    if nan_as_null:
-        a = sorted(tuple((0, "") if x == (1, "") else x for x in r) for r in a)
-        b = sorted(tuple((0, "") if x == (1, "") else x for x in r) for r in b)
+
+    def key(record) -> tuple:
+        return tuple((0, "") if nan_as_null and v == (1, "") else v for v in map(_norm, record))
+
+    def same(x, y) -> bool:
+        """Equal when rounded, or equal to 12 digits and on either side of a rounding edge."""
+        floats = isinstance(x, float) and isinstance(y, float)
+        return key([x]) == key([y]) or (floats and math.isclose(x, y, rel_tol=1e-12))
+
+    a, b = (sorted(map(tuple, found), key=key) for found in (df.collect(), duck))
     assert len(a) == len(b), f"row counts differ: spark {len(a)} duckdb {len(b)}"
-    mismatches = [(x, y) for x, y in zip(a, b) if x != y]
+    mismatches = [(x, y) for x, y in zip(a, b) if not all(map(same, x, y))]
     assert not mismatches, f"{len(mismatches)} rows differ, first: {mismatches[:3]}"

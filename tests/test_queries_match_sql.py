@@ -16,12 +16,15 @@ from tripsmith.plans import (
     lookup_checks,
     monitoring,
     quality,
+    release,
     reports,
+    routes,
+    shifts,
     steps,
     user_functions,
 )
 
-MODULES = (jobs, steps, reports, quality, duplicates, lookup_checks, monitoring, approx, audit, user_functions)
+MODULES = (jobs, steps, reports, quality, duplicates, lookup_checks, monitoring, approx, audit, user_functions, release, routes, shifts)
 
 
 def _pairs():
