@@ -59,10 +59,6 @@ def _norm(v):
     return (6, str(v))
 
 
-def rows(records) -> list[tuple]:
-    return sorted(tuple(_norm(v) for v in rec) for rec in records)
-
-
 def assert_same(df, folder: str, sql: str, nan_as_null: bool = False) -> None:
     """The Spark DataFrame and the DuckDB statement return the same rows (any order).
 
