@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm.conftest import prose
 from tripsmith.llm import toxicity
 from tripsmith.llm.bpe import byte_bpe, tokenizer_path
-from tripsmith.llm.licenses import find_licenses
+from tripsmith.llm.licenses import TEMPLATES, find_licenses
 from tripsmith.llm.lm import SubwordLattice, score_documents
 from tripsmith.llm.quality import keep_good, quality_statistics, repeated_words, words
 from tripsmith.llm.toxicity import drop_toxic, label_model, score_documents as score_toxicity
@@ -110,6 +110,21 @@ def test_licences(spark, odd_documents):
     assert find_licenses(docs.limit(0)).count() == 0
 
 
+def test_every_notice_is_found_at_its_words(spark):
+    texts, want = [], []
+    for i, notice in enumerate(TEMPLATES):
+        texts += [f"{prose(30, i)} {notice.text.upper()}. {prose(30, -i)}", " ".join(reversed(re.findall(r"\w+", notice.text)))]
+        want += [{notice.label}, set()]
+    # a made-up notice with a changed word outside its key phrase, and one without its key phrase
+    texts += ["Released beneath the MIT License", "Released under the MIT terms", "SPDX-License-Identifier: Other"]
+    want += [{"mit"}, set(), set()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    phrases = {"no such phrase": "none"}
+    found = {r.doc_id: set(filter(None, r.labels.split(","))) for r in find_licenses(docs, phrases=phrases).collect()}
+    wrong = [(texts[i], found[i]) for i, labels in enumerate(want) if not (found[i] >= labels if labels else not found[i])]
+    assert wrong == []
+
+
 def test_urls(spark):
     urls = [
         ("http://Www.Example.com/en/1?x", "www.example.com", "/en/1", "www.example.com/en/", "allow"),

@@ -28,49 +28,95 @@ class Template:
     key: str
 
 
-#: Opening words of common licence notices.
+#: What a machine-readable licence line names, and the label it gives.
+SPDX_NAMES = {
+    "Apache-2.0": "apache-2.0",
+    "BSD-2-Clause": "bsd",
+    "BSD-3-Clause": "bsd",
+    "CC-BY-4.0": "cc-by",
+    "CC-BY-NC-4.0": "cc-by-nc",
+    "CC-BY-SA-4.0": "cc-by-sa",
+    "CC0-1.0": "public-domain",
+    "GPL-2.0": "gpl",
+    "GPL-3.0": "gpl-3.0",
+    "ISC": "isc",
+    "LGPL-2.1": "lgpl",
+    "LGPL-3.0": "lgpl",
+    "MIT": "mit",
+    "MPL-2.0": "mpl-2.0",
+    "Unlicense": "public-domain",
+}
+#: Sentences by which common licences are granted, and the lines that name them.
 TEMPLATES = (
-    Template("apache-2.0", "licensed under the apache license version 2 0", "apache license"),
-    Template("mit", "released under the mit license", "mit license"),
+    Template("apache-2.0", "Licensed under the Apache License, Version 2.0", "apache license"),
+    Template("mit", "Released under the MIT License", "mit license"),
     Template(
         "mit",
-        "permission is hereby granted free of charge to any person obtaining a copy of this software"
-        " and associated documentation files to deal in the software without restriction",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+        " and associated documentation files (the \"Software\"), to deal in the Software without restriction",
         "permission is hereby granted free of charge",
     ),
+    Template(
+        "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"
+        " is hereby granted",
+        "with or without fee is hereby granted",
+    ),
     Template(
         "gpl",
-        "this program is free software you can redistribute it and or modify it under the terms of the"
-        " gnu general public license as published by the free software foundation",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the"
+        " GNU General Public License as published by the Free Software Foundation",
         "gnu general public license",
     ),
     Template(
         "gpl-3.0",
-        "this work is licensed under the gnu general public license version 3",
+        "This work is licensed under the GNU General Public License, version 3",
         "general public license version 3",
     ),
-    Template("lgpl", "licensed under the gnu lesser general public license", "lesser general public license"),
+    Template("lgpl", "Licensed under the GNU Lesser General Public License", "lesser general public license"),
+    Template(
+        "lgpl",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the"
+        " GNU Lesser General Public License as published by the Free Software Foundation",
+        "lesser general public license",
+    ),
     Template(
         "bsd",
-        "redistribution and use in source and binary forms with or without modification are permitted"
+        "Redistribution and use in source and binary forms, with or without modification, are permitted"
         " provided that the following conditions are met",
         "redistribution and use in source and binary forms",
     ),
     Template(
         "mpl-2.0",
-        "this source code form is subject to the terms of the mozilla public license v 2 0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
         "mozilla public license",
     ),
-    Template("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
-    Template("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
+    Template("cc-by-nc", "Licensed under CC BY-NC 4.0", "cc by nc"),
+    Template("cc-by-sa", "Licensed under CC BY-SA 4.0", "cc by sa"),
     Template(
         "cc-by",
-        "this work is licensed under a creative commons attribution 4 0 international license",
-        "creative commons attribution",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License",
+        "creative commons attribution 4 0",
+    ),
+    Template(
+        "cc-by-sa",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+        "creative commons attribution sharealike",
+    ),
+    Template(
+        "public-domain",
+        "This is free and unencumbered software released into the public domain",
+        "released into the public domain",
+    ),
+    *(
+        Template(label, f"SPDX-License-Identifier: {name}", f"spdx license identifier {name}")
+        for name, label in SPDX_NAMES.items()
     ),
 )
 #: Rarest words of each template that are looked up in a text.
 ANCHORS = 3
+#: So many of them must stand at the same places relative to each other.
+LEAST_ANCHORS = 2
 #: Share of a template's word weight that must stand at the right places.
 LEAST_MATCH = 0.6
 
@@ -89,7 +135,7 @@ class LicenseIndex:
     """Template words with their positions, weighted by how rare they are in the documents."""
 
     def __init__(self, templates: tuple[Template, ...], idf: dict[bytes, float]):
-        self.templates = [(t.label, t.text.encode().split(), t.key.encode().split()) for t in templates]
+        self.templates = [(t.label, fold(t.text), fold(t.key)) for t in templates]
         self.idf = idf
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for number, (_, words, _) in enumerate(self.templates):
@@ -104,15 +150,18 @@ class LicenseIndex:
         hit = self.anchors.intersection(words)
         if not hit:
             return {}
-        starts = {
+        # where each template would have to begin, and how many anchors agree on it
+        starts = Counter(
             (number, place - at)
             for place, word in enumerate(words)
             if word in hit
             for number, at in self.postings[word]
-        }
+        )
         found: dict[str, float] = {}
-        for number, start in starts:
+        for (number, start), agreeing in starts.items():
             label, template, key = self.templates[number]
+            if agreeing < min(LEAST_ANCHORS, len(template)):
+                continue
             inside = words[max(0, start) : start + len(template)]
             aligned = zip(inside, template[max(0, -start) :], strict=False)
             share = sum(self.idf[b] for a, b in aligned if a == b) / sum(self.idf[w] for w in template)
@@ -138,7 +187,7 @@ def word_rarity(docs: DataFrame, templates: tuple[Template, ...], text: str = "t
 
     The sums have one row for each template word, which bounds what is collected.
     """
-    vocabulary = frozenset(w for t in templates for w in t.text.encode().split())
+    vocabulary = frozenset(w for t in templates for w in fold(t.text))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
