@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import frame, trip
 from tripsmith.operators import dedup_by_key, enrich, zones_are_broadcastable
+from tripsmith.plans.audit import value_parity
 from tripsmith.plans.jobs import cleanse
 from tripsmith.warehouse import TripWarehouse
 
@@ -69,3 +70,16 @@ def test_hot_identity_collapses_before_the_shuffle(spark):
     rows = out.collect()
     assert len(rows) == 101
     assert max(r.fare_amount for r in rows if r.PULocationID == 10) == 19_999.0
+
+
+def test_values_are_compared_after_one_shuffle_of_whole_rows(spark):
+    # Made-up trips: one alike, one with another fare, one with the same two fares, one on a single side.
+    both = [trip(), trip(PULocationID=12, fare_amount=1.0), trip(PULocationID=12, fare_amount=2.0)]
+    left = frame(spark, *both, trip(PULocationID=11, fare_amount=None), trip(PULocationID=13)).drop("source_file")
+    right = frame(spark, *both, trip(), trip(PULocationID=12, fare_amount=2.0), trip(PULocationID=11)).drop("source_file")
+    out = value_parity(left, right)
+    plan = _plan(out)
+    tree = plan.split("\n\n")[0]  # what runs first stands last
+    assert plan.count("hashpartitioning(") == 1 and tree.rindex("Generate") < tree.rindex("Exchange")
+    found = {r.column_name: (r.n_trips, r.n_differing) for r in out.collect()}
+    assert len(found) == 11 and found.pop("fare_amount") == (3, 1) and set(found.values()) == {(3, 0)}

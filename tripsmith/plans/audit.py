@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripsmith.plans import sql_common as sql
@@ -75,35 +75,46 @@ def value_parity(keyed: DataFrame, rowwise: DataFrame) -> DataFrame:
     """For each column that both results have: trips in both, and those whose values differ.
 
     A trip's values are a set in either result: NULL equals NULL, numbers compare by value
-    whatever their type, and how often one occurs doesn't matter. Both results' rows become
-    (trip, column, value) with the result they came from, which are grouped twice, so no
-    column needs a join of its own and a trip with very many rows is combined map-side.
+    whatever their type, and how often one occurs doesn't matter. Both results' rows meet in
+    one shuffle by trip. Most trips have the same values in all their rows, which settles
+    every column at once; only the rows of the others become (trip, column, value) with the
+    result they came from, and these are grouped where they already are.
     """
     columns = [c for c in keyed.columns if c in rowwise.columns]
     compared = [c for c in columns if c not in TRIP_KEY]
 
     kinds, others = dict(keyed.dtypes), dict(rowwise.dtypes)
 
-    def text(name: str) -> Column:
+    def comparable(name: str) -> Column:
         value = F.col(name)
         if kinds[name] != others[name]:
             value = value.cast("double")
         # adding zero turns -0 into 0
-        return (value + F.lit(0.0) if "double" in (kinds[name], others[name]) else value).cast("string")
-
-    def values(rows: DataFrame, side: int) -> DataFrame:
-        cells = [F.struct(F.lit(i).alias("i"), text(c).alias("v")) for i, c in enumerate(compared)]
-        return rows.select(*TRIP_KEY, F.inline(F.array(*cells))).withColumn("side", F.lit(side))
-
+        return (value + F.lit(0.0) if "double" in (kinds[name], others[name]) else value).alias(name)
+
+    def tagged(rows: DataFrame, side: int) -> DataFrame:
+        return rows.select(*TRIP_KEY, F.struct(*map(comparable, compared)).alias("row"), F.lit(side).alias("side"))
+
+    trip = Window.partitionBy(*TRIP_KEY)
+    rows = (
+        tagged(keyed, 1)
+        .union(tagged(rowwise, 2))
+        .select(
+            "*",
+            F.bit_or("side").over(trip).alias("found"),
+            (F.min("row").over(trip) == F.max("row").over(trip)).alias("alike"),
+        )
+        .where("found = 3")
+    )
+    cells = F.array(*(F.struct(F.lit(i).alias("i"), F.col("row")[c].cast("string").alias("v")) for i, c in enumerate(compared)))
+    settled = F.array(F.struct(F.lit(0).alias("i"), F.lit(None).cast("string").alias("v")))
     differs = F.when(F.col("sides") != 3, F.expr("shiftleft(1L, i)")).otherwise(F.lit(0).cast("long"))
     trips = (
-        values(keyed, 1)
-        .union(values(rowwise, 2))
+        rows.select(*TRIP_KEY, "side", F.inline(F.when(F.col("alike"), settled).otherwise(cells)))
         .groupBy(*TRIP_KEY, "i", "v")
         .agg(F.bit_or("side").alias("sides"))
         .groupBy(*TRIP_KEY)
-        .agg(F.bit_or("sides").alias("sides"), F.bit_or(differs).alias("differing"))
-        .where("sides = 3")
+        .agg(F.bit_or(differs).alias("differing"))
     )
     counts = trips.agg(
         F.count(F.lit(1)).alias("n_trips"),
