@@ -64,3 +64,10 @@ def test_delivery_writes_only_the_trips_that_it_touches(spark, scratch, lookup):
     store.deliver(frame(spark, trip(PULocationID=11), trip(PULocationID=101)), [MAY], "b")
     written = spark.read.parquet(f"{scratch}/keyed").where("update = 'b' and not removed")
     assert written.count() == 2 and len(fares(store)) == 51
+
+
+def test_first_delivery_stores_no_removals(spark, scratch, lookup):
+    store = TripStore(spark, scratch, lookup)
+    store.deliver(frame(spark, trip(), trip(PULocationID=11)), [MAY])
+    stored = spark.read.parquet(f"{scratch}/keyed/version=1").where("update != 'done'")
+    assert sorted(r.removed for r in stored.collect()) == [False] * 3  # zone 10 is listed twice

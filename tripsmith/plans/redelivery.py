@@ -28,7 +28,7 @@ class TripStore:
     def __init__(self, spark: SparkSession, folder: str, zones: DataFrame, broadcast: bool | None = None):
         self.spark, self.lookup, self.broadcast = spark, zones, broadcast
         self.trips = ChangeTable(
-            spark, f"{folder}/trips", f"{CONFORMED_DDL}, {MONTH} int", (SOURCE_FILE,), partition=MONTH
+            spark, f"{folder}/trips", f"{CONFORMED_DDL}, {MONTH} int", (SOURCE_FILE,), partition=MONTH, few_keys=True
         )
         self.keyed = ChangeTable(spark, f"{folder}/keyed", KEYED_DDL, TRIP_KEY)
 
@@ -48,11 +48,13 @@ class TripStore:
             return
         new = keep_positive(new)
         old = keep_positive(before.where(F.col(SOURCE_FILE).isin(files)))
-        touched = new.select(*TRIP_KEY, MONTH).union(old.select(*TRIP_KEY, MONTH)).distinct()
+        touched = new.select(*TRIP_KEY, MONTH).union(old.select(*TRIP_KEY, MONTH))
         # one row for each month; the trips of all other months stay unread
         months = [r[0] for r in touched.select(MONTH).distinct().collect()]
         others = keep_positive(before.where(F.col(MONTH).isin(months) & ~F.col(SOURCE_FILE).isin(files)))
         copies = others.join(touched.alias("t"), [others[k].eqNullSafe(F.col(f"t.{k}")) for k in TRIP_KEY], "left_semi")
         best = dedup_by_key(copies.union(new).drop(SOURCE_FILE, MONTH))
-        self.keyed.apply(keyed_from_clean(best, self.lookup, self.broadcast), delivery, removed=touched)
+        # trips of the new delivery are all among the best copies, so only old ones can disappear
+        gone = old.select(*TRIP_KEY).distinct()
+        self.keyed.apply(keyed_from_clean(best, self.lookup, self.broadcast), delivery, removed=gone)
         self.trips.publish(delivery)
