@@ -290,3 +290,16 @@ def test_watermarked_dedup_spreads_a_hot_trip(spark, sf0001, work):
     assert spark.read.parquet(work["out"]).count() == 2
     updated = [o.numRowsUpdated for p in query.recentProgress for o in p.stateOperators]
     assert streams.SALTS < max(updated) <= 2 * streams.SALTS  # one row for each number drawn, in the first of two steps
+
+
+def _uses_rocksdb(query):
+    states = [s for p in query.recentProgress for s in p.stateOperators]
+    return bool(states) and all(any(m.startswith("rocksdb") for m in s.customMetrics) for s in states)
+
+
+def test_watermarked_dedup_keeps_its_state_on_disk(spark, work):
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    _write_trips(spark, os.path.join(work["landing"], "layout=current"), MAY, [trip(), trip()])
+    query = streams.start_watermarked_dedup(spark, _sources(work["landing"]), work["out"], work["ckpt"])
+    _run(query)
+    assert _uses_rocksdb(query) and spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
