@@ -303,3 +303,11 @@ def test_watermarked_dedup_keeps_its_state_on_disk(spark, work):
     query = streams.start_watermarked_dedup(spark, _sources(work["landing"]), work["out"], work["ckpt"])
     _run(query)
     assert _uses_rocksdb(query) and spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
+
+
+def test_keyed_stream_keeps_its_state_on_disk(spark, sf0001, work):
+    _write_trips(spark, os.path.join(work["landing"], "layout=current"), MAY, [trip(), trip()])
+    zones = os.path.join(sf0001, "zone_lookup.parquet")
+    query = streams.start_clean_keyed(spark, _sources(work["landing"]), zones, work["out"], work["ckpt"])
+    _run(query)
+    assert _uses_rocksdb(query)
