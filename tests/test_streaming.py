@@ -84,6 +84,22 @@ def test_quarantine_routes_every_row_once(spark, sf0001, work):
     assert bad.count() + good.count() == total
 
 
+def test_landed_files_are_written_without_a_sort(spark, sf0001, work, monkeypatch):
+    """A task that may keep several files open needn't sort its rows by landed file, holding all of them."""
+    name, write, open_files = "spark.sql.maxConcurrentOutputFileWriters", streams.write_files, []
+
+    def recorded(trips, folder):
+        open_files.append(int(trips.sparkSession.conf.get(name)))
+        write(trips, folder)
+
+    monkeypatch.setattr(streams, "write_files", recorded)
+    before, land = spark.conf.get(name), work["landing"]
+    _land(spark, sf0001, land, APRIL, "taxi_trips", "current")
+    _land(spark, sf0001, land, FEB, "trips_legacy", "legacy")
+    _run(streams.start_incremental_ingest(spark, land, work["out"], work["ckpt"]))
+    assert len(open_files) == 1 and min(open_files) > 1 and spark.conf.get(name) == before
+
+
 def _sources(land):
     return [
         LandingSource(os.path.join(land, "layout=current"), CURRENT_LAYOUT),
