@@ -97,7 +97,8 @@ def test_landed_files_are_written_without_a_sort(spark, sf0001, work, monkeypatc
     _land(spark, sf0001, land, APRIL, "taxi_trips", "current")
     _land(spark, sf0001, land, FEB, "trips_legacy", "legacy")
     _run(streams.start_incremental_ingest(spark, land, work["out"], work["ckpt"]))
-    assert len(open_files) == 1 and min(open_files) > 1 and spark.conf.get(name) == before
+    _run(streams.start_quarantine(spark, land, work["out2"], work["out2"] + "-passed", work["ckpt"] + "-2"))
+    assert len(open_files) == 3 and min(open_files) > 1 and spark.conf.get(name) == before
 
 
 def _sources(land):
